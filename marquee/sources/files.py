@@ -94,3 +94,12 @@ def write_balanced(df: DataFrame, path: str, files: int = 8) -> int:
     A round-robin repartition gives near-equal row counts per file.
     """
     return write_parquet(df.repartition(files), path)
+
+
+def scan_csv_flag_corrupt(spark: SparkSession, path: str, columns, flag: str = "corrupt") -> DataFrame:
+    """Read headed CSV under a text schema of ``columns``, keeping every
+    record and adding a boolean ``flag`` that is true when the record had
+    more or fewer fields than ``columns``."""
+    raw_col = "_corrupt_record"
+    df = scan_csv(spark, path, text_schema(columns), corrupt_column=raw_col)
+    return df.select(*[F.col(f"`{c}`") for c in columns], F.col(raw_col).isNotNull().alias(flag))
