@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
 from marquee.operators.joins import HOT_KEY_ROWS, collision_renames, left_join_split_hot, rename_columns
-from marquee.plans.sources import SOURCE_ORDER, processed_all, read_processed
+from marquee.plans.sources import PROCESSED_SQL, SOURCE_ORDER, processed_all, read_processed
 from marquee.sources.files import write_balanced, write_parquet
 from marquee.sources.ingest import ingest
 from marquee.plans.sources import RAW_TABLES, raw_path
@@ -133,3 +133,19 @@ def source_row_counts_stored(spark: SparkSession, processed_dir: str) -> DataFra
 
 def write_merged(df: DataFrame, path: str) -> int:
     return write_parquet(df, path)
+
+
+# DuckDB SQL for the merged table, as a common table expression after the
+# processed tables.
+MERGED_SQL = PROCESSED_SQL + ", " + (
+    "merged AS (SELECT c.title_clean, c.show_id, c.type, c.title, c.director, c.cast_names, c.country, "
+    "c.date_added, c.release_year, c.rating, c.duration, c.listed_in, c.description, m.id, m.tconst_ref, "
+    "m.title AS meta_title, m.original_title, m.original_language, m.status, m.genres, m.budget, m.revenue, "
+    "m.runtime, m.vote_average, m.vote_count, m.popularity, m.release_date, m.overview, m.adult, b.tconst, "
+    "b.titleType, b.primaryTitle, b.originalTitle, b.isAdult, b.startYear, b.endYear, b.runtimeMinutes, "
+    "b.genres AS basics_genres, b.averageRating, b.numVotes "
+    "FROM (SELECT *, lower(trim(title, ' ')) AS title_clean FROM catalog) c "
+    "LEFT JOIN (SELECT *, lower(trim(title, ' ')) AS k FROM metadata) m ON c.title_clean = m.k "
+    "LEFT JOIN (SELECT bb.*, r.averageRating, r.numVotes, lower(trim(bb.primaryTitle, ' ')) AS k "
+    "FROM basics bb LEFT JOIN ratings r ON bb.tconst = r.tconst) b ON c.title_clean = b.k)")
+MERGE_TITLES_SQL = f"WITH {MERGED_SQL} SELECT * FROM merged"

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from marquee.functions.text import lenient_long, list_pieces, truncate_to_long
 from marquee.operators.roles import DEFAULT_COHORT_KEYWORD, bind_role, detect_cohort, role_binding, strict_double
 from marquee.operators.stats import box_outliers, box_summary, histogram, kernel_density, top_k
-from marquee.plans.merge import ingest_all, merge_titles_job, merged_from_raw
+from marquee.plans.merge import MERGED_SQL, ingest_all, merge_titles_job, merged_from_raw
+from marquee.plans.sources import sql_box, sql_histogram, sql_pieces
 from marquee.session import fresh_folder
 from marquee.sources.files import write_parquet
 
@@ -240,3 +241,42 @@ def run_reports_job(spark: SparkSession, folder: str, keyword: str = DEFAULT_COH
     ingest_all(spark, folder, f"{work}/processed")
     merge_titles_job(spark, f"{work}/processed", f"{work}/merged")
     return run_reports(spark.read.parquet(f"{work}/merged"), f"{work}/reports", keyword)
+
+
+# DuckDB SQL stating each report's result over the raw tables -------------------
+
+_RATINGS_CTE = "rv AS (SELECT averageRating AS v FROM merged WHERE averageRating IS NOT NULL AND NOT isnan(averageRating))"
+RATING_HISTOGRAM_SQL = f"WITH {MERGED_SQL}, {_RATINGS_CTE}, " + sql_histogram("rv", RATING_BINS)
+RATING_DENSITY_CURVE_SQL = (
+    f"WITH {MERGED_SQL}, {_RATINGS_CTE}, "
+    "ks AS (SELECT count(*) AS n, min(v) AS a, max(v) AS b, stddev_samp(v) AS sd FROM rv), "
+    "kh AS (SELECT n, a, b, sd * pow(n, -0.2) AS h FROM ks WHERE n >= 2 AND sd > 0), "
+    f"kp AS (SELECT range::INTEGER AS point, a + range * (b - a) / {DENSITY_POINTS - 1} AS x FROM range({DENSITY_POINTS}), kh) "
+    "SELECT point, x, sum(exp(-0.5 * pow((x - v) / h, 2))) / (any_value(n) * any_value(h) * sqrt(2 * pi())) AS density, "
+    f"sum(exp(-0.5 * pow((x - v) / h, 2))) / (any_value(n) * any_value(h) * sqrt(2 * pi())) * any_value(n) * (any_value(b) - any_value(a)) / {RATING_BINS} AS scaled "
+    "FROM kp, kh, rv GROUP BY point, x")
+TOP_GENRES_SQL = (
+    f"WITH {MERGED_SQL} SELECT genre, count(*)::BIGINT AS n FROM "
+    f"(SELECT unnest({sql_pieces('genres')}) AS genre FROM merged) GROUP BY genre "
+    f"ORDER BY n DESC, genre LIMIT {TOP_GENRES}")
+YEAR_HISTOGRAM_SQL = (
+    f"WITH {MERGED_SQL}, yv AS (SELECT CAST(trunc(startYear) AS BIGINT)::DOUBLE AS v FROM merged "
+    "WHERE startYear IS NOT NULL), " + sql_histogram("yv", YEAR_BINS))
+TOP_RATED_TITLES_SQL = (
+    f"WITH {MERGED_SQL} SELECT row_number() OVER (ORDER BY averageRating DESC, primaryTitle ASC NULLS LAST)::INTEGER AS rank, "
+    f"primaryTitle AS title, averageRating AS rating FROM merged WHERE averageRating IS NOT NULL "
+    f"ORDER BY averageRating DESC, primaryTitle ASC NULLS LAST LIMIT {TOP_TITLES}")
+TOP_RATED_TITLES_COLLAPSED_SQL = (
+    f"WITH {MERGED_SQL}, t AS (SELECT primaryTitle AS title, averageRating AS rating FROM merged "
+    f"WHERE averageRating IS NOT NULL ORDER BY averageRating DESC, primaryTitle ASC NULLS LAST LIMIT {TOP_TITLES}) "
+    "SELECT title, avg(rating) AS mean_rating, count(*)::BIGINT AS n FROM t WHERE title IS NOT NULL GROUP BY title")
+_COHORT_CTE = (
+    "cf AS (SELECT CASE WHEN (SELECT coalesce(bool_or(contains(lower(type), 'netflix')), false) FROM merged) "
+    "THEN coalesce(contains(lower(type), 'netflix'), false)::INTEGER ELSE (show_id IS NOT NULL)::INTEGER END AS cohort, "
+    "averageRating AS rating, CASE WHEN (SELECT coalesce(bool_or(contains(lower(type), 'netflix')), false) FROM merged) "
+    "THEN 'keyword' ELSE 'marker' END AS method FROM merged)")
+COHORT_RATING_BOX_SQL = f"WITH {MERGED_SQL}, {_COHORT_CTE}, " + sql_box("cf", "cohort", "rating")
+COHORT_RATING_OUTLIERS_SQL = f"WITH {MERGED_SQL}, {_COHORT_CTE}, " + sql_box("cf", "cohort", "rating", outliers=True)
+COHORT_FLAG_SIZES_SQL = (
+    f"WITH {MERGED_SQL}, {_COHORT_CTE} SELECT cohort, any_value(method) AS method, count(*)::BIGINT AS n_rows, "
+    "count(rating)::BIGINT AS n_rated FROM cf GROUP BY cohort")
