@@ -62,6 +62,13 @@ def null_if_marker(c: Column | str, markers=NULL_MARKERS) -> Column:
     return F.when(~c.isin(list(markers)), c)
 
 
+def null_if_marker_sql(name: str, markers=NULL_MARKERS) -> str:
+    """``null_if_marker`` as a SQL expression over a quoted column name, so a
+    wide table is cleaned with one projection call."""
+    items = ", ".join("'" + m.replace("\\", "\\\\").replace("'", "\\'") + "'" for m in markers)
+    return f"CASE WHEN {name} IN ({items}) THEN NULL ELSE {name} END"
+
+
 def is_marker(c: Column | str, markers=NULL_MARKERS) -> Column:
     return col_of(c).isin(list(markers))
 

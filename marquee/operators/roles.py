@@ -54,18 +54,21 @@ def strict_double(df: DataFrame, column: str) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def detect_cohort(df: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD):
+def detect_cohort(df: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD, probe: DataFrame | None = None):
     """How catalog rows are told apart: ``(flag column or None, method)``.
 
     If any value of the type column contains ``keyword`` ignoring case, the
     flag is that test (null counts as no); otherwise, if the marker column
     exists, the flag is whether it is set; otherwise no cohort is found. The
-    keyword test stops at the first matching row.
+    keyword test stops at the first matching row. ``probe``, when given, is a
+    smaller frame holding every type value of ``df`` (such as the catalog a
+    merged table was built from); the keyword search runs on it instead.
     """
     tcol = bind_role(df, "type")
     if tcol is not None:
         hit = contains_ignore_case(F.col(f"`{tcol}`").cast("string"), keyword)
-        if not df.where(hit).isEmpty():
+        search = probe if probe is not None and tcol in probe.columns else df
+        if not search.where(hit).isEmpty():
             return F.coalesce(hit, F.lit(False)).cast("int"), "keyword"
     marker = bind_role(df, "marker")
     if marker is not None:

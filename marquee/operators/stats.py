@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import shared_root
+
 WHISKER = 1.5
 
 
@@ -19,6 +21,19 @@ def _empty(spark, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def value_counts_checkpointed(df: DataFrame, value: str) -> DataFrame:
+    """Non-null values of ``value`` as ``(v, c)`` counts, written to the
+    shared checkpoint folder.
+
+    The input is read once; the summary actions and the final plan then read
+    only the distinct values, and the written table survives executor loss.
+    """
+    shared_root(df.sparkSession)
+    v = F.col(value).cast("double")
+    return (df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v")
+            .agg(F.count(F.lit(1)).alias("c")).checkpoint())
+
+
 def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     """Equal-width histogram from min to max with empty bins included.
 
@@ -29,10 +44,9 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     ``(bin, bin_lo, bin_hi, n)``; no rows for empty input.
     """
     spark = df.sparkSession
-    v = F.col(value).cast("double")
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    s = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    if not s["n"]:
+    counted = value_counts_checkpointed(df, value)
+    s = counted.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    if s["lo"] is None:
         return _empty(spark, "bin int, bin_lo double, bin_hi double, n bigint")
     lo, hi = float(s["lo"]), float(s["hi"])
     if hi == lo:
@@ -48,7 +62,7 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     fixed = (F.when(F.col("v") < edge(raw), raw - 1)
              .when((raw < F.lit(last)) & (F.col("v") >= edge(raw + 1)), raw + 1)
              .otherwise(raw))
-    counts = vals.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = counted.select(fixed.alias("bin"), "c").groupBy("bin").agg(F.sum("c").alias("n"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")
             .select("bin", edge(F.col("bin")).alias("bin_lo"), edge(F.col("bin") + 1).alias("bin_hi"),
@@ -66,19 +80,22 @@ def kernel_density(df: DataFrame, value: str, points: int = 200, bins: int = 30)
     scaled)``; no rows when fewer than two values or zero deviation.
     """
     spark = df.sparkSession
-    v = F.col(value).cast("double")
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    s = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("a"), F.max("v").alias("b"),
-                 F.stddev_samp("v").alias("s")).first()
     schema = "point int, x double, density double, scaled double"
-    if not s["n"] or s["n"] < 2 or not s["s"] or s["s"] == 0:
+    counted = value_counts_checkpointed(df, value)
+    s = counted.agg(F.sum("c").alias("n"), F.min("v").alias("a"), F.max("v").alias("b"),
+                    F.sum(F.col("c") * F.col("v")).alias("t")).first()
+    if not s["n"] or s["n"] < 2:
+        return _empty(spark, schema)
+    n, a, b = int(s["n"]), float(s["a"]), float(s["b"])
+    mean = float(s["t"]) / n
+    ss = counted.agg(F.sum(F.col("c") * F.pow(F.col("v") - F.lit(mean), 2)).alias("ss")).first()["ss"]
+    sd = math.sqrt(float(ss) / (n - 1))
+    if sd == 0:
         return _empty(spark, schema)
-    n, a, b, sd = int(s["n"]), float(s["a"]), float(s["b"]), float(s["s"])
     h = sd * n ** (-0.2)
     step = (b - a) / (points - 1)
     w = (b - a) / bins
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    counted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     contrib = counted.select(F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
         lambda j: F.col("c") * F.exp(-F.pow((F.lit(a) + j * F.lit(step) - F.col("v")) / F.lit(h), 2) / 2),

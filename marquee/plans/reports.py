@@ -16,7 +16,7 @@ from marquee.functions.text import lenient_long, list_pieces, truncate_to_long
 from marquee.operators.roles import DEFAULT_COHORT_KEYWORD, bind_role, detect_cohort, role_binding, strict_double
 from marquee.operators.stats import box_outliers, box_summary, histogram, kernel_density, top_k
 from marquee.plans.merge import MERGED_SQL, ingest_all, merge_titles_job, merged_from_raw
-from marquee.plans.sources import sql_box, sql_histogram, sql_pieces
+from marquee.plans.sources import processed, sql_box, sql_histogram, sql_pieces
 from marquee.session import fresh_folder
 from marquee.sources.files import write_parquet
 
@@ -102,10 +102,10 @@ def top_rated_titles_collapsed(merged: DataFrame, k: int = TOP_TITLES) -> DataFr
             .agg(F.avg("rating").alias("mean_rating"), F.count(F.lit(1)).alias("n")))
 
 
-def cohort_frame(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD):
+def cohort_frame(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD, probe: DataFrame | None = None):
     """``(frame with cohort and rating columns, method)``; frame is None when
-    no cohort can be found."""
-    flag, method = detect_cohort(merged, keyword)
+    no cohort can be found. ``probe``: see ``detect_cohort``."""
+    flag, method = detect_cohort(merged, keyword, probe)
     if flag is None:
         return None, None
     rcol = bind_role(merged, "rating")
@@ -117,23 +117,26 @@ _BOX_SCHEMA = ("cohort int, n bigint, q1 double, median double, q3 double, whisk
                "whisker_hi double, n_outliers bigint")
 
 
-def cohort_rating_box(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
-    frame, _ = cohort_frame(merged, keyword)
+def cohort_rating_box(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
+                      probe: DataFrame | None = None) -> DataFrame:
+    frame, _ = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], _BOX_SCHEMA)
     return box_summary(frame, ["cohort"], "rating")
 
 
-def cohort_rating_outliers(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
-    frame, _ = cohort_frame(merged, keyword)
+def cohort_rating_outliers(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
+                           probe: DataFrame | None = None) -> DataFrame:
+    frame, _ = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], "cohort int, value double, n bigint")
     return box_outliers(frame, ["cohort"], "rating")
 
 
-def cohort_flag_sizes(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
+def cohort_flag_sizes(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
+                      probe: DataFrame | None = None) -> DataFrame:
     """Per cohort: how it was detected, its rows and its rated rows."""
-    frame, method = cohort_frame(merged, keyword)
+    frame, method = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], "cohort int, method string, n_rows bigint, n_rated bigint")
     return frame.groupBy("cohort").agg(
@@ -141,10 +144,10 @@ def cohort_flag_sizes(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD)
 
 
 def approx_rating_quartiles_by_cohort(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
-                                      accuracy: int = 10_000) -> DataFrame:
+                                      accuracy: int = 10_000, probe: DataFrame | None = None) -> DataFrame:
     """Per cohort: exact rated count and approximate quartiles whose rank
     error is at most ``1/accuracy`` of the count (Greenwald-Khanna sketch)."""
-    frame, _ = cohort_frame(merged, keyword)
+    frame, _ = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], "cohort int, n bigint, q1 double, median double, q3 double")
     q = F.percentile_approx("rating", [0.25, 0.5, 0.75], accuracy)
@@ -191,6 +194,11 @@ def _cohort_or_none(merged: DataFrame, keyword: str):
 
 # Jobs over a folder of raw tables ------------------------------------------------
 
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog: every merged row's type value comes from one of its rows."""
+    return processed(spark, folder, "catalog")
+
+
 def rating_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
     return rating_histogram(merged_from_raw(spark, folder))
 
@@ -216,19 +224,19 @@ def top_rated_titles_collapsed_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def cohort_rating_box_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_rating_box(merged_from_raw(spark, folder))
+    return cohort_rating_box(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
 
 
 def cohort_rating_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_rating_outliers(merged_from_raw(spark, folder))
+    return cohort_rating_outliers(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
 
 
 def cohort_flag_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_flag_sizes(merged_from_raw(spark, folder))
+    return cohort_flag_sizes(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
 
 
 def approx_rating_quartiles_by_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_rating_quartiles_by_cohort(merged_from_raw(spark, folder))
+    return approx_rating_quartiles_by_cohort(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
 
 
 def report_role_binding_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marquee.functions.text import (
     PLAIN_DECIMAL,
     lenient_double,
     lenient_long,
-    null_if_marker,
+    null_if_marker_sql,
     strip_separators,
 )
 from marquee.sources.files import (
@@ -54,8 +54,8 @@ def _quoted(name: str) -> str:
 def mark_nulls(df: DataFrame) -> DataFrame:
     """Turn whole-field null markers into nulls in every text column."""
     text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
-    return df.select(*[
-        null_if_marker(F.col(_quoted(c))).alias(c) if c in text and c not in _HIDDEN else F.col(_quoted(c))
+    return df.selectExpr(*[
+        f"{null_if_marker_sql(_quoted(c))} AS {_quoted(c)}" if c in text and c not in _HIDDEN else _quoted(c)
         for c in df.columns
     ])
 
@@ -112,16 +112,7 @@ def numeric_share(df: DataFrame, cols, sample: int | None = NUMERIC_SAMPLE) -> D
         stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', n{2 * i}, n{2 * i + 1}" for i, c in enumerate(cols))
         counts = wide.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, n_sampled, n_numeric)")
     else:
-        order = f"struct({ORDER_FILE}, {ORDER_ROW})" if ORDER_ROW in df.columns else "monotonically_increasing_id()"
-        base = df.select(*[F.col(_quoted(c)).cast("string").alias(f"c{i}") for i, c in enumerate(cols)],
-                         F.expr(order).alias("_o"))
-        parts = [
-            f"SELECT '{c.replace(chr(39), chr(39) * 2)}' AS column_name, count(1) AS n_sampled, "
-            f"count_if(v RLIKE '{PLAIN_DECIMAL}') AS n_numeric FROM "
-            f"(SELECT c{i} AS v FROM {{base}} WHERE c{i} IS NOT NULL ORDER BY _o LIMIT {int(sample)})"
-            for i, c in enumerate(cols)
-        ]
-        counts = spark.sql(" UNION ALL ".join(parts), base=base)
+        counts = _first_values_counts(df, cols, int(sample))
     share = F.try_divide(F.col("n_numeric").cast("double"), F.col("n_sampled").cast("double"))
     return counts.select(
         "column_name",
@@ -132,6 +123,50 @@ def numeric_share(df: DataFrame, cols, sample: int | None = NUMERIC_SAMPLE) -> D
     )
 
 
+def _first_values_counts(df: DataFrame, cols: list[str], sample: int) -> DataFrame:
+    """``(column_name, n_sampled, n_numeric)`` over each column's first
+    ``sample`` non-null values in stored row order.
+
+    One bounded top-k by row order takes the first ``sample·5/4`` rows of the
+    table; running non-null counts over those rows select each column's
+    first ``sample`` values. A column with too many nulls to fill its sample
+    from those rows gets its own top-k over its non-null values, so the
+    result is exact either way and no task holds more than a bounded number
+    of rows.
+    """
+    spark = df.sparkSession
+    order = F.struct(F.col(ORDER_FILE), F.col(ORDER_ROW)) if ORDER_ROW in df.columns \
+        else F.monotonically_increasing_id()
+    base = df.select(*[F.col(_quoted(c)).cast("string").alias(f"c{i}") for i, c in enumerate(cols)],
+                     order.alias("_o"))
+    head_rows = sample + sample // 4
+    head = base.orderBy("_o").limit(head_rows)
+    from pyspark.sql import Window
+    w = Window.orderBy("_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = head.select(F.count(F.lit(1)).over(w).alias("_r"), *[
+        F.when(F.col(f"c{i}").isNotNull() & (F.count(F.col(f"c{i}")).over(w) <= sample), F.col(f"c{i}"))
+        .alias(f"c{i}") for i in range(len(cols))])
+    aggs = [F.max("_r").alias("_rows")]
+    for i in range(len(cols)):
+        aggs += [F.count(f"c{i}").alias(f"n{i}"), F.count_if(F.col(f"c{i}").rlike(PLAIN_DECIMAL)).alias(f"m{i}")]
+    first = ranked.agg(*aggs).first()
+    whole_table = (first["_rows"] or 0) < head_rows
+    rows, redo = [], []
+    for i, c in enumerate(cols):
+        if whole_table or first[f"n{i}"] >= sample:
+            rows.append((c, int(first[f"n{i}"]), int(first[f"m{i}"])))
+        else:
+            redo.append((i, c))
+    out = spark.createDataFrame(rows, "column_name string, n_sampled bigint, n_numeric bigint")
+    for i, c in redo:
+        part = (base.select(F.col(f"c{i}").alias("v"), "_o").where(F.col("v").isNotNull())
+                .orderBy("_o").limit(sample)
+                .agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_sampled"),
+                     F.count_if(F.col("v").rlike(PLAIN_DECIMAL)).alias("n_numeric")))
+        out = out.unionByName(part)
+    return out
+
+
 def clean_metadata(raw: DataFrame, sample: int | None = NUMERIC_SAMPLE):
     """Film metadata: null markers, repaired money columns, and automatic
     conversion of mostly-numeric text columns.
