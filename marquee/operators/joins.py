@@ -7,6 +7,24 @@ from pyspark.sql import functions as F
 
 # A right-side key holding more rows than this is split over several tasks.
 HOT_KEY_ROWS = 50_000
+# A right side with at most this many rows is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def at_most_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than
+    ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_broadcast_small(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``left`` joined to ``right`` on ``key``, broadcasting ``right`` when it
+    has at most ``max_rows`` rows and otherwise leaving the strategy to Spark
+    (a shuffle join at scale). Rows are the same either way."""
+    if at_most_rows(right, max_rows):
+        right = F.broadcast(right)
+    return left.join(right, key, how)
 
 
 def collision_renames(sources, exempt=()) -> list[tuple[str, str, str]]:
@@ -44,7 +62,7 @@ def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
 
 
 def left_join_split_hot(left: DataFrame, right: DataFrame, key: str,
-                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                        hot_rows: int = HOT_KEY_ROWS, broadcast_rows: int = 0) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``key``; null keys never match.
 
     A key with more than ``hot_rows`` right rows would put all of its matches
@@ -55,7 +73,17 @@ def left_join_split_hot(left: DataFrame, right: DataFrame, key: str,
     inner join over all buckets yields exactly its left-join matches; all other
     keys take the ordinary left join. The hot-key table has at most
     ``right rows / hot_rows`` rows, so Spark may broadcast it.
+
+    With ``broadcast_rows`` set, a right side of at most that many rows is
+    broadcast instead: the left rows then stay where they are and no key can
+    gather in one task. It is off by default because the row check is a job
+    of its own, and adaptive execution already turns a shuffle join into a
+    broadcast when the right side's shuffle output proves small.
     """
+    if broadcast_rows and at_most_rows(right, broadcast_rows):
+        return join_broadcast_small(left, right, key, "left", broadcast_rows).select(
+            *[f"`{c}`" for c in [key] + [c for c in left.columns if c != key]
+              + [c for c in right.columns if c != key]])
     hot = (right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > F.lit(hot_rows))
            .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets")))

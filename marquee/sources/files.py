@@ -102,4 +102,9 @@ def scan_csv_flag_corrupt(spark: SparkSession, path: str, columns, flag: str = "
     more or fewer fields than ``columns``."""
     raw_col = "_corrupt_record"
     df = scan_csv(spark, path, text_schema(columns), corrupt_column=raw_col)
-    return df.select(*[F.col(f"`{c}`") for c in columns], F.col(raw_col).isNotNull().alias(flag))
+    # Spark refuses a scan whose only read column is the corrupt-record one,
+    # which a caller's ``where(flag).count()`` would otherwise prune down to;
+    # the flag therefore also reads the first column, without changing value.
+    first = F.col(f"`{columns[0]}`")
+    bad = F.when(first.isNull() & F.col(raw_col).isNull(), F.lit(False)).otherwise(F.col(raw_col).isNotNull())
+    return df.select(*[F.col(f"`{c}`") for c in columns], bad.alias(flag))
