@@ -7,8 +7,8 @@ then the latest ``arrived_at``, then the largest ``update_id``. Because the
 winner is a maximum over that order, applying the feed twice or in slices in
 any order gives the same table.
 
-Streams de-duplicate by ``update_id`` with state bounded by a watermark on
-arrival time (copies arrive shortly after the original), aggregate per key in
+Streams de-duplicate by ``update_id`` exactly (the feed promises no arrival
+order, so no watermark may decide what is a copy), aggregate per key in
 update mode, and upsert each micro-batch into a keyed Parquet table. The
 checkpoint makes a stopped stream resume where it stopped; replaying a batch
 rewrites the same rows.
@@ -28,6 +28,7 @@ from pyspark.sql.types import (
 )
 
 from marquee.operators.upsert import create_keyed, latest_per_key, read_keyed, upsert
+from marquee.session import shared_root
 from marquee.sources.files import table_order
 
 FEED_SCHEMA = StructType([
@@ -39,7 +40,6 @@ FEED_SCHEMA = StructType([
     StructField("arrived_at", TimestampType(), True),
 ])
 WIN_ORDER = ["snapshot_at", "arrived_at", "update_id"]
-DEDUP_DELAY = "1 day"
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -72,10 +72,14 @@ def dedup_feed(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["update_id"])
 
 
-def dedup_feed_stream(feed: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each update once in a stream; state is dropped once arrival time is
-    ``delay`` behind the newest arrival."""
-    return feed.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["update_id"])
+def dedup_feed_stream(feed: DataFrame) -> DataFrame:
+    """Each update once in a stream, exactly, whatever order rows land in.
+
+    The feed promises no arrival order, so a watermark could drop a first
+    delivery as late; the de-duplication state instead keeps every update id,
+    spread over the shuffle partitions by id hash (a disk-backed state store
+    such as RocksDB keeps it off the heap at scale)."""
+    return feed.dropDuplicates(["update_id"])
 
 
 # Batch upsert into the ratings table ----------------------------------------------
@@ -124,12 +128,11 @@ def read_ratings_table(spark: SparkSession, path: str) -> DataFrame:
 
 def upsert_batch(spark: SparkSession, target: str, batch: DataFrame, keys: list[str]) -> None:
     """Upsert one micro-batch, computing it once although the upsert reads it
-    several times."""
-    batch.persist()
-    try:
-        upsert(spark, target, batch, keys)
-    finally:
-        batch.unpersist()
+    several times: the batch is checkpointed to the shared folder first (an
+    in-memory cache of a stateful batch's plan cannot be re-planned by the
+    upsert's joins)."""
+    shared_root(spark)
+    upsert(spark, target, batch.checkpoint(), keys)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -141,10 +144,10 @@ def _run(query_builder, checkpoint: str, available_now: bool = True):
     return q
 
 
-def latest_rating_stream(feed_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def latest_rating_stream(feed_stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per title, the winning update and the number of
     distinct updates, emitted in update mode."""
-    d = dedup_feed_stream(feed_stream, delay)
+    d = dedup_feed_stream(feed_stream)
     payload = F.struct("averageRating", "numVotes", "snapshot_at")
     agg = d.groupBy("tconst").agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in WIN_ORDER])).alias("_w"),
@@ -163,10 +166,10 @@ def run_latest_rating_stream(spark: SparkSession, feed_stream: DataFrame, target
                 checkpoint, available_now)
 
 
-def daily_stats_stream(feed_stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def daily_stats_stream(feed_stream: DataFrame) -> DataFrame:
     """Streaming aggregate per (snapshot day, title); a day's row is rolled up
     from these on read, so late rows revise their day."""
-    d = dedup_feed_stream(feed_stream, delay)
+    d = dedup_feed_stream(feed_stream)
     rows = d.select(utc_day(F.col("snapshot_at")).alias("day"), "tconst", "averageRating",
                     is_late(F.col("arrived_at"), F.col("snapshot_at")).alias("_late"))
     return rows.groupBy("day", "tconst").agg(
@@ -213,3 +216,36 @@ def late_update_report(feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_late"), F.count_distinct("tconst").alias("n_titles"),
         F.max(delay_micros(F.col("arrived_at"), F.col("snapshot_at")) / F.lit(float(MICROS_PER_HOUR)))
         .alias("max_delay_hours"))
+
+
+# DuckDB SQL stating what the feed jobs return, used to test them. The raw
+# tables are registered under their stored names.
+
+RATING_UPDATES_DEDUP_SQL = "SELECT DISTINCT * FROM rating_updates"
+
+FEED_WINNERS_CTE = (
+    "fd AS (SELECT DISTINCT * FROM rating_updates), "
+    "fw AS (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY snapshot_at DESC, arrived_at DESC, "
+    "update_id DESC) AS k, count(*) OVER (PARTITION BY tconst) AS n_updates FROM fd)"
+)
+
+LATEST_RATINGS_STREAM_SQL = (
+    f"WITH {FEED_WINNERS_CTE} SELECT tconst, averageRating, numVotes, snapshot_at, n_updates::BIGINT AS n_updates "
+    "FROM fw WHERE k = 1"
+)
+
+DAILY_UPDATE_STATS_SQL = (
+    "WITH fd AS (SELECT DISTINCT * FROM rating_updates) "
+    "SELECT CAST(timezone('UTC', snapshot_at) AS DATE) AS day, count(*)::BIGINT AS n_updates, "
+    "count(DISTINCT tconst)::BIGINT AS n_titles, avg(averageRating) AS mean_rating, "
+    "count(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(snapshot_at) > 86400000000)::BIGINT AS late_updates "
+    "FROM fd GROUP BY 1"
+)
+
+LATE_UPDATE_REPORT_SQL = (
+    "WITH fd AS (SELECT DISTINCT * FROM rating_updates), "
+    "lt AS (SELECT *, epoch_us(arrived_at) - epoch_us(snapshot_at) AS d FROM fd) "
+    "SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS day, count(*)::BIGINT AS n_late, "
+    "count(DISTINCT tconst)::BIGINT AS n_titles, max(d) / 3600000000.0 AS max_delay_hours "
+    "FROM lt WHERE d > 86400000000 GROUP BY 1"
+)

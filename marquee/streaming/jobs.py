@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from marquee.operators.upsert import read_keyed
 from marquee.plans.genres import genre_value_counts
-from marquee.plans.sources import FEED_TABLE, RAW_TABLES, processed, raw_path
+from marquee.plans.sources import FEED_TABLE, RAW_TABLES, processed, raw_path, sql_double, sql_long, sql_null_marked
 from marquee.session import fresh_folder
 from marquee.sources.files import text_schema
 from marquee.sources.ingest import clean_basics
 from marquee.streaming.feed import (
     FEED_SCHEMA,
+    FEED_WINNERS_CTE,
     apply_updates,
     create_ratings_table,
     daily_stats,
@@ -120,3 +121,20 @@ def stream_genre_counts(spark: SparkSession, basics_folder: str, work: str, file
 def streaming_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "genre-stream")
     return stream_genre_counts(spark, folder, work, f"{RAW_TABLES['basics']}.parquet")
+
+
+# DuckDB SQL for the upsert of the feed into the processed ratings table: the
+# current value of a key is its last ratings row in stored order.
+RATINGS_UPSERT_LATEST_SQL = (
+    "WITH rr AS (SELECT *, row_number() OVER () AS rn FROM title_ratings), "
+    f"rt AS (SELECT {sql_null_marked('tconst')} AS tconst, "
+    f"{sql_double(sql_null_marked('averageRating'))} AS averageRating, "
+    f"{sql_long(sql_null_marked('numVotes'))} AS numVotes, rn FROM rr), "
+    "cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY rn DESC) AS k FROM rt) "
+    "WHERE k = 1), "
+    f"{FEED_WINNERS_CTE}, win AS (SELECT * FROM fw WHERE k = 1) "
+    "SELECT coalesce(w.tconst, c.tconst) AS tconst, "
+    "CASE WHEN w.tconst IS NOT NULL THEN w.averageRating ELSE c.averageRating END AS averageRating, "
+    "CASE WHEN w.tconst IS NOT NULL THEN w.numVotes ELSE c.numVotes END AS numVotes, "
+    "w.snapshot_at AS updated_at FROM cur c FULL JOIN win w ON c.tconst = w.tconst"
+)
