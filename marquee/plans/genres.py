@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import distinct_pieces, list_pieces
 from marquee.operators.stats import box_summary
-from marquee.plans.sources import processed
-from marquee.plans.titles import basics_ratings_join
+from marquee.plans.sources import PROCESSED_SQL, processed, sql_box, sql_pieces
+from marquee.plans.titles import BASICS_RATINGS_CTE, basics_ratings_join
 
 CATALOG_LIST_COLUMNS = ("listed_in", "country", "director", "cast_names")
 # Genre names inside list-of-records text: 'name': 'X'
@@ -100,3 +100,35 @@ def metadata_genre_names_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_list_counts_job(spark: SparkSession, folder: str, column: str = "listed_in") -> DataFrame:
     return catalog_list_counts(processed(spark, folder, "catalog"), column)
+
+
+# DuckDB SQL stating what the genre and list counts return, used to test them.
+
+GENRE_VALUE_COUNTS_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT genre, count(*)::BIGINT AS n "
+    f"FROM (SELECT unnest({sql_pieces('genres')}) AS genre FROM basics) GROUP BY genre"
+)
+
+_RATED_GENRES = (
+    f"gr AS (SELECT unnest(list_distinct({sql_pieces('genres')})) AS genre, averageRating, numVotes "
+    "FROM joined WHERE averageRating IS NOT NULL)"
+)
+
+MEAN_RATING_BY_GENRE_SQL = (
+    f"WITH {PROCESSED_SQL}, {BASICS_RATINGS_CTE}, {_RATED_GENRES} SELECT genre, count(*)::BIGINT AS n, "
+    "avg(averageRating) AS mean_rating, sum(numVotes)::BIGINT AS total_votes FROM gr GROUP BY genre"
+)
+
+GENRE_RATING_BOX_SQL = f"WITH {PROCESSED_SQL}, {BASICS_RATINGS_CTE}, {_RATED_GENRES}, " + sql_box(
+    "gr", "genre", "averageRating")
+
+CATALOG_LIST_COUNTS_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT value, count(*)::BIGINT AS n_titles "
+    f"FROM (SELECT unnest(list_distinct({sql_pieces('listed_in')})) AS value FROM catalog) GROUP BY value"
+)
+
+METADATA_GENRE_NAMES_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT genre_name, count(*)::BIGINT AS n_films FROM (SELECT unnest(list_distinct("
+    "regexp_extract_all(coalesce(genres, ''), '''name'': ''([^'']*)''', 1))) AS genre_name FROM metadata) "
+    "GROUP BY genre_name"
+)

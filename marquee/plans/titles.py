@@ -15,7 +15,15 @@ from marquee.functions.text import match_key
 from marquee.operators.joins import left_join_split_hot
 from marquee.operators.stats import box_summary, histogram, top_k
 from marquee.plans.merge import ID, KEY, basics_with_ratings, keyed, rename_plan
-from marquee.plans.sources import SOURCE_ORDER, processed, processed_all, raw_table
+from marquee.plans.sources import (
+    PROCESSED_SQL,
+    SOURCE_ORDER,
+    processed,
+    processed_all,
+    raw_table,
+    sql_box,
+    sql_histogram,
+)
 
 RUNTIME_BINS = 30
 TOP_VOTED = 10
@@ -291,3 +299,40 @@ def collision_safe_rename_job(spark: SparkSession, folder: str) -> DataFrame:
     from marquee.sources.ingest import drop_hidden
     frames = {s: drop_hidden(df) for s, df in frames.items()}
     return spark.createDataFrame(collision_safe_rename(frames), "source string, original_name string, final_name string")
+
+
+# DuckDB SQL stating what the join checks and per-type summaries return, used
+# to test them; the raw tables are registered under their stored names.
+
+BASICS_RATINGS_CTE = ("joined AS (SELECT b.*, r.averageRating, r.numVotes FROM basics b "
+                      "LEFT JOIN ratings r ON b.tconst = r.tconst)")
+
+BASICS_RATINGS_JOIN_SQL = f"WITH {PROCESSED_SQL}, {BASICS_RATINGS_CTE} SELECT * FROM joined"
+
+ORPHAN_RATINGS_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT tconst, averageRating, numVotes FROM ratings r "
+    "WHERE NOT EXISTS (SELECT 1 FROM basics b WHERE b.tconst = r.tconst)"
+)
+
+TITLES_PER_YEAR_BY_TYPE_SQL = (
+    f"WITH {PROCESSED_SQL}, rated AS (SELECT DISTINCT tconst FROM ratings WHERE averageRating IS NOT NULL) "
+    "SELECT b.titleType, TRY_CAST(trunc(b.startYear) AS INTEGER) AS year, count(*)::BIGINT AS n_titles, "
+    "count(rated.tconst)::BIGINT AS n_rated FROM basics b LEFT JOIN rated ON b.tconst = rated.tconst "
+    "GROUP BY 1, 2"
+)
+
+RATING_BOX_BY_TITLE_TYPE_SQL = (
+    f"WITH {PROCESSED_SQL}, {BASICS_RATINGS_CTE}, rj AS (SELECT * FROM joined WHERE averageRating IS NOT NULL), "
+    + sql_box("rj", "titleType", "averageRating")
+)
+
+RUNTIME_HISTOGRAM_SQL = (
+    f"WITH {PROCESSED_SQL}, rv AS (SELECT runtimeMinutes AS v FROM basics WHERE runtimeMinutes IS NOT NULL), "
+    + sql_histogram("rv", RUNTIME_BINS)
+)
+
+TOP_VOTED_TITLES_SQL = (
+    f"WITH {PROCESSED_SQL}, {BASICS_RATINGS_CTE} SELECT row_number() OVER (ORDER BY numVotes DESC, tconst ASC, "
+    "averageRating DESC NULLS LAST)::INTEGER AS rank, tconst, primaryTitle, titleType, numVotes, averageRating "
+    f"FROM joined WHERE numVotes IS NOT NULL ORDER BY rank LIMIT {TOP_VOTED}"
+)
