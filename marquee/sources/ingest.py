@@ -175,7 +175,18 @@ def clean_metadata(raw: DataFrame, sample: int | None = NUMERIC_SAMPLE):
     text column with its numeric share and whether it was converted. Deciding
     which columns convert needs one small job over the sampled values.
     """
-    df = repair_formatted_numbers(mark_nulls(raw))
+    return convert_mostly_numeric(metadata_text(raw), sample)
+
+
+def metadata_text(raw: DataFrame) -> DataFrame:
+    """The row-by-row part of metadata cleaning: null markers and repaired
+    money columns; the automatic conversion needs the whole table."""
+    return repair_formatted_numbers(mark_nulls(raw))
+
+
+def convert_mostly_numeric(df: DataFrame, sample: int | None = NUMERIC_SAMPLE):
+    """Convert the text columns of ``df`` whose sampled numeric share is above
+    the threshold; returns ``(converted frame, profile rows)``."""
     text_cols = [f.name for f in df.schema.fields
                  if f.dataType.typeName() == "string" and f.name not in _HIDDEN]
     profile = numeric_share(df, text_cols, sample).collect()
