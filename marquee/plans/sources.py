@@ -92,12 +92,12 @@ def sql_pieces(x: str) -> str:
             f"lambda p: p <> '')")
 
 
-_CATALOG_COLS = ["show_id", "type", "title", "director", "cast_names", "country", "date_added", "release_year",
+CATALOG_COLUMNS = ["show_id", "type", "title", "director", "cast_names", "country", "date_added", "release_year",
                  "rating", "duration", "listed_in", "description"]
-_METADATA_COLS = ["id", "tconst_ref", "title", "original_title", "original_language", "status", "genres", "budget",
+METADATA_COLUMNS = ["id", "tconst_ref", "title", "original_title", "original_language", "status", "genres", "budget",
                   "revenue", "runtime", "vote_average", "vote_count", "popularity", "release_date", "overview",
                   "adult"]
-_BASICS_COLS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
+BASICS_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
                 "runtimeMinutes", "genres"]
 
 
@@ -116,12 +116,12 @@ _money = {c: (lambda x: sql_double(sql_separators_removed(x)))
 # The four processed tables as common table expressions (metadata's automatic
 # conversion selects id and popularity on the stored tables).
 PROCESSED_SQL = ", ".join([
-    _marked("catalog_m", "catalog_titles", _CATALOG_COLS),
-    _typed("catalog", "catalog_m", _CATALOG_COLS, {"release_year": sql_long}),
-    _marked("metadata_m", "title_metadata", _METADATA_COLS),
-    _typed("metadata", "metadata_m", _METADATA_COLS, {**_money, "id": sql_double, "popularity": sql_double}),
-    _marked("basics_m", "title_basics", _BASICS_COLS),
-    _typed("basics", "basics_m", _BASICS_COLS, {"isAdult": sql_long, "startYear": sql_double, "endYear": sql_double,
+    _marked("catalog_m", "catalog_titles", CATALOG_COLUMNS),
+    _typed("catalog", "catalog_m", CATALOG_COLUMNS, {"release_year": sql_long}),
+    _marked("metadata_m", "title_metadata", METADATA_COLUMNS),
+    _typed("metadata", "metadata_m", METADATA_COLUMNS, {**_money, "id": sql_double, "popularity": sql_double}),
+    _marked("basics_m", "title_basics", BASICS_COLUMNS),
+    _typed("basics", "basics_m", BASICS_COLUMNS, {"isAdult": sql_long, "startYear": sql_double, "endYear": sql_double,
                                                 "runtimeMinutes": sql_double}),
     _marked("ratings_m", "title_ratings", ["tconst", "averageRating", "numVotes"]),
     _typed("ratings", "ratings_m", ["tconst", "averageRating", "numVotes"],

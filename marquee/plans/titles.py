@@ -16,13 +16,17 @@ from marquee.operators.joins import left_join_split_hot
 from marquee.operators.stats import box_summary, histogram, top_k
 from marquee.plans.merge import ID, KEY, basics_with_ratings, keyed, rename_plan
 from marquee.plans.sources import (
+    METADATA_COLUMNS,
     PROCESSED_SQL,
     SOURCE_ORDER,
     processed,
     processed_all,
     raw_table,
     sql_box,
+    sql_double,
     sql_histogram,
+    sql_long,
+    sql_null_marked,
 )
 
 RUNTIME_BINS = 30
@@ -336,3 +340,82 @@ TOP_VOTED_TITLES_SQL = (
     "averageRating DESC NULLS LAST)::INTEGER AS rank, tconst, primaryTitle, titleType, numVotes, averageRating "
     f"FROM joined WHERE numVotes IS NOT NULL ORDER BY rank LIMIT {TOP_VOTED}"
 )
+
+
+def _key(x: str) -> str:
+    return f"lower(trim({x}, ' '))"
+
+
+_META_OUT = ", ".join(f"m.{c} AS meta_title" if c == "title" else f"m.{c}" for c in METADATA_COLUMNS)
+
+CATALOG_METADATA_JOIN_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT {_key('c.title')} AS title_clean, c.*, {_META_OUT} "
+    f"FROM catalog c LEFT JOIN metadata m ON {_key('c.title')} = {_key('m.title')}"
+)
+
+UNMATCHED_CATALOG_TITLES_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT show_id, title, {_key('title')} AS title_clean FROM catalog c "
+    f"WHERE {_key('c.title')} IS NULL OR (NOT EXISTS (SELECT 1 FROM metadata m WHERE {_key('m.title')} = "
+    f"{_key('c.title')}) AND NOT EXISTS (SELECT 1 FROM basics b WHERE {_key('b.primaryTitle')} = {_key('c.title')}))"
+)
+
+_KEY_COUNTS = (
+    f"mk AS (SELECT {_key('title')} AS k, count(*) AS n FROM metadata GROUP BY 1), "
+    f"bk AS (SELECT {_key('b.primaryTitle')} AS k, count(*) AS n, bool_or(r.averageRating IS NOT NULL) AS rated "
+    "FROM basics b LEFT JOIN ratings r ON b.tconst = r.tconst GROUP BY 1)"
+)
+
+CATALOG_MATCH_RATE_BY_TYPE_SQL = (
+    f"WITH {PROCESSED_SQL}, {_KEY_COUNTS}, cr AS (SELECT c.type, mk.k IS NOT NULL AS m, bk.k IS NOT NULL AS b, "
+    f"coalesce(bk.rated, false) AS r FROM catalog c LEFT JOIN mk ON mk.k = {_key('c.title')} "
+    f"LEFT JOIN bk ON bk.k = {_key('c.title')}) "
+    "SELECT type, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE m)::BIGINT AS n_metadata, "
+    "count(*) FILTER (WHERE b)::BIGINT AS n_basics, count(*) FILTER (WHERE m AND b)::BIGINT AS n_both, "
+    "count(*) FILTER (WHERE r)::BIGINT AS n_rated FROM cr GROUP BY type"
+)
+
+TITLE_FANOUT_PROFILE_SQL = (
+    f"WITH {PROCESSED_SQL}, {_KEY_COUNTS}, ck AS (SELECT {_key('title')} AS k, count(*) AS n FROM catalog "
+    f"WHERE {_key('title')} IS NOT NULL GROUP BY 1) "
+    "SELECT ck.k AS title_clean, ck.n::BIGINT AS n_catalog, coalesce(mk.n, 0)::BIGINT AS n_metadata, "
+    "coalesce(bk.n, 0)::BIGINT AS n_basics, "
+    "(ck.n * greatest(1, coalesce(mk.n, 0)) * greatest(1, coalesce(bk.n, 0)))::BIGINT AS n_merged "
+    "FROM ck LEFT JOIN mk ON mk.k = ck.k LEFT JOIN bk ON bk.k = ck.k"
+)
+
+MERGE_FANOUT_BY_SHOW_SQL = (
+    f"WITH {PROCESSED_SQL}, {_KEY_COUNTS}, cs AS (SELECT show_id, count(*) AS n, any_value({_key('title')}) AS k "
+    "FROM catalog GROUP BY show_id) "
+    "SELECT cs.show_id, cs.n::BIGINT AS n_catalog, coalesce(mk.n, 0)::BIGINT AS n_metadata, "
+    "coalesce(bk.n, 0)::BIGINT AS n_basics, "
+    "(cs.n * greatest(1, coalesce(mk.n, 0)) * greatest(1, coalesce(bk.n, 0)))::BIGINT AS n_merged "
+    "FROM cs LEFT JOIN mk ON mk.k = cs.k LEFT JOIN bk ON bk.k = cs.k"
+)
+
+COHORT_RATING_BOX_BOTH_COHORTS_SQL = (
+    f"WITH {PROCESSED_SQL}, {BASICS_RATINGS_CTE}, cb AS (SELECT CASE WHEN EXISTS (SELECT 1 FROM catalog c "
+    f"WHERE {_key('c.title')} = {_key('j.primaryTitle')}) THEN 1 ELSE 0 END AS cohort, averageRating "
+    "FROM joined j WHERE averageRating IS NOT NULL), " + sql_box("cb", "cohort", "averageRating")
+)
+
+METADATA_MONEY_BY_YEAR_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN substr(release_date, 1, 4)::INTEGER END AS year, count(*)::BIGINT AS n_films, "
+    "count(*) FILTER (WHERE budget > 0)::BIGINT AS n_budget, sum(budget) FILTER (WHERE budget > 0) AS sum_budget, "
+    "count(*) FILTER (WHERE revenue > 0)::BIGINT AS n_revenue, "
+    "sum(revenue) FILTER (WHERE revenue > 0) AS sum_revenue FROM metadata GROUP BY 1"
+)
+
+RATINGS_REPEATED_KEYS_SQL = (
+    "WITH rr AS (SELECT *, row_number() OVER () AS rn FROM title_ratings), "
+    f"rt AS (SELECT {sql_null_marked('tconst')} AS tconst, "
+    f"{sql_double(sql_null_marked('averageRating'))} AS averageRating, "
+    f"{sql_long(sql_null_marked('numVotes'))} AS numVotes, rn FROM rr), "
+    "g AS (SELECT tconst, count(*) AS n_rows FROM rt GROUP BY tconst HAVING count(*) > 1), "
+    "d AS (SELECT tconst, count(*) AS n_distinct FROM (SELECT DISTINCT tconst, averageRating, numVotes FROM rt) "
+    "GROUP BY tconst), "
+    "l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY rn DESC) AS k FROM rt) WHERE k = 1) "
+    "SELECT g.tconst, g.n_rows::BIGINT AS n_rows, d.n_distinct::BIGINT AS n_distinct, l.averageRating AS last_rating, "
+    "l.numVotes AS last_votes FROM g JOIN d ON d.tconst IS NOT DISTINCT FROM g.tconst "
+    "JOIN l ON l.tconst IS NOT DISTINCT FROM g.tconst"
+)

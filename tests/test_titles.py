@@ -17,6 +17,15 @@ CASES = [
     ("rating_box_by_title_type", titles.rating_box_by_title_type_job, titles.RATING_BOX_BY_TITLE_TYPE_SQL),
     ("runtime_histogram", titles.runtime_histogram_job, titles.RUNTIME_HISTOGRAM_SQL),
     ("top_voted_titles", titles.top_voted_titles_job, titles.TOP_VOTED_TITLES_SQL),
+    ("catalog_metadata_join", titles.catalog_metadata_join_job, titles.CATALOG_METADATA_JOIN_SQL),
+    ("unmatched_catalog_titles", titles.unmatched_catalog_titles_job, titles.UNMATCHED_CATALOG_TITLES_SQL),
+    ("catalog_match_rate_by_type", titles.catalog_match_rate_by_type_job, titles.CATALOG_MATCH_RATE_BY_TYPE_SQL),
+    ("title_fanout_profile", titles.title_fanout_profile_job, titles.TITLE_FANOUT_PROFILE_SQL),
+    ("merge_fanout_by_show", titles.merge_fanout_by_show_job, titles.MERGE_FANOUT_BY_SHOW_SQL),
+    ("cohort_rating_box_both_cohorts", titles.cohort_rating_box_both_cohorts_job,
+     titles.COHORT_RATING_BOX_BOTH_COHORTS_SQL),
+    ("metadata_money_by_year", titles.metadata_money_by_year_job, titles.METADATA_MONEY_BY_YEAR_SQL),
+    ("ratings_repeated_keys", titles.ratings_repeated_keys_job, titles.RATINGS_REPEATED_KEYS_SQL),
 ]
 
 
