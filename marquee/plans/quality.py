@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.text import lenient_double
+from marquee.functions.text import BOOLEAN_WORDS, NULL_MARKERS, lenient_double
 from marquee.operators.profiling import (
+    CATEGORY_LIMIT,
     approx_distinct_counts,
     distinct_counts,
     duplicate_profile,
@@ -15,12 +16,26 @@ from marquee.operators.profiling import (
     infer_types,
     null_profile,
 )
-from marquee.plans.sources import FEED_TABLE, RAW_TABLES, SOURCE_ORDER, processed, raw_table
+from marquee.plans.sources import (
+    BASICS_COLUMNS,
+    CATALOG_COLUMNS,
+    FEED_TABLE,
+    METADATA_COLUMNS,
+    RAW_TABLES,
+    SOURCE_ORDER,
+    SQL_NUMBER,
+    processed,
+    raw_table,
+    sql_double,
+    sql_null_marked,
+    sql_strip,
+)
 from marquee.session import fresh_folder
 from marquee.sources.files import write_parquet
 from marquee.sources.ingest import (
     METADATA_FORMATTED_NUMERIC,
     NUMERIC_SAMPLE,
+    NUMERIC_THRESHOLD,
     clean_metadata,
     drop_hidden,
     mark_nulls,
@@ -131,3 +146,96 @@ def metadata_shifted_row_quarantine(spark: SparkSession, folder: str) -> DataFra
 
 def processed_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return processed(spark, folder, "metadata")
+
+
+# DuckDB SQL stating what the quality jobs return, used to test them; the raw
+# tables are registered under their stored names.
+
+def _sql_lit(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_SQL_MARKERS = ", ".join(_sql_lit(m) for m in NULL_MARKERS)
+_RAW_COLUMNS = {"catalog_titles": CATALOG_COLUMNS, "title_metadata": METADATA_COLUMNS,
+                "title_basics": BASICS_COLUMNS, "title_ratings": ["tconst", "averageRating", "numVotes"]}
+
+
+def _union_sql(parts: list[str]) -> str:
+    return " UNION ALL ".join(f"({p})" for p in parts)
+
+
+SOURCE_NULL_PROFILE_SQL = _union_sql([
+    f"SELECT {_sql_lit(t)} AS source, {_sql_lit(c)} AS column_name, count(*)::BIGINT AS n_rows, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL)::BIGINT AS n_null, "
+    f"count(*) FILTER (WHERE \"{c}\" IN ({_SQL_MARKERS}))::BIGINT AS n_marker, "
+    f"(count(*) FILTER (WHERE \"{c}\" IS NULL) + count(*) FILTER (WHERE \"{c}\" IN ({_SQL_MARKERS})))::BIGINT "
+    f"AS n_missing FROM {t}"
+    for t, cols in _RAW_COLUMNS.items() for c in cols
+])
+
+LOW_CARDINALITY_PROFILE_SQL = _union_sql([
+    f"SELECT {_sql_lit(c)} AS column_name, count(DISTINCT {sql_null_marked(c)})::BIGINT AS n_distinct, "
+    f"count(DISTINCT {sql_null_marked(c)}) < {CATEGORY_LIMIT} AS is_categorical FROM title_metadata"
+    for c in CATEGORY_COLUMNS
+])
+
+FIRST_NON_NULL_SAMPLE_SQL = (
+    "WITH o AS (SELECT popularity, row_number() OVER () AS rn FROM title_metadata), "
+    f"v AS (SELECT {sql_null_marked('popularity')} AS value, rn FROM o) "
+    "SELECT row_number() OVER (ORDER BY rn)::BIGINT AS position, value FROM v WHERE value IS NOT NULL "
+    f"ORDER BY rn LIMIT {NUMERIC_SAMPLE}"
+)
+
+STRICT_RATING_CAST_SQL = (
+    f"SELECT tconst, {sql_double(sql_null_marked('averageRating'))} AS averageRating FROM title_ratings"
+)
+
+METADATA_SHIFTED_ROW_QUARANTINE_SQL = (
+    "SELECT *, 'id_not_integer' AS reason FROM title_metadata WHERE NOT coalesce(regexp_full_match(id, '[0-9]+'), false)"
+)
+
+DUPLICATE_ROWS_REPORT_SQL = _union_sql([
+    f"SELECT {_sql_lit(t)} AS source, (SELECT count(*) FROM {t})::BIGINT AS n_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))::BIGINT AS n_distinct_rows, "
+    f"((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))::BIGINT AS n_repeated_rows, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1))::BIGINT AS n_repeated_keys, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) GROUP BY {k} HAVING count(*) > 1))::BIGINT "
+    "AS n_conflicting_keys"
+    for t, k in [("catalog_titles", "show_id"), ("title_metadata", "id"), ("title_basics", "tconst"),
+                 ("title_ratings", "tconst"), (FEED_TABLE, "update_id")]
+])
+
+_SQL_BOOLEANS = ", ".join(_sql_lit(b) for b in BOOLEAN_WORDS)
+
+
+def _sql_inferred(c: str) -> str:
+    x = sql_null_marked(f'"{c}"')
+    bad_int = f"count(*) FILTER (WHERE {x} IS NOT NULL AND NOT (regexp_full_match({x}, '[+-]?[0-9]+') " \
+              f"AND TRY_CAST({x} AS BIGINT) IS NOT NULL))"
+    bad_num = f"count(*) FILTER (WHERE {x} IS NOT NULL AND NOT regexp_full_match({sql_strip(x)}, '{SQL_NUMBER}'))"
+    bad_bool = f"count(*) FILTER (WHERE {x} IS NOT NULL AND {x} NOT IN ({_SQL_BOOLEANS}))"
+    return (f"CASE WHEN count({x}) = 0 THEN 'string' WHEN {bad_int} = 0 THEN 'bigint' "
+            f"WHEN {bad_num} = 0 THEN 'double' WHEN {bad_bool} = 0 THEN 'boolean' ELSE 'string' END")
+
+
+INFER_COLUMN_TYPES_SQL = _union_sql([
+    f"SELECT {_sql_lit(t)} AS source, {_sql_lit(c)} AS column_name, {_sql_inferred(c)} AS inferred_type FROM {t}"
+    for t, cols in _RAW_COLUMNS.items() for c in cols
+])
+
+
+def _sql_numeric_share(c: str, sample: int) -> str:
+    x = sql_null_marked(f'"{c}"')
+    return (f"SELECT {_sql_lit(c)} AS column_name, count(*)::BIGINT AS n_sampled, "
+            f"count(*) FILTER (WHERE regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?'))::BIGINT AS n_numeric, "
+            "CASE WHEN count(*) = 0 THEN NULL ELSE count(*) FILTER (WHERE regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?'))"
+            " / count(*) END AS share, "
+            "coalesce(count(*) FILTER (WHERE regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?')) / nullif(count(*), 0) "
+            f"> {NUMERIC_THRESHOLD}, false) AS converted "
+            f"FROM (SELECT {x} AS v FROM (SELECT *, row_number() OVER () AS rn FROM title_metadata) "
+            f"WHERE {x} IS NOT NULL ORDER BY rn LIMIT {sample})")
+
+
+NUMERIC_SHARE_PROFILE_SQL = _union_sql([
+    _sql_numeric_share(c, NUMERIC_SAMPLE) for c in METADATA_COLUMNS if c not in METADATA_FORMATTED_NUMERIC
+])

@@ -55,7 +55,7 @@ def read_processed(spark: SparkSession, processed_dir: str) -> dict[str, DataFra
 # ``raw`` tables are registered under their stored names.
 
 _SQL_WS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_SQL_NUMBER = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+SQL_NUMBER = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def sql_null_marked(x: str) -> str:
@@ -69,13 +69,13 @@ def sql_strip(x: str) -> str:
 
 def sql_double(x: str) -> str:
     s = sql_strip(x)
-    return f"(CASE WHEN regexp_full_match({s}, '{_SQL_NUMBER}') THEN TRY_CAST({s} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_full_match({s}, '{SQL_NUMBER}') THEN TRY_CAST({s} AS DOUBLE) END)"
 
 
 def sql_long(x: str) -> str:
     s = sql_strip(x)
     return (f"COALESCE(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END, "
-            f"CASE WHEN regexp_full_match({s}, '{_SQL_NUMBER}') THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) END)")
+            f"CASE WHEN regexp_full_match({s}, '{SQL_NUMBER}') THEN TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT) END)")
 
 
 def sql_separators_removed(x: str) -> str:

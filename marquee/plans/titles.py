@@ -419,3 +419,10 @@ RATINGS_REPEATED_KEYS_SQL = (
     "l.numVotes AS last_votes FROM g JOIN d ON d.tconst IS NOT DISTINCT FROM g.tconst "
     "JOIN l ON l.tconst IS NOT DISTINCT FROM g.tconst"
 )
+
+TITLE_ID_CROSSWALK_CHECK_SQL = (
+    f"WITH {PROCESSED_SQL} SELECT CASE WHEN m.tconst_ref IS NULL THEN 'no_ref' WHEN b.tconst IS NULL THEN 'missing' "
+    f"WHEN {_key('m.title')} IS NOT NULL AND {_key('b.primaryTitle')} IS NOT NULL "
+    f"AND {_key('m.title')} = {_key('b.primaryTitle')} THEN 'title_match' ELSE 'title_mismatch' END AS status, "
+    "count(*)::BIGINT AS n_rows FROM metadata m LEFT JOIN basics b ON b.tconst = m.tconst_ref GROUP BY 1"
+)
