@@ -23,6 +23,63 @@ from marquee.sources.files import ORDER_FILE, ORDER_ROW, table_order
 CATEGORY_LIMIT = 2000
 
 
+def with_order(df: DataFrame) -> DataFrame:
+    """``df`` with the stored-order columns; a frame without them is ordered
+    by a generated increasing id."""
+    if ORDER_ROW in df.columns:
+        return df
+    return df.select("*", F.lit("").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
+
+
+def first_values_filters(df: DataFrame, cols, n: int) -> dict:
+    """For each column, a predicate true exactly on the rows holding its first
+    ``n`` non-null values in stored order (file name, then row index).
+
+    Per-file non-null counts come from one aggregation (one row per file);
+    running sums over those rows find, per column, the file holding the
+    ``n``-th value. Only that file's rows are then ranked, with a top-k of at
+    most ``n`` rows per task, to find the row index of that value. No task
+    ever sees more than one row per file or ``n`` rows per input split, and
+    files after the cut are never read again.
+
+    ``df`` must carry the stored-order columns (see ``with_order``).
+    """
+    from pyspark.sql import Window
+
+    cols = list(cols)
+    fcol, rcol = F.col(ORDER_FILE), F.col(ORDER_ROW)
+    per_file = df.groupBy(fcol.alias("_f")).agg(*[F.count(F.col(_q(c))).alias(f"n{i}") for i, c in enumerate(cols)])
+    before = Window.orderBy("_f").rowsBetween(Window.unboundedPreceding, -1)
+    cum = per_file.select("_f", *[F.col(f"n{i}") for i in range(len(cols))],
+                          *[F.coalesce(F.sum(f"n{i}").over(before), F.lit(0)).alias(f"b{i}") for i in range(len(cols))])
+    cut = cum.agg(*[
+        F.min_by(F.struct(F.col("_f"), (F.lit(n) - F.col(f"b{i}")).alias("need")),
+                 F.when((F.col(f"b{i}") < n) & (F.col(f"b{i}") + F.col(f"n{i}") >= n), F.col("_f"))).alias(f"c{i}")
+        for i in range(len(cols))]).first()
+    files = {i: cut[f"c{i}"] for i in range(len(cols)) if cut[f"c{i}"] is not None and cut[f"c{i}"]["_f"] is not None}
+    last_rows = {}
+    if files:
+        parts = []
+        for i, st in files.items():
+            x = F.col(_q(cols[i]))
+            top = (df.where((fcol == F.lit(st["_f"])) & x.isNotNull()).select(rcol.alias("_r"))
+                   .orderBy("_r").limit(int(st["need"])))
+            parts.append(top.agg(F.lit(i).alias("i"), F.max("_r").alias("_r")))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        last_rows = {r["i"]: r["_r"] for r in out.collect()}
+    preds = {}
+    for i, c in enumerate(cols):
+        x = F.col(_q(c))
+        if i in files:
+            f = F.lit(files[i]["_f"])
+            preds[c] = x.isNotNull() & ((fcol < f) | ((fcol == f) & (rcol <= F.lit(last_rows[i]))))
+        else:
+            preds[c] = x.isNotNull()
+    return preds
+
+
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -108,12 +165,15 @@ def approx_distinct_counts(df: DataFrame, cols, limit: int = CATEGORY_LIMIT, rsd
 
 def first_non_null(df: DataFrame, column: str, n: int) -> DataFrame:
     """The first ``n`` non-null values of ``column`` in stored row order:
-    ``(position, value)``. A bounded top-k by row order, then numbered."""
-    order = table_order(df)
-    top = (df.select(F.col(_q(column)).cast("string").alias("value"), order.alias("_o"))
-           .where(F.col("value").isNotNull()).orderBy("_o").limit(n))
+    ``(position, value)``. The rows are found by ``first_values_filters``;
+    numbering them sorts at most ``n`` rows."""
     from pyspark.sql import Window
-    return top.select(F.row_number().over(Window.orderBy("_o")).cast("long").alias("position"), "value")
+
+    df = with_order(df)
+    pred = first_values_filters(df, [column], n)[column]
+    rows = df.where(pred).select(F.col(_q(column)).cast("string").alias("value"),
+                                 F.col(ORDER_FILE).alias("_f"), F.col(ORDER_ROW).alias("_r"))
+    return rows.select(F.row_number().over(Window.orderBy("_f", "_r")).cast("long").alias("position"), "value")
 
 
 def duplicate_profile(df: DataFrame, name: str) -> DataFrame:

@@ -19,6 +19,7 @@ from marquee.functions.text import (
     null_if_marker_sql,
     strip_separators,
 )
+from marquee.operators.profiling import first_values_filters, with_order
 from marquee.sources.files import (
     ORDER_FILE,
     ORDER_ROW,
@@ -94,10 +95,9 @@ def numeric_share(df: DataFrame, cols, sample: int | None = NUMERIC_SAMPLE) -> D
     """Per column, the share of its first ``sample`` non-null values (stored
     row order) that look like plain decimals.
 
-    Returns ``(column_name, n_sampled, n_numeric, share, converted)``. Each
-    column's sample is a bounded top-k by row order, so no task ever holds
-    more than ``sample`` rows per input partition; ``sample=None`` profiles
-    every value in one aggregation.
+    Returns ``(column_name, n_sampled, n_numeric, share, converted)``. The
+    samples are found from per-file counts (see ``first_values_filters``) and
+    counted in one aggregation; ``sample=None`` profiles every value.
     """
     spark = df.sparkSession
     cols = list(cols)
@@ -125,46 +125,17 @@ def numeric_share(df: DataFrame, cols, sample: int | None = NUMERIC_SAMPLE) -> D
 
 def _first_values_counts(df: DataFrame, cols: list[str], sample: int) -> DataFrame:
     """``(column_name, n_sampled, n_numeric)`` over each column's first
-    ``sample`` non-null values in stored row order.
-
-    One bounded top-k by row order takes the first ``sample·5/4`` rows of the
-    table; running non-null counts over those rows select each column's
-    first ``sample`` values. A column with too many nulls to fill its sample
-    from those rows gets its own top-k over its non-null values, so the
-    result is exact either way and no task holds more than a bounded number
-    of rows.
-    """
-    spark = df.sparkSession
-    order = F.struct(F.col(ORDER_FILE), F.col(ORDER_ROW)) if ORDER_ROW in df.columns \
-        else F.monotonically_increasing_id()
-    base = df.select(*[F.col(_quoted(c)).cast("string").alias(f"c{i}") for i, c in enumerate(cols)],
-                     order.alias("_o"))
-    head_rows = sample + sample // 4
-    head = base.orderBy("_o").limit(head_rows)
-    from pyspark.sql import Window
-    w = Window.orderBy("_o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = head.select(F.count(F.lit(1)).over(w).alias("_r"), *[
-        F.when(F.col(f"c{i}").isNotNull() & (F.count(F.col(f"c{i}")).over(w) <= sample), F.col(f"c{i}"))
-        .alias(f"c{i}") for i in range(len(cols))])
-    aggs = [F.max("_r").alias("_rows")]
-    for i in range(len(cols)):
-        aggs += [F.count(f"c{i}").alias(f"n{i}"), F.count_if(F.col(f"c{i}").rlike(PLAIN_DECIMAL)).alias(f"m{i}")]
-    first = ranked.agg(*aggs).first()
-    whole_table = (first["_rows"] or 0) < head_rows
-    rows, redo = [], []
+    ``sample`` non-null values in stored row order, as one aggregation over
+    the rows ``first_values_filters`` selects."""
+    df = with_order(df)
+    preds = first_values_filters(df, cols, sample)
+    aggs = []
     for i, c in enumerate(cols):
-        if whole_table or first[f"n{i}"] >= sample:
-            rows.append((c, int(first[f"n{i}"]), int(first[f"m{i}"])))
-        else:
-            redo.append((i, c))
-    out = spark.createDataFrame(rows, "column_name string, n_sampled bigint, n_numeric bigint")
-    for i, c in redo:
-        part = (base.select(F.col(f"c{i}").alias("v"), "_o").where(F.col("v").isNotNull())
-                .orderBy("_o").limit(sample)
-                .agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("n_sampled"),
-                     F.count_if(F.col("v").rlike(PLAIN_DECIMAL)).alias("n_numeric")))
-        out = out.unionByName(part)
-    return out
+        x = F.col(_quoted(c)).cast("string")
+        aggs += [F.count_if(preds[c]).alias(f"n{2 * i}"), F.count_if(preds[c] & x.rlike(PLAIN_DECIMAL)).alias(f"n{2 * i + 1}")]
+    wide = df.agg(*aggs)
+    stack = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', n{2 * i}, n{2 * i + 1}" for i, c in enumerate(cols))
+    return wide.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, n_sampled, n_numeric)")
 
 
 def clean_metadata(raw: DataFrame, sample: int | None = NUMERIC_SAMPLE):

@@ -183,3 +183,27 @@ def test_upsert_replaces_and_inserts_and_is_idempotent(spark):
     want = {f"k{i}": float(i) for i in range(40)}
     want.update({"k3": 30.0, "k7": 70.0, "new": 1.5})
     assert dict(once) == want
+
+
+@pytest.mark.parametrize("n", [1, 7, 40, 1000])
+def test_first_values_across_files_match_brute_force(spark, n):
+    from marquee.operators.profiling import first_non_null
+    from marquee.sources.files import ORDER_FILE, ORDER_ROW, scan_parquet_ordered
+    from marquee.sources.ingest import numeric_share
+
+    rng = random.Random(n)
+    rows = [(i, rng.choice([None, None, "1.5", "x", str(i), "-3"]), rng.choice([None, "7", "a"])) for i in range(300)]
+    path = os.path.join(tempfile.mkdtemp(prefix="files-"), "t")
+    spark.createDataFrame(rows, "i int, v string, w string").repartition(5, "i").write.parquet(path)
+    df = scan_parquet_ordered(spark, path)
+    ordered = sorted(tuple(r) for r in df.select(ORDER_FILE, ORDER_ROW, "v", "w").collect())
+    want_v = [v for _, _, v, _ in ordered if v is not None][:n]
+    got = [r["value"] for r in first_non_null(df, "v", n).orderBy("position").collect()]
+    assert got == want_v
+    share = {r["column_name"]: r for r in numeric_share(df, ["v", "w"], n).collect()}
+    want_w = [w for _, _, _, w in ordered if w is not None][:n]
+    plain = __import__("re").compile(r"^-?[0-9]+(\.[0-9]+)?$")
+    assert share["v"]["n_sampled"] == len(want_v)
+    assert share["v"]["n_numeric"] == sum(1 for v in want_v if plain.match(v))
+    assert share["w"]["n_sampled"] == len(want_w)
+    assert share["w"]["n_numeric"] == sum(1 for w in want_w if plain.match(w))
