@@ -61,18 +61,40 @@ def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
     return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 
+def hot_keys(counted_on: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
+             broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``(key, _buckets)`` for every key with more than ``hot_rows`` rows in
+    ``counted_on``: the number of tasks its rows are spread over.
+
+    A partial aggregation over the key column alone; the result has at most
+    ``rows / hot_rows`` rows and is checkpointed to the shared folder, then
+    broadcast when it has at most ``broadcast_rows`` rows (a checked bound).
+    """
+    from marquee.session import shared_root
+
+    shared_root(counted_on.sparkSession)
+    hot = (counted_on.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(hot_rows))
+           .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets"))
+           .checkpoint())
+    return F.broadcast(hot) if at_most_rows(hot, broadcast_rows) else hot
+
+
 def left_join_split_hot(left: DataFrame, right: DataFrame, key: str,
-                        hot_rows: int = HOT_KEY_ROWS, broadcast_rows: int = 0) -> DataFrame:
+                        hot_rows: int = HOT_KEY_ROWS, broadcast_rows: int = 0,
+                        counted_on: DataFrame | None = None) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``key``; null keys never match.
 
-    A key with more than ``hot_rows`` right rows would put all of its matches
-    in one task. Such keys are found with a partial aggregation over the right
-    side; each hot key's right rows are spread over ``ceil(n / hot_rows)``
-    buckets by a hash of the row, and its left rows are copied once per bucket
-    and inner-joined on (key, bucket). A hot key always has right rows, so the
-    inner join over all buckets yields exactly its left-join matches; all other
-    keys take the ordinary left join. The hot-key table has at most
-    ``right rows / hot_rows`` rows, so Spark may broadcast it.
+    A key with very many right rows would put all of its matches in one task.
+    Hot keys are found by ``hot_keys`` over ``counted_on`` (default: the right
+    side; any frame whose per-key counts track the right side's will do, as
+    the choice only affects speed). The join is one shuffle join on
+    ``(key, bucket)``: a hot key's right rows are spread over its buckets by a
+    hash of the whole row (deterministic, so a retried task rebuilds the same
+    buckets) and its left rows are copied once per bucket; every other key
+    has bucket 0. A hot key always has right rows, so a copy that met an
+    empty bucket is the only way it can come out unmatched, and such rows are
+    dropped: the result is exactly the left join.
 
     With ``broadcast_rows`` set, a right side of at most that many rows is
     broadcast instead: the left rows then stay where they are and no key can
@@ -80,25 +102,19 @@ def left_join_split_hot(left: DataFrame, right: DataFrame, key: str,
     of its own, and adaptive execution already turns a shuffle join into a
     broadcast when the right side's shuffle output proves small.
     """
+    cols = [key] + [c for c in left.columns if c != key] + [c for c in right.columns if c != key]
     if broadcast_rows and at_most_rows(right, broadcast_rows):
-        return join_broadcast_small(left, right, key, "left", broadcast_rows).select(
-            *[f"`{c}`" for c in [key] + [c for c in left.columns if c != key]
-              + [c for c in right.columns if c != key]])
-    hot = (right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > F.lit(hot_rows))
-           .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_buckets")))
-    rcols = [c for c in right.columns if c != key]
-    r = right.join(hot, key, "left")
-    l = left.join(hot, key, "left")
-    cold = (l.where(F.col("_buckets").isNull()).drop("_buckets")
-            .join(r.where(F.col("_buckets").isNull()).drop("_buckets"), key, "left"))
+        return join_broadcast_small(left, right, key, "left", broadcast_rows).select(*[f"`{c}`" for c in cols])
+    hot = hot_keys(right if counted_on is None else counted_on, key, hot_rows)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
-    r_hot = (r.where(F.col("_buckets").isNotNull())
-             .withColumn("_bucket", F.pmod(row_hash, F.col("_buckets").cast("long")).cast("int"))
-             .drop("_buckets"))
-    l_hot = (l.where(F.col("_buckets").isNotNull())
-             .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
-             .drop("_buckets"))
-    hot_part = l_hot.join(r_hot, [key, "_bucket"], "inner").drop("_bucket")
-    cols = [key] + [c for c in left.columns if c != key] + rcols
-    return cold.select(*[f"`{c}`" for c in cols]).unionByName(hot_part.select(*[f"`{c}`" for c in cols]))
+    r = (right.join(hot, key, "left")
+         .withColumn("_bucket", F.when(F.col("_buckets").isNull(), F.lit(0))
+                     .otherwise(F.pmod(row_hash, F.col("_buckets").cast("long")).cast("int")))
+         .withColumn("_matched", F.lit(True)).drop("_buckets"))
+    l = (left.join(hot, key, "left")
+         .withColumn("_hot", F.col("_buckets").isNotNull())
+         .withColumn("_bucket", F.explode(F.when(F.col("_buckets").isNull(), F.array(F.lit(0)))
+                                          .otherwise(F.sequence(F.lit(0), F.col("_buckets") - 1))))
+         .drop("_buckets"))
+    j = l.join(r, [key, "_bucket"], "left").where(~(F.col("_hot") & F.col("_matched").isNull()))
+    return j.select(*[f"`{c}`" for c in cols])

@@ -37,10 +37,9 @@ def first_values_filters(df: DataFrame, cols, n: int) -> dict:
 
     Per-file non-null counts come from one aggregation (one row per file);
     running sums over those rows find, per column, the file holding the
-    ``n``-th value. Only that file's rows are then ranked, with a top-k of at
-    most ``n`` rows per task, to find the row index of that value. No task
-    ever sees more than one row per file or ``n`` rows per input split, and
-    files after the cut are never read again.
+    ``n``-th value. Only that file's non-null row indices are then ranked,
+    per column, to find the row index of that value: work bounded by one
+    file, never by the table, and files after the cut are not read again.
 
     ``df`` must carry the stored-order columns (see ``with_order``).
     """
@@ -59,16 +58,17 @@ def first_values_filters(df: DataFrame, cols, n: int) -> dict:
     files = {i: cut[f"c{i}"] for i in range(len(cols)) if cut[f"c{i}"] is not None and cut[f"c{i}"]["_f"] is not None}
     last_rows = {}
     if files:
-        parts = []
-        for i, st in files.items():
-            x = F.col(_q(cols[i]))
-            top = (df.where((fcol == F.lit(st["_f"])) & x.isNotNull()).select(rcol.alias("_r"))
-                   .orderBy("_r").limit(int(st["need"])))
-            parts.append(top.agg(F.lit(i).alias("i"), F.max("_r").alias("_r")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        last_rows = {r["i"]: r["_r"] for r in out.collect()}
+        # One scan of the cut files: each column's non-null row indices in its
+        # cut file, numbered per column; the ``need``-th is the last sampled.
+        marks = F.array(*[F.when((fcol == F.lit(st["_f"])) & F.col(_q(cols[i])).isNotNull(), F.lit(i))
+                          for i, st in files.items()])
+        cut_files = sorted({st["_f"] for st in files.values()})
+        hits = (df.where(fcol.isin(cut_files)).select(F.explode(marks).alias("i"), rcol.alias("_r"))
+                .where(F.col("i").isNotNull()))
+        need = F.element_at(F.create_map(*[x for i, st in files.items()
+                                           for x in (F.lit(i), F.lit(int(st["need"])))]), F.col("i"))
+        ranked = hits.withColumn("_k", F.row_number().over(Window.partitionBy("i").orderBy("_r")))
+        last_rows = {r["i"]: r["_r"] for r in ranked.where(F.col("_k") == need).select("i", "_r").collect()}
     preds = {}
     for i, c in enumerate(cols):
         x = F.col(_q(c))

@@ -9,7 +9,8 @@ Plan shape: basics is first semi-joined to the catalog's distinct keys, so
 only titles the catalog can reach meet the ratings join; both title joins
 split keys with very many right rows over several tasks (see
 ``left_join_split_hot``), since a few episode titles hold a large share of
-basics.
+basics. Finding those keys is a small aggregation run while the plan is
+built; everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -67,7 +68,9 @@ def merge_frames(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, rat
     br = basics_with_ratings(bas, renamed["ratings"])
 
     cm = left_join_split_hot(cat, meta, KEY, hot_rows)
-    merged = left_join_split_hot(cm, br, KEY, hot_rows)
+    # Hot keys of the second join are counted on basics' key column alone,
+    # which tracks the basics-ratings rows per key without computing them.
+    merged = left_join_split_hot(cm, br, KEY, hot_rows, counted_on=renamed["basics"].select(KEY))
     cols = ([KEY] + [names["catalog"][c] for c in catalog.columns]
             + [names["metadata"][c] for c in metadata.columns]
             + [names["basics"][c] for c in basics.columns]
