@@ -49,7 +49,32 @@ def title_groups(catalog: DataFrame, metadata: DataFrame, basics: DataFrame) ->
             .select(F.col("node").alias("member"), "group_id", F.col("group_size").cast("long").alias("group_size")))
 
 
-def cross_source_title_groups(spark: SparkSession, folder: str) -> DataFrame:
+def group_sizes(groups: DataFrame) -> DataFrame:
+    """Per group of ``title_groups``: ``(group_id, group_size, n_catalog,
+    n_metadata, n_basics)``, its members by source.
+
+    Sizes a title merge before running it: a group with many basics members
+    is a key the merge will split over several tasks. One aggregation with
+    map-side partial counts, so a group holding a large share of all rows
+    reaches the shuffle as one partial row per task.
+    """
+    source = F.substring("member", 1, 2)
+    return groups.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.count_if(source == F.lit("c:")).alias("n_catalog"),
+        F.count_if(source == F.lit("m:")).alias("n_metadata"),
+        F.count_if(source == F.lit("b:")).alias("n_basics"))
+
+
+def _text_sources(spark: SparkSession, folder: str):
     def text(source):
         return drop_hidden(mark_nulls(raw_table(spark, folder, RAW_TABLES[source])))
-    return title_groups(text("catalog"), text("metadata"), text("basics"))
+    return text("catalog"), text("metadata"), text("basics")
+
+
+def cross_source_title_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return title_groups(*_text_sources(spark, folder))
+
+
+def title_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return group_sizes(title_groups(*_text_sources(spark, folder)))

@@ -218,6 +218,31 @@ def late_update_report(feed: DataFrame) -> DataFrame:
         .alias("max_delay_hours"))
 
 
+LAG_QUANTILES = (0.5, 0.9, 0.99)
+LAG_ACCURACY = 10_000
+
+
+def update_lag_quantiles(feed: DataFrame, quantiles=LAG_QUANTILES, accuracy: int = LAG_ACCURACY) -> DataFrame:
+    """Per UTC arrival day: how long updates took from snapshot to arrival.
+
+    ``(day, n_updates, n_late, lag_p50_seconds, lag_p90_seconds,
+    lag_p99_seconds, max_lag_seconds)`` over each update once. Quantiles are
+    approximate (``percentile_approx``: rank error at most ``n / accuracy``),
+    because their sketches merge: every task sends a bounded summary per day,
+    so a day holding a large share of the feed is never gathered in one task.
+    Count and maximum are exact.
+    """
+    lag = delay_micros(F.col("arrived_at"), F.col("snapshot_at")) / F.lit(1_000_000.0)
+    updates = dedup_feed(feed.select("update_id", "snapshot_at", "arrived_at"))
+    per_day = updates.groupBy(utc_day(F.col("arrived_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_updates"),
+        F.count_if(is_late(F.col("arrived_at"), F.col("snapshot_at"))).alias("n_late"),
+        F.percentile_approx(lag, list(quantiles), accuracy).alias("_q"),
+        F.max(lag).alias("max_lag_seconds"))
+    named = [F.col("_q")[i].alias(f"lag_p{round(q * 100)}_seconds") for i, q in enumerate(quantiles)]
+    return per_day.select("day", "n_updates", "n_late", *named, "max_lag_seconds")
+
+
 # DuckDB SQL stating what the feed jobs return, used to test them. The raw
 # tables are registered under their stored names.
 

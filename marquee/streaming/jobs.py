@@ -30,6 +30,7 @@ from marquee.streaming.feed import (
     run_daily_stats_stream,
     run_hourly_counts_stream,
     run_latest_rating_stream,
+    update_lag_quantiles,
     upsert_batch,
 )
 
@@ -49,6 +50,11 @@ def late_update_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_update_report(feed_table(spark, folder))
 
 
+def rating_update_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How far updates lag behind their snapshots, per arrival day."""
+    return update_lag_quantiles(feed_table(spark, folder))
+
+
 def ratings_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Store the processed ratings as a keyed table, apply the whole feed as
     an upsert, and return the table."""

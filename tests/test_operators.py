@@ -207,3 +207,42 @@ def test_first_values_across_files_match_brute_force(spark, n):
     assert share["v"]["n_numeric"] == sum(1 for v in want_v if plain.match(v))
     assert share["w"]["n_sampled"] == len(want_w)
     assert share["w"]["n_numeric"] == sum(1 for w in want_w if plain.match(w))
+
+
+def test_title_group_sizes_match_union_find(spark):
+    from marquee.plans.groups import group_sizes, title_groups
+
+    # Made-up titles: padding and case variants, a null title, a repeated id,
+    # a metadata row linked only by its title id reference, and one hot title.
+    catalog = spark.createDataFrame(
+        [("s1", "Alpha"), ("s2", " alpha "), ("s3", "Beta"), ("s4", None), ("s1", "Alpha"), ("s5", "Lonely")]
+        + [(f"h{i}", "Episode 1") for i in range(30)],
+        "show_id string, title string")
+    metadata = spark.createDataFrame(
+        [(1, "ALPHA", None), (2, "Gamma", "tt9"), (3, None, "tt3"), (4, "Delta", None)],
+        "id long, title string, tconst_ref string")
+    basics = spark.createDataFrame(
+        [("tt1", "Beta"), ("tt3", "Gamma"), ("tt9", "Zeta"), ("tt5", "episode 1"), ("tt6", "Episode 1 ")],
+        "tconst string, primaryTitle string")
+    got = {r["group_id"]: tuple(r)[1:] for r in group_sizes(title_groups(catalog, metadata, basics)).collect()}
+
+    def key(t):
+        return None if t is None else t.strip(" ").lower()
+
+    members = ([(f"c:{s}", key(t)) for s, t in catalog.collect()]
+               + [(f"m:{i}", key(t)) for i, t, _ in metadata.collect()]
+               + [(f"b:{c}", key(t)) for c, t in basics.collect()])
+    nodes = sorted({m for m, _ in members})
+    edges = [(m, f"k:{k}") for m, k in members if k is not None]
+    edges += [(f"m:{i}", f"b:{r}") for i, _, r in metadata.collect() for c, _ in basics.collect() if r == c]
+    comp = _components_brute(edges, nodes + sorted({d for _, d in edges}))
+    groups = {}
+    for m in nodes:
+        groups.setdefault(comp[m], set()).add(m)
+    want = {}
+    for ms in groups.values():
+        if len(ms) >= 2:
+            want[min(ms)] = (len(ms), sum(m[0] == "c" for m in ms), sum(m[0] == "m" for m in ms),
+                             sum(m[0] == "b" for m in ms))
+    assert got == want
+    assert got["b:tt5"] == (32, 30, 0, 2)

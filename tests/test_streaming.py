@@ -1,7 +1,9 @@
 """Feed jobs against DuckDB SQL; streams are fed in slices and restarted from
 their checkpoints between slices."""
 
+import math
 import os
+import random
 import tempfile
 
 import pytest
@@ -99,3 +101,58 @@ def test_upsert_in_slices_any_order_equals_whole_feed(spark, sf001):
     a = feed.read_ratings_table(spark, whole)
     b = feed.read_ratings_table(spark, sliced)
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def _lag_rank_ok(values, q, got, slack):
+    """``got`` is one of ``values`` and its rank is within ``slack`` of ``q``."""
+    n = len(values)
+    below = sum(v < got for v in values)
+    at_most = sum(v <= got for v in values)
+    return got in values and below <= q * n + slack and at_most >= q * n - slack
+
+
+def test_update_lag_quantiles_match_brute_force(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from marquee.streaming.feed import FEED_SCHEMA, update_lag_quantiles
+
+    rng = random.Random(5)
+    base = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    rows = []
+    for i in range(400):
+        snap = base + timedelta(hours=rng.randrange(0, 96))
+        lag = timedelta(days=rng.randrange(1, 30)) if rng.random() < 0.1 else timedelta(seconds=rng.randrange(0, 900))
+        rows.append((i, f"tt{rng.randrange(5)}", rng.choice([None, 7.5]), rng.choice([None, 10]), snap, snap + lag))
+    rows += rows[10:30]  # delivered twice
+    got = {r["day"]: r for r in update_lag_quantiles(spark.createDataFrame(rows, FEED_SCHEMA)).collect()}
+
+    by_day = {}
+    for i, _, _, _, snap, arr in {r[0]: r for r in rows}.values():
+        by_day.setdefault(arr.date(), []).append((arr - snap).total_seconds())
+    assert set(got) == set(by_day)
+    for day, lags in by_day.items():
+        r = got[day]
+        assert r["n_updates"] == len(lags)
+        assert r["n_late"] == sum(x > 86_400 for x in lags)
+        assert r["max_lag_seconds"] == max(lags)
+        for q, col in [(0.5, "lag_p50_seconds"), (0.9, "lag_p90_seconds"), (0.99, "lag_p99_seconds")]:
+            assert _lag_rank_ok(lags, q, r[col], slack=1), (day, q, r[col])
+
+
+def test_update_lag_quantiles_on_the_feed_table(spark, sf001):
+    from marquee.streaming.jobs import rating_update_lag_quantiles
+
+    got = {r["day"]: r for r in rating_update_lag_quantiles(spark, sf001).collect()}
+    con = duck(sf001)
+    want = con.sql(
+        "SELECT CAST(arrived_at AS DATE) AS day, count(*) AS n, max(epoch_us(arrived_at) - epoch_us(snapshot_at)) "
+        "/ 1e6 AS mx, list(epoch_us(arrived_at) - epoch_us(snapshot_at) ORDER BY 1) AS lags "
+        "FROM (SELECT DISTINCT * FROM rating_updates) GROUP BY 1").fetchall()
+    assert len(got) == len(want)
+    for day, n, mx, lags in want:
+        r = got[day]
+        assert r["n_updates"] == n
+        assert math.isclose(r["max_lag_seconds"], mx)
+        secs = [x / 1e6 for x in lags]
+        assert _lag_rank_ok(secs, 0.5, r["lag_p50_seconds"], slack=n / 10_000 + 1)
+        assert _lag_rank_ok(secs, 0.99, r["lag_p99_seconds"], slack=n / 10_000 + 1)
