@@ -163,6 +163,22 @@ def test_connected_components_match_union_find(spark):
     assert got == _components_brute(edges, nodes)
 
 
+def test_connected_components_long_chains_and_a_hub(spark):
+    # A chain whose smallest node is at the far end, one numbered out of
+    # order, and a hub joined to many leaves and to the first chain's tail.
+    edges = [(500 - i, 499 - i) for i in range(40)]
+    order = random.Random(3).sample(range(1000, 1030), 30)
+    edges += list(zip(order, order[1:]))
+    edges += [(2000, 2001 + i) for i in range(50)] + [(2000, 500)]
+    nodes = sorted({x for ab in edges for x in ab} | {3000})
+    e = spark.createDataFrame(edges, "src long, dst long")
+    n = spark.createDataFrame([(x,) for x in nodes], "node long")
+    got = {r["node"]: r["component"] for r in connected_components(e, n).collect()}
+    want = _components_brute(edges, nodes)
+    assert got == want
+    assert got[2050] == 460 and got[3000] == 3000 and got[order[0]] == 1000
+
+
 def test_latest_per_key_picks_greatest_order(spark):
     rows = [("a", 1.0, 1, 5), ("a", 2.0, 2, 1), ("a", 3.0, 2, 3), ("b", 4.0, None, 1), ("b", 5.0, 1, 0),
             ("a", 3.0, 2, 3)]
