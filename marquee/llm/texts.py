@@ -18,9 +18,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
-"""Texts are taken in blocks of about this many bytes, which bounds memory to
-some tens of MB; a longer single text forms a block of its own."""
+BLOCK_BYTES = 1 << 18
+"""Texts are taken in blocks of about this many bytes, which keeps the
+working arrays in the processor cache; a longer text forms a block of its own."""
 
 SPACES = b" \t\n\v\f\r"
 

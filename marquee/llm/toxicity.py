@@ -155,6 +155,18 @@ def score_texts(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id"
     return docs.select(id_column, text).mapInArrow(score, f"`{id_column}` {id_type}, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    place = docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(place)):
+                yield batch.slice(block.first, len(block)).filter(pa.array(model.score(block) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """A fixed quarter of all ids whose labels are never learnt from."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 4 == 2
