@@ -36,14 +36,14 @@ NULL_MARKERS = (
 
 # A lenient number: optional sign, digits with an optional fraction or a bare
 # fraction, then an optional exponent. Outer white space is removed first.
-LENIENT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+LENIENT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A plain integer: optional sign and ASCII digits only.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 # The shape the numeric-share test counts: optional minus, digits, optional
 # dot-and-digits fraction; no padding, plus sign or exponent.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Boolean spellings accepted by type inference.
 BOOLEAN_WORDS = ("True", "False", "true", "false", "TRUE", "FALSE")

@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from marquee.session import shared_root
 
-MAX_ROUNDS = 100
 
-
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``src``,
     ``dst``) and of ``nodes`` (column ``node``); ``component`` is the
     smallest node id of the component."""
@@ -39,7 +37,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         all_nodes = all_nodes.unionByName(nodes.select("node"))
     labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
     no_label = F.lit(None).cast(labels.schema["label"].dataType)
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so this ends
         msgs = sym.join(labels, sym["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         jumps = (labels.join(labels.select(F.col("node").alias("label"), F.col("label").alias("_via")), "label")
                  .select("node", F.col("_via").alias("label")))
@@ -50,4 +48,3 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         labels = new.select("node", "label")
         if new.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

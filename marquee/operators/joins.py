@@ -82,16 +82,16 @@ def hot_keys(counted_on: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
 
 def left_join_split_hot(left: DataFrame, right: DataFrame, key: str,
                         hot_rows: int = HOT_KEY_ROWS, broadcast_rows: int = 0,
-                        counted_on: DataFrame | None = None) -> DataFrame:
+                        counted_on: DataFrame | None = None, spread_by: tuple[str, ...] | None = None) -> DataFrame:
     """``left`` left-outer-joined to ``right`` on ``key``; null keys never match.
 
     A key with very many right rows would put all of its matches in one task.
     Hot keys are found by ``hot_keys`` over ``counted_on`` (default: the right
-    side; any frame whose per-key counts track the right side's will do, as
-    the choice only affects speed). The join is one shuffle join on
+    side; any frame whose per-key counts track the right side's will do: keys
+    that are hot there but absent on the right are joined as usual). The join is one shuffle join on
     ``(key, bucket)``: a hot key's right rows are spread over its buckets by a
-    hash of the whole row (deterministic, so a retried task rebuilds the same
-    buckets) and its left rows are copied once per bucket; every other key
+    hash of ``spread_by`` (deterministic, so a retried task rebuilds the same
+    buckets; by default the whole row, which makes the scan read every column) and its left rows are copied once per bucket; every other key
     has bucket 0. A hot key always has right rows, so a copy that met an
     empty bucket is the only way it can come out unmatched, and such rows are
     dropped: the result is exactly the left join.
@@ -106,7 +106,9 @@ def left_join_split_hot(left: DataFrame, right: DataFrame, key: str,
     if broadcast_rows and at_most_rows(right, broadcast_rows):
         return join_broadcast_small(left, right, key, "left", broadcast_rows).select(*[f"`{c}`" for c in cols])
     hot = hot_keys(right if counted_on is None else counted_on, key, hot_rows)
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in right.columns])
+    if counted_on is not None and not hot.isEmpty():
+        hot = hot.join(right.select(key).join(hot, key, "left_semi").distinct(), key, "left_semi")
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in spread_by or right.columns])
     r = (right.join(hot, key, "left")
          .withColumn("_bucket", F.when(F.col("_buckets").isNull(), F.lit(0))
                      .otherwise(F.pmod(row_hash, F.col("_buckets").cast("long")).cast("int")))

@@ -67,10 +67,11 @@ def merge_frames(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, rat
     bas = bas.join(reach, KEY, "left_semi")
     br = basics_with_ratings(bas, renamed["ratings"])
 
-    cm = left_join_split_hot(cat, meta, KEY, hot_rows)
+    cm = left_join_split_hot(cat, meta, KEY, hot_rows, spread_by=(names["metadata"]["id"],))
     # Hot keys of the second join are counted on basics' key column alone,
     # which tracks the basics-ratings rows per key without computing them.
-    merged = left_join_split_hot(cm, br, KEY, hot_rows, counted_on=renamed["basics"].select(KEY))
+    merged = left_join_split_hot(cm, br, KEY, hot_rows, counted_on=renamed["basics"].select(KEY),
+                                 spread_by=(ID,))
     cols = ([KEY] + [names["catalog"][c] for c in catalog.columns]
             + [names["metadata"][c] for c in metadata.columns]
             + [names["basics"][c] for c in basics.columns]

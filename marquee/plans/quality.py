@@ -43,7 +43,7 @@ from marquee.sources.ingest import (
 )
 
 CATEGORY_COLUMNS = ("original_language", "status", "title", "original_title")
-INTEGER_ID = r"^[0-9]+$"
+INTEGER_ID = r"^[0-9]+\z"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:

@@ -46,7 +46,7 @@ def catalog_metadata_join(catalog: DataFrame, metadata: DataFrame) -> DataFrame:
                                                   "basics": [], "ratings": []}) if s == "metadata"}
     meta = keyed(metadata, "metadata").toDF(*[names.get(c, c) for c in metadata.columns] + [KEY])
     cat = keyed(catalog, "catalog")
-    out = left_join_split_hot(cat, meta, KEY)
+    out = left_join_split_hot(cat, meta, KEY, spread_by=(names["id"],))
     return out.select(KEY, *catalog.columns, *[names[c] for c in metadata.columns])
 
 
@@ -115,7 +115,7 @@ def top_voted_titles(joined: DataFrame, k: int = TOP_VOTED) -> DataFrame:
 
 def metadata_money_by_year(metadata: DataFrame) -> DataFrame:
     rd = F.col("release_date")
-    year = F.when(rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.substring(rd, 1, 4).cast("int"))
+    year = F.when(rd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.substring(rd, 1, 4).cast("int"))
     b, r = F.col("budget"), F.col("revenue")
     return metadata.select(year.alias("year"), b, r).groupBy("year").agg(
         F.count(F.lit(1)).alias("n_films"),

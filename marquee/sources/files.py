@@ -91,9 +91,12 @@ def write_parquet(df: DataFrame, path: str) -> int:
 def write_balanced(df: DataFrame, path: str, files: int = 8) -> int:
     """Spread rows evenly over ``files`` Parquet files and replace ``path``.
 
-    A round-robin repartition gives near-equal row counts per file.
+    Each input partition deals its rows out in turn, starting one file later
+    than the partition before it, so small partitions don't all fill the same file.
     """
-    return write_parquet(df.repartition(files), path)
+    row = F.monotonically_increasing_id()  # partition number above 33 bits of row number
+    turn = (F.shiftright(row, 33) + row.bitwiseAND(F.lit((1 << 33) - 1))) % files
+    return write_parquet(df.withColumn("_file", turn.cast("int")).repartitionById(files, "_file").drop("_file"), path)
 
 
 def scan_csv_flag_corrupt(spark: SparkSession, path: str, columns, flag: str = "corrupt") -> DataFrame:

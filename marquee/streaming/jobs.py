@@ -1,7 +1,6 @@
 """Feed and stream jobs over a folder of raw tables.
 
-Streams read their table straight from the folder as a file stream (one
-Parquet file per landed slice) and run with an available-now trigger: each
+Streams read their table, one file or a folder of part files, as a file stream and run with an available-now trigger: each
 run consumes what has landed since the last checkpoint and stops, so calling
 a job again after new files land resumes from its checkpoint.
 """
@@ -38,6 +37,12 @@ BASICS_COLUMNS = ("tconst", "titleType", "primaryTitle", "originalTitle", "isAdu
                   "runtimeMinutes", "genres")
 
 
+def stream_path(folder: str, table: str) -> str:
+    """A pattern that matches just the table. Spark streams take a plain path for
+    a folder; what a pattern matches may also be a single file."""
+    return f"{folder}/{table}.parque[t]"
+
+
 def feed_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(raw_path(folder, FEED_TABLE))
 
@@ -77,7 +82,7 @@ def stream_latest_ratings(spark: SparkSession, feed_folder: str, work: str, file
 
 def ratings_stream_ingest_restartable(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "ratings-stream")
-    return stream_latest_ratings(spark, folder, work, f"{FEED_TABLE}.parquet")
+    return stream_latest_ratings(spark, stream_path(folder, FEED_TABLE), work)
 
 
 def stream_daily_stats(spark: SparkSession, feed_folder: str, work: str, file_glob: str = "*.parquet",
@@ -89,7 +94,7 @@ def stream_daily_stats(spark: SparkSession, feed_folder: str, work: str, file_gl
 
 def daily_update_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "daily-stats")
-    return stream_daily_stats(spark, folder, work, f"{FEED_TABLE}.parquet")
+    return stream_daily_stats(spark, stream_path(folder, FEED_TABLE), work)
 
 
 def stream_hourly_counts(spark: SparkSession, feed_folder: str, work: str, file_glob: str = "*.parquet",
@@ -102,7 +107,7 @@ def stream_hourly_counts(spark: SparkSession, feed_folder: str, work: str, file_
 
 def hourly_update_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "hourly")
-    return stream_hourly_counts(spark, folder, work, f"{FEED_TABLE}.parquet")
+    return stream_hourly_counts(spark, stream_path(folder, FEED_TABLE), work)
 
 
 def stream_genre_counts(spark: SparkSession, basics_folder: str, work: str, file_glob: str = "*.parquet",
@@ -126,7 +131,7 @@ def stream_genre_counts(spark: SparkSession, basics_folder: str, work: str, file
 
 def streaming_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "genre-stream")
-    return stream_genre_counts(spark, folder, work, f"{RAW_TABLES['basics']}.parquet")
+    return stream_genre_counts(spark, stream_path(folder, RAW_TABLES["basics"]), work)
 
 
 # DuckDB SQL for the upsert of the feed into the processed ratings table: the
