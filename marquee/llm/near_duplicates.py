@@ -13,7 +13,8 @@ inverted lists of kept values:
    of copies are made.
 4. Members that are still apart are compared with the others of their list,
    after dropping those whose shingles are too often theirs alone to be similar
-   to any text of the list's sizes.
+   to any text of the list's sizes. Edited copies of one hub are only compared if
+   they share edits, so a large group of copies isn't paired with itself.
 
 The lowest values of both sketches together estimate a pair's similarity; pairs
 that may pass are confirmed on the full sets. A pair at the threshold is missed
@@ -36,6 +37,8 @@ from marquee.operators.graph import connected_components
 SKETCH = 32
 SHARED = 0.5
 """The share of their values that similar sketches have in common at the least."""
+NEAR = 60
+"""From this similarity to its hub on, in hundredths, a text is seen as an edited copy."""
 SLACK = 0.3
 """How far an estimate may lie below the threshold: over four standard errors."""
 
@@ -128,29 +131,73 @@ def _rare_values(classes: DataFrame) -> DataFrame:
             .select("id", "n", "common", "v.value"))
 
 
-def _apart(members: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _apart(members: DataFrame, hubs: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of list members in different components that may still be similar."""
     placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = stored(placed.groupBy("value").agg(
+    mixed = placed.groupBy("value").agg(
         F.count("*").alias("count"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
-        .where("low < high"), "mixed-lists")
-    rows = stored(join_counted(placed, mixed, "value").select("id", "n", "value", "component", "least", "low"), "mixed-members")
+    mixed = stored(mixed.where("low < high").join(hubs.select("value", "hub"), "value"), "mixed-lists")
+    rows = stored(join_counted(placed, mixed, "value").select("id", "n", "value", "component", "least", "low", "hub"), "mixed-members")
+    sets = stored(full_sets(texts, rows, size), "open-sets")
     # How many shingles each of these texts shares with any other of them.
-    shingles = full_sets(texts, rows, size).select("id", F.explode("shingles").alias("shingle"))
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     known = stored(shingles.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1"), "shared-shingles")
     shared = join_counted(shingles, known, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
-    rows = stored(rows.join(shared, "id"), "open-members")
     # Similar sets have percent * (n_a + n_b) <= (100 + percent) * overlap, and no overlap exceeds what is shared.
+    # Hubs were compared with all of their lists.
     able = percent * (F.col("n") + F.col("least")) <= (100 + percent) * F.col("shared")
-    left, right = (rows.where(able).select("value", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "component", "shared")],
-                                           *(["low"] if side == "a" else [])) for side in ("a", "b"))
+    rows = stored(rows.join(shared, "id").where(able & (F.col("id") != F.col("hub"))), "open-members")
+    edits = stored(_edits(rows, sets, percent), "edits")
+    far = rows.join(edits.where("far").select("id", "hub"), ["id", "hub"])
+    left, right = (far.select("value", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "component", "shared")],
+                              *(["low"] if side == "a" else [])) for side in ("a", "b"))
     fits = percent * (F.col("n_a") + F.col("n_b")) <= (100 + percent) * F.least("shared_a", "shared_b")
     # One side is outside the component that holds the list's lowest id, so a large group isn't paired with itself.
-    return (left.where(F.col("component_a") != F.col("low")).join(right, "value")
-            .where((F.col("component_a") != F.col("component_b")) & fits)
+    pairs = left.where(F.col("component_a") != F.col("low")).join(right, "value").where(fits)
+    return (pairs.select("id_a", "component_a", "id_b", "component_b").unionByName(_equally_edited(edits.where("near"), percent))
+            .where(F.col("component_a") != F.col("component_b"))
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
 
+def _edits(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per text and hub: ``edits``, the shingles that only one of them has, and
+    whether the text is ``near`` the hub, ``far`` from it, or both. The two ranges
+    overlap by the distance of similar texts, so such texts are always both near
+    or both far."""
+    pairs = rows.select("id", "hub", "n", "component").distinct()
+    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+    found = both.select("id", "hub", "n", "component", F.size("hub_shingles").alias("n_hub"), F.concat(
+        F.array_except("shingles", "hub_shingles"), F.array_except("hub_shingles", "shingles")).alias("edits"))
+    total, apart = F.col("n") + F.col("n_hub"), F.size("edits")
+
+    def at_least(similarity: int) -> Column:
+        return 100 * (total - apart) >= similarity * (total + apart)
+
+    return found.select("*", at_least(NEAR).alias("near"), (~at_least(NEAR + 100 - percent)).alias("far"), at_least(percent).alias("linked"))
+
+
+def _equally_edited(edits: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts near one hub that share enough edits to be similar.
+
+    At least one text of a pair in two components is not linked to the hub. Hence
+    a text ``b`` must share more than ``needed`` of its edits with the other, so one of
+    them is among its rarest ones, all but ``needed``. Copies that were edited
+    independently share none of these and form no pairs.
+    """
+    marks = edits.select("id", "hub", "component", "linked", "n", "n_hub", F.size("edits").alias("apart"), F.explode("edits").alias("edit"))
+    marks = marks.withColumn("mark", F.xxhash64("hub", "edit")).drop("edit")
+    counts = stored(marks.groupBy("mark").agg(F.count("*").alias("count")).where("count > 1"), "edit-counts")
+    held = stored(join_counted(marks, counts, "mark"), "shared-edits")
+    needed = F.floor(((100 + percent) * F.col("apart") + (100 - percent) * (F.col("n_hub") - F.col("n"))) / (2 * (100 + percent)))
+    # Edits that no other text has are the rarest and take their places first.
+    rare = (held.groupBy("id", "hub", "component", "n", "n_hub", "apart").agg(F.sort_array(F.collect_list(F.struct("count", "mark"))).alias("held"))
+            .withColumn("listed", (F.size("held") - needed).cast("int")).where("listed > 0")
+            .select(F.col("id").alias("id_b"), F.col("component").alias("component_b"), F.explode(F.slice("held", F.lit(1), F.col("listed"))).alias("v"))
+            .select("id_b", "component_b", F.col("v.mark").alias("mark")))
+    return (held.where("not linked").select(F.col("id").alias("id_a"), F.col("component").alias("component_a"), "mark")
+            .join(rare, "mark").select("id_a", "component_a", "id_b", "component_b"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its id, ``n_shingles``, ``component_id`` (the smallest id it is
     linked to, over any number of links) and ``kept`` (it is that id).
@@ -173,7 +220,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     links = _confirm(stars, texts, classes, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     components = stored(connected_components(links), "components")
-    more = _confirm(_apart(members, components, texts, size, percent), texts, classes, size, percent)
+    more = _confirm(_apart(members, hubs, components, texts, size, percent), texts, classes, size, percent)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     placed = classes.join(components, classes["id"] == components["node"], "left").select(

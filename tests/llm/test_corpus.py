@@ -155,6 +155,30 @@ def test_near_duplicates(docs, no_docs, rows, size, percent):
         assert near_duplicates.near_duplicates(no_docs).collect() == []
 
 
+def test_copies_that_share_edits_are_linked_apart_from_their_original(spark):
+    """Families of copies too far from the original to be linked with it, among
+    many copies with edits of their own and some that were cut short."""
+    r = random.Random(9)
+    vocabulary = _vocabulary(r, 3000)
+    page = [r.choice(vocabulary) for _ in range(160)]
+
+    def edited(words, edits):
+        words = list(words)
+        for _ in range(edits):
+            words[r.randrange(len(words))] = r.choice(vocabulary)
+        return words
+
+    copies = [page] + [edited(page, r.randint(4, 14)) for _ in range(60)]
+    for _ in range(12):
+        parent = edited(page, r.randint(8, 20))
+        copies += [edited(parent, r.randint(0, 4)) for _ in range(r.randint(2, 4))]
+    copies += [page[:n] for n in range(90, 150, 6)] + [page[n:] + edited(page[:n], 2) for n in (20, 60)]
+    rows = [(i, " ".join(words)) for i, words in zip(r.sample(range(1000), len(copies)), copies)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for size, percent in ((3, 85), (5, 80)):
+        assert _by_id(near_duplicates.near_duplicates(docs, size, percent)) == _linked(rows, size, percent)
+
+
 def test_passages_stay_where_they_come_first(docs, no_docs, rows):
     first, want = {}, {}
     for i, text in sorted(rows):
