@@ -39,6 +39,7 @@ SHARED = 0.5
 """The share of their values that similar sketches have in common at the least."""
 NEAR = 60
 """From this similarity to its hub on, in hundredths, a text is seen as an edited copy."""
+PARITY_BITS = 512
 SLACK = 0.3
 """How far an estimate may lie below the threshold: over four standard errors."""
 
@@ -63,8 +64,18 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def _parities(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each set, ``PARITY_BITS`` bits that tell whether an odd number of its shingles falls on each.
+    Two sets differ in at least as many shingles as these bits do."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    places = owner * PARITY_BITS + (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=(len(bounds) - 1) * PARITY_BITS) & 1
+    packed = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+    return _lists(packed, np.arange(len(bounds)) * (PARITY_BITS // 64))
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Per text: ``n`` (distinct shingles), a digest of the set in two parts, and the sketch."""
+    """Per text: ``n`` (distinct shingles), a digest of the set in two parts, the sketch and the parities."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,9 +87,10 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 digests = [range_hashes(mix(shingles + np.uint64(seed)), bounds[:-1], bounds[1:]).view(np.int64) for seed in (1, 2)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(n), *map(pa.array, digests),
-                     _lists(shingles[at], np.concatenate(([0], np.cumsum(kept))))], ["id", "n", "d1", "d2", "sketch"])
+                     _lists(shingles[at], np.concatenate(([0], np.cumsum(kept)))), _parities(shingles, bounds)],
+                    ["id", "n", "d1", "d2", "sketch", "parity"])
 
-    return docs.mapInArrow(sketch, "id bigint, n bigint, d1 bigint, d2 bigint, sketch array<bigint>")
+    return docs.mapInArrow(sketch, "id bigint, n bigint, d1 bigint, d2 bigint, sketch array<bigint>, parity array<bigint>")
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -106,9 +118,15 @@ def _estimate(threshold: float) -> Column:
     return shared >= (threshold - SLACK) * F.size(lowest)
 
 
+def _close(percent: int) -> Column:
+    """Whether the parities of ``a`` and ``b`` allow them to be similar; never false for a similar pair."""
+    apart = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    return (100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar."""
-    likely = stored(_with_both(pairs.distinct(), classes, "sketch").where(_estimate(percent / 100)).select("a", "b"), "likely-pairs")
+    likely = stored(_with_both(pairs.distinct(), classes, "n", "sketch", "parity").where(_close(percent) & _estimate(percent / 100)).select("a", "b"), "likely-pairs")
     ids = likely.select(F.explode(F.array("a", "b")).alias("id"))
     sets = stored(full_sets(texts, ids, size), "shingle-sets")
     both = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -131,7 +149,7 @@ def _rare_values(classes: DataFrame) -> DataFrame:
             .select("id", "n", "common", "v.value"))
 
 
-def _apart(members: DataFrame, hubs: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _apart(members: DataFrame, hubs: DataFrame, classes: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs of list members in different components that may still be similar."""
     placed = members.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("value").agg(
@@ -147,15 +165,15 @@ def _apart(members: DataFrame, hubs: DataFrame, components: DataFrame, texts: Da
     # Hubs were compared with all of their lists.
     able = percent * (F.col("n") + F.col("least")) <= (100 + percent) * F.col("shared")
     rows = stored(rows.join(shared, "id").where(able & (F.col("id") != F.col("hub"))), "open-members")
-    edits = stored(_edits(rows, sets, percent), "edits")
-    far = rows.join(edits.where("far").select("id", "hub"), ["id", "hub"])
-    left, right = (far.select("value", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "component", "shared")],
+    edits = stored(_edits(rows, sets, percent).join(classes.select("id", "parity"), "id"), "edits")
+    far = rows.join(edits.where("far").select("id", "hub", "parity"), ["id", "hub"])
+    left, right = (far.select(F.col("value").alias(f"value_{side}"), *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "component", "shared", "parity")],
                               *(["low"] if side == "a" else [])) for side in ("a", "b"))
     fits = percent * (F.col("n_a") + F.col("n_b")) <= (100 + percent) * F.least("shared_a", "shared_b")
     # One side is outside the component that holds the list's lowest id, so a large group isn't paired with itself.
-    pairs = left.where(F.col("component_a") != F.col("low")).join(right, "value").where(fits)
-    return (pairs.select("id_a", "component_a", "id_b", "component_b").unionByName(_equally_edited(edits.where("near"), percent))
-            .where(F.col("component_a") != F.col("component_b"))
+    pairs = left.where(F.col("component_a") != F.col("low")).join(
+        right, (F.col("value_a") == F.col("value_b")) & (F.col("component_a") != F.col("component_b")) & fits & _close(percent))
+    return (pairs.select("id_a", "id_b").unionByName(_equally_edited(edits.where("near"), percent))
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")))
 
 
@@ -184,18 +202,20 @@ def _equally_edited(edits: DataFrame, percent: int) -> DataFrame:
     them is among its rarest ones, all but ``needed``. Copies that were edited
     independently share none of these and form no pairs.
     """
-    marks = edits.select("id", "hub", "component", "linked", "n", "n_hub", F.size("edits").alias("apart"), F.explode("edits").alias("edit"))
+    marks = edits.select("id", "hub", "linked", "n", "n_hub", F.size("edits").alias("apart"), F.explode("edits").alias("edit"))
     marks = marks.withColumn("mark", F.xxhash64("hub", "edit")).drop("edit")
     counts = stored(marks.groupBy("mark").agg(F.count("*").alias("count")).where("count > 1"), "edit-counts")
     held = stored(join_counted(marks, counts, "mark"), "shared-edits")
     needed = F.floor(((100 + percent) * F.col("apart") + (100 - percent) * (F.col("n_hub") - F.col("n"))) / (2 * (100 + percent)))
     # Edits that no other text has are the rarest and take their places first.
-    rare = (held.groupBy("id", "hub", "component", "n", "n_hub", "apart").agg(F.sort_array(F.collect_list(F.struct("count", "mark"))).alias("held"))
+    rare = (held.groupBy("id", "hub", "n", "n_hub", "apart").agg(F.sort_array(F.collect_list(F.struct("count", "mark"))).alias("held"))
             .withColumn("listed", (F.size("held") - needed).cast("int")).where("listed > 0")
-            .select(F.col("id").alias("id_b"), F.col("component").alias("component_b"), F.explode(F.slice("held", F.lit(1), F.col("listed"))).alias("v"))
-            .select("id_b", "component_b", F.col("v.mark").alias("mark")))
-    return (held.where("not linked").select(F.col("id").alias("id_a"), F.col("component").alias("component_a"), "mark")
-            .join(rare, "mark").select("id_a", "component_a", "id_b", "component_b"))
+            .select("id", F.explode(F.slice("held", F.lit(1), F.col("listed"))).alias("v")).select("id", "v.mark"))
+    facts = edits.select("id", "n", "component", "parity").distinct()
+    left, right = (rows.join(facts.select("id", "n", "component", "parity"), "id").select(
+        *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "component", "parity", "mark")])
+        for side, rows in (("a", held.where("not linked").select("id", "mark")), ("b", rare)))
+    return left.join(right, (F.col("mark_a") == F.col("mark_b")) & (F.col("component_a") != F.col("component_b")) & _close(percent)).select("id_a", "id_b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -211,7 +231,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     all_sketches = stored(sketches(texts, size), "sketches")
     same = ["n", "d1", "d2"]
-    classes = stored(all_sketches.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "sketch")).alias("first"))
+    classes = stored(all_sketches.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "sketch", "parity")).alias("first"))
                      .select(*same, "first.*"), "classes")
     members = stored(_rare_values(classes), "list-members")
     hubs = stored(members.groupBy("value").agg(F.count("*").alias("count"), F.max(F.struct("common", -F.col("id"))).alias("hub"))
@@ -220,7 +240,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     links = _confirm(stars, texts, classes, size, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     components = stored(connected_components(links), "components")
-    more = _confirm(_apart(members, hubs, components, texts, size, percent), texts, classes, size, percent)
+    more = _confirm(_apart(members, hubs, classes, components, texts, size, percent), texts, classes, size, percent)
     if not more.isEmpty():
         components = connected_components(links.unionByName(more.select(F.col("a").alias("src"), F.col("b").alias("dst"))))
     placed = classes.join(components, classes["id"] == components["node"], "left").select(
