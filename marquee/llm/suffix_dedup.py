@@ -28,7 +28,7 @@ from marquee.llm.suffix_array import common_prefixes, suffix_array
 from marquee.llm.texts import blocks
 
 REPEAT_BYTES = 200
-ANCHOR_BYTES = 32
+ANCHOR_BYTES = 64
 SHARD_BYTES = 1 << 19
 MOST_VARIANTS = 2000
 
