@@ -25,7 +25,7 @@ from marquee.llm.repeats import covered, shared_segments, window_rows, with_plac
 from marquee.llm.texts import blocks, words
 
 PASSAGE_WORDS = 13
-SEED_WORDS = 3
+SEED_WORDS = 7
 
 
 def remove_passages(docs: DataFrame, size: int = PASSAGE_WORDS, seed: int = SEED_WORDS, id_column: str = "doc_id",
