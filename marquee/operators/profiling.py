@@ -7,6 +7,8 @@ executors.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from marquee.functions.text import (
     is_marker,
     strip_whitespace,
 )
-from marquee.sources.files import ORDER_FILE, ORDER_ROW, table_order
+from marquee.sources.files import ORDER_FILE, ORDER_ROW
 
 CATEGORY_LIMIT = 2000
 
@@ -31,6 +33,20 @@ def with_order(df: DataFrame) -> DataFrame:
     return df.select("*", F.lit("").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
 
 
+def leading_files(df: DataFrame, cols, n: int) -> DataFrame:
+    """``df`` cut to its first files in name order that hold ``n`` non-null
+    values of every column, or all of it where no such cut exists. A sample of
+    the first values then reads about as many files as it needs."""
+    names = sorted({unquote(path.rsplit("/", 1)[-1]) for path in df.inputFiles()})
+    files = 1
+    while files < len(names):
+        part = df.where(F.col(ORDER_FILE) <= F.lit(names[files - 1]))
+        if min(part.agg(*[F.count(F.col(_q(c))) for c in cols]).first()) >= n:
+            return part
+        files *= 8
+    return df
+
+
 def first_values_filters(df: DataFrame, cols, n: int) -> dict:
     """For each column, a predicate true exactly on the rows holding its first
     ``n`` non-null values in stored order (file name, then row index).
@@ -169,7 +185,7 @@ def first_non_null(df: DataFrame, column: str, n: int) -> DataFrame:
     numbering them sorts at most ``n`` rows."""
     from pyspark.sql import Window
 
-    df = with_order(df)
+    df = leading_files(with_order(df), [column], n)
     pred = first_values_filters(df, [column], n)[column]
     rows = df.where(pred).select(F.col(_q(column)).cast("string").alias("value"),
                                  F.col(ORDER_FILE).alias("_f"), F.col(ORDER_ROW).alias("_r"))

@@ -28,16 +28,17 @@ DEFAULT_COHORT_KEYWORD = "Netflix"
 def bind_role(df: DataFrame, role: str, override: str | None = None) -> str | None:
     """The column ``role`` binds to: ``override`` if given, else the first
     candidate present (exact name match), else None."""
-    if override is not None:
-        return override if override in df.columns else None
-    for c in ROLE_CANDIDATES[role]:
-        if c in df.columns:
-            return c
-    return None
+    return bind_name(df.columns, role, override)
 
 
-def role_binding(df: DataFrame) -> list[tuple[str, str | None]]:
-    return [(role, bind_role(df, role)) for role in ROLE_CANDIDATES]
+def bind_name(columns: list[str], role: str, override: str | None = None) -> str | None:
+    """As ``bind_role``, from column names alone."""
+    names = ROLE_CANDIDATES[role] if override is None else (override,)
+    return next((c for c in names if c in columns), None)
+
+
+def role_binding(columns: list[str]) -> list[tuple[str, str | None]]:
+    return [(role, bind_name(columns, role)) for role in ROLE_CANDIDATES]
 
 
 def strict_double(df: DataFrame, column: str) -> Column:

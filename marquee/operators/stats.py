@@ -21,7 +21,12 @@ def _empty(spark, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def value_counts_checkpointed(df: DataFrame, value: str) -> DataFrame:
+def _rows(weight: str | None) -> Column:
+    """The number of rows, where column ``weight`` may say how many each row stands for."""
+    return F.count(F.lit(1)) if weight is None else F.sum(weight)
+
+
+def value_counts_checkpointed(df: DataFrame, value: str, weight: str | None = None) -> DataFrame:
     """Non-null values of ``value`` as ``(v, c)`` counts, written to the
     shared checkpoint folder.
 
@@ -30,11 +35,11 @@ def value_counts_checkpointed(df: DataFrame, value: str) -> DataFrame:
     """
     shared_root(df.sparkSession)
     v = F.col(value).cast("double")
-    return (df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v")
-            .agg(F.count(F.lit(1)).alias("c")).checkpoint())
+    return (df.withColumn("v", v).where(F.col("v").isNotNull()).groupBy("v")
+            .agg(_rows(weight).alias("c")).checkpoint())
 
 
-def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int, weight: str | None = None) -> DataFrame:
     """Equal-width histogram from min to max with empty bins included.
 
     Edge ``k`` is ``lo + k·w``. Bin ``i`` holds ``edge_i ≤ v < edge_{i+1}``;
@@ -44,7 +49,7 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     ``(bin, bin_lo, bin_hi, n)``; no rows for empty input.
     """
     spark = df.sparkSession
-    counted = value_counts_checkpointed(df, value)
+    counted = value_counts_checkpointed(df, value, weight)
     s = counted.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     if s["lo"] is None:
         return _empty(spark, "bin int, bin_lo double, bin_hi double, n bigint")
@@ -69,7 +74,8 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def kernel_density(df: DataFrame, value: str, points: int = 200, bins: int = 30) -> DataFrame:
+def kernel_density(df: DataFrame, value: str, points: int = 200, bins: int = 30,
+                   weight: str | None = None) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth ``h = s·n^(-1/5)``,
     evaluated at ``points`` evenly spaced values from min to max and scaled
     to a ``bins``-bin histogram of the same values.
@@ -81,7 +87,7 @@ def kernel_density(df: DataFrame, value: str, points: int = 200, bins: int = 30)
     """
     spark = df.sparkSession
     schema = "point int, x double, density double, scaled double"
-    counted = value_counts_checkpointed(df, value)
+    counted = value_counts_checkpointed(df, value, weight)
     s = counted.agg(F.sum("c").alias("n"), F.min("v").alias("a"), F.max("v").alias("b"),
                     F.sum(F.col("c") * F.col("v")).alias("t")).first()
     if not s["n"] or s["n"] < 2:
@@ -109,14 +115,14 @@ def kernel_density(df: DataFrame, value: str, points: int = 200, bins: int = 30)
     )
 
 
-def _quartile_stats(df: DataFrame, groups: list[str], value: str, whis: float):
+def _quartile_stats(df: DataFrame, groups: list[str], value: str, whis: float, weight: str | None):
     """Per-group value counts and quartiles.
 
     Values are counted per (group, value) first, so the exact percentile
     aggregate holds one entry per distinct value, never every row.
     """
     counted = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-               .agg(F.count(F.lit(1)).alias("_c")))
+               .agg(_rows(weight).alias("_c")))
     q = counted.groupBy(*groups).agg(
         F.sum("_c").alias("n"),
         F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_c")).alias("_q"),
@@ -140,7 +146,8 @@ def _join_groups(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFr
     return left.join(r, cond, "inner").drop(*[f"_g_{i}" for i in range(len(groups))])
 
 
-def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHISKER) -> DataFrame:
+def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHISKER,
+                weight: str | None = None) -> DataFrame:
     """Tukey box summary per group: ``n, q1, median, q3, whisker_lo,
     whisker_hi, n_outliers``.
 
@@ -149,7 +156,7 @@ def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHIS
     whiskers are exactly those outside the fences, so outliers are counted
     against the fences in the same pass.
     """
-    counted, q = _quartile_stats(df, groups, value, whis)
+    counted, q = _quartile_stats(df, groups, value, whis, weight)
     j = _join_groups(counted, q, groups)
     v = F.col(value)
     agg = j.groupBy(*groups).agg(
@@ -163,10 +170,11 @@ def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHIS
                       F.col("n_outliers").cast("long").alias("n_outliers"))
 
 
-def box_outliers(df: DataFrame, groups: list[str], value: str, whis: float = WHISKER) -> DataFrame:
+def box_outliers(df: DataFrame, groups: list[str], value: str, whis: float = WHISKER,
+                 weight: str | None = None) -> DataFrame:
     """The values drawn as outlier points: one row per group and distinct
     value outside the whiskers, with how often it occurs."""
-    counted, q = _quartile_stats(df, groups, value, whis)
+    counted, q = _quartile_stats(df, groups, value, whis, weight)
     j = _join_groups(counted, q, groups)
     v = F.col(value)
     return (j.where((v < F.col("_lf")) | (v > F.col("_hf")))

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
@@ -53,7 +54,11 @@ def create_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAU
      .partitionBy(BUCKET).parquet(path))
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The keyed table at ``path``. With ``schema``, a table that nothing was
+    written to yet is empty instead of an error."""
+    if schema is not None and not _exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 

@@ -74,8 +74,8 @@ def catalog_list_counts(catalog: DataFrame, column: str = "listed_in") -> DataFr
 
 # Jobs over a folder of raw tables ------------------------------------------------
 
-def genre_value_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return genre_value_counts(processed(spark, folder, "basics"))
+def genre_value_counts_job(spark: SparkSession, folder: str, column: str = "genres") -> DataFrame:
+    return genre_value_counts(processed(spark, folder, "basics"), column)
 
 
 def _joined(spark, folder):
@@ -95,7 +95,7 @@ def approx_top_genres_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metadata_genre_names_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metadata_genre_names(processed(spark, folder, "metadata"))
+    return metadata_genre_names(processed(spark, folder, "metadata", columns=("genres",)))
 
 
 def catalog_list_counts_job(spark: SparkSession, folder: str, column: str = "listed_in") -> DataFrame:

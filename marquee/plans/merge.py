@@ -5,7 +5,7 @@ Every catalog row survives. A catalog row with ``m`` metadata matches and
 ``b`` basics-ratings matches yields ``max(1, m) · max(1, b)`` rows; a null key
 matches nothing. Column names are made unique ignoring case before joining.
 
-Plan shape: basics is first semi-joined to the catalog's distinct keys, so
+Plan shape: basics is first semi-joined to the catalog's keys, so
 only titles the catalog can reach meet the ratings join; both title joins
 split keys with very many right rows over several tasks (see
 ``left_join_split_hot``), since a few episode titles hold a large share of
@@ -20,11 +20,19 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
 from marquee.operators.joins import HOT_KEY_ROWS, collision_renames, left_join_split_hot, rename_columns
-from marquee.plans.sources import PROCESSED_SQL, SOURCE_ORDER, processed_all, read_processed
-from marquee.sources.files import write_balanced, write_parquet
-from marquee.sources.ingest import ingest
-from marquee.plans.sources import RAW_TABLES, raw_path
+from marquee.plans.sources import (
+    PROCESSED_SQL,
+    RAW_TABLES,
+    SOURCE_ORDER,
+    processed,
+    processed_all,
+    raw_path,
+    raw_table,
+    read_processed,
+)
 from marquee.session import fresh_folder
+from marquee.sources.files import write_balanced
+from marquee.sources.ingest import drop_hidden, ingest
 
 KEY = "title_clean"
 ID = "tconst"
@@ -33,6 +41,8 @@ TITLE_COLUMN = {"catalog": "title", "metadata": "title", "basics": "primaryTitle
 # Prefix a source's clashing column names get.
 PREFIX = {"catalog": "", "metadata": "meta_", "basics": "basics_", "ratings": "ratings_"}
 MERGED_FILES = 8
+# Column of ``merged_counts`` that says how many merged rows a row stands for.
+MERGED_ROWS = "merged_rows"
 
 
 def rename_plan(columns: dict[str, list[str]]) -> list[tuple[str, str, str]]:
@@ -63,7 +73,7 @@ def merge_frames(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, rat
                for s in SOURCE_ORDER}
 
     cat, meta, bas = renamed["catalog"], renamed["metadata"], renamed["basics"]
-    reach = cat.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    reach = cat.select(KEY).where(F.col(KEY).isNotNull())
     bas = bas.join(reach, KEY, "left_semi")
     br = basics_with_ratings(bas, renamed["ratings"])
 
@@ -85,6 +95,39 @@ def merged_from_raw(spark: SparkSession, folder: str, hot_rows: int = HOT_KEY_RO
     return merge_frames(p["catalog"], p["metadata"], p["basics"], p["ratings"], hot_rows)
 
 
+def merged_plan(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
+    """``rename_plan`` of the raw tables in ``folder``; reads only their schemas."""
+    return rename_plan({s: drop_hidden(raw_table(spark, folder, RAW_TABLES[s])).columns for s in SOURCE_ORDER})
+
+
+def merged_counts(spark: SparkSession, folder: str, columns) -> DataFrame:
+    """The merged table cut to ``columns``, as counts: each row stands for
+    ``MERGED_ROWS`` merged rows. Equal values may come on several rows.
+
+    Every source is counted per title key and wanted value before it is joined.
+    A title on very many rows then meets the other sources as a few counted
+    rows, and its fan-out is multiplied instead of built.
+    """
+    plan = merged_plan(spark, folder)
+
+    def source(name: str, *keys: str) -> DataFrame:
+        final = {o: f for s, o, f in plan if s == name and f in columns and (name, o) != ("ratings", ID)}
+        df = processed(spark, folder, name, columns={*final, *keys, *filter(None, [TITLE_COLUMN.get(name)])})
+        key = [match_key(TITLE_COLUMN[name]).alias(KEY)] if name in TITLE_COLUMN else []
+        return df.select(*key, *[F.col(k).alias(f"_{k}") for k in keys], *[F.col(f"`{o}`").alias(f) for o, f in final.items()])
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(KEY, *[c for c in df.columns if c in columns]).agg(F.count(F.lit(1)).alias(name))
+
+    catalog = source("catalog")
+    basics = (source("basics", ID).join(catalog.select(KEY), KEY, "left_semi")
+              .join(source("ratings", ID), f"_{ID}", "left"))
+    joined = (counted(catalog, "_catalog").join(counted(source("metadata"), "_metadata"), KEY, "left")
+              .join(counted(basics, "_basics"), KEY, "left"))
+    rows = F.col("_catalog") * F.coalesce("_metadata", F.lit(1)) * F.coalesce("_basics", F.lit(1))
+    return joined.select(*[f"`{c}`" for c in columns], rows.alias(MERGED_ROWS))
+
+
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """``(source, n_rows)`` for named frames, as one job."""
     spark = next(iter(frames.values())).sparkSession
@@ -125,20 +168,18 @@ def merge_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the four processed tables, one row per source."""
-    p = processed_all(spark, folder)
-    return row_counts({s: p[s] for s in SOURCE_ORDER})
+    """Ingest the raw sources of ``folder`` and count the processed tables."""
+    work = fresh_folder(spark, "row-counts")
+    ingest_all(spark, folder, f"{work}/processed")
+    return processed_row_counts(spark, f"{work}/processed")
 
 
-def source_row_counts_stored(spark: SparkSession, processed_dir: str) -> DataFrame:
-    """As ``source_row_counts`` over processed tables already written."""
+def processed_row_counts(spark: SparkSession, processed_dir: str) -> DataFrame:
+    """Rows of the four processed tables, one row per source. Fails naming
+    the source when a table is absent."""
     return row_counts(read_processed(spark, processed_dir))
 
 
-def write_merged(df: DataFrame, path: str) -> int:
-    return write_parquet(df, path)
-
-
 # DuckDB SQL for the merged table, as a common table expression after the
 # processed tables.
 MERGED_SQL = PROCESSED_SQL + ", " + (

@@ -5,17 +5,19 @@ distribution (top 15 genre pieces), titles_by_year (40-bin histogram), top
 rated titles, and the catalog-cohort rating comparison (box summary). Each
 takes its columns by report role, so renamed or missing columns are handled
 by name, and ``run_reports`` skips a report whose roles are unbound.
+
+A report takes the merged table itself or its ``merged_counts``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import lenient_long, list_pieces, truncate_to_long
-from marquee.operators.roles import DEFAULT_COHORT_KEYWORD, bind_role, detect_cohort, role_binding, strict_double
+from marquee.operators.roles import DEFAULT_COHORT_KEYWORD, bind_name, bind_role, detect_cohort, role_binding, strict_double
 from marquee.operators.stats import box_outliers, box_summary, histogram, kernel_density, top_k
-from marquee.plans.merge import MERGED_SQL, ingest_all, merge_titles_job, merged_from_raw
+from marquee.plans.merge import MERGED_ROWS, MERGED_SQL, ingest_all, merge_titles_job, merged_counts, merged_from_raw, merged_plan
 from marquee.plans.sources import processed, sql_box, sql_histogram, sql_pieces
 from marquee.session import fresh_folder
 from marquee.sources.files import write_parquet
@@ -33,13 +35,18 @@ def _unbound(role: str) -> ValueError:
     return ValueError(f"no column bound to role '{role}'")
 
 
+def _stands_for(merged: DataFrame) -> Column:
+    """How many merged rows each row stands for: one, unless the frame holds counts."""
+    return (F.col(MERGED_ROWS) if MERGED_ROWS in merged.columns else F.lit(1)).alias(MERGED_ROWS)
+
+
 def rating_values(merged: DataFrame, rating: str | None = None) -> DataFrame:
     """Non-null ratings as column ``v``; NaN is null; a text rating column
     with a non-number fails naming the column."""
     col = bind_role(merged, "rating", rating)
     if col is None:
         raise _unbound("rating")
-    return merged.select(strict_double(merged, col).alias("v")).where(F.col("v").isNotNull())
+    return merged.select(strict_double(merged, col).alias("v"), _stands_for(merged)).where(F.col("v").isNotNull())
 
 
 def integer_values(df: DataFrame, column: str) -> DataFrame:
@@ -49,21 +56,21 @@ def integer_values(df: DataFrame, column: str) -> DataFrame:
         v = lenient_long(c)
     else:
         v = truncate_to_long(c.cast("double"))
-    return df.select(v.alias("v")).where(F.col("v").isNotNull())
+    return df.select(v.alias("v"), _stands_for(df)).where(F.col("v").isNotNull())
 
 
 def rating_histogram(merged: DataFrame, bins: int = RATING_BINS, rating: str | None = None) -> DataFrame:
-    return histogram(rating_values(merged, rating), "v", bins)
+    return histogram(rating_values(merged, rating), "v", bins, weight=MERGED_ROWS)
 
 
 def rating_density_curve(merged: DataFrame, points: int = DENSITY_POINTS, bins: int = RATING_BINS,
                          rating: str | None = None) -> DataFrame:
-    return kernel_density(rating_values(merged, rating), "v", points, bins)
+    return kernel_density(rating_values(merged, rating), "v", points, bins, weight=MERGED_ROWS)
 
 
 def genre_pieces(df: DataFrame, column: str) -> DataFrame:
     """One row per comma piece of ``column`` (trimmed, non-empty, case kept)."""
-    return df.select(F.explode(list_pieces(F.col(f"`{column}`").cast("string"))).alias("genre"))
+    return df.select(F.explode(list_pieces(F.col(f"`{column}`").cast("string"))).alias("genre"), _stands_for(df))
 
 
 def top_genres(merged: DataFrame, k: int = TOP_GENRES, genres: str | None = None) -> DataFrame:
@@ -71,7 +78,7 @@ def top_genres(merged: DataFrame, k: int = TOP_GENRES, genres: str | None = None
     col = bind_role(merged, "genres", genres)
     if col is None:
         raise _unbound("genres")
-    counts = genre_pieces(merged, col).groupBy("genre").agg(F.count(F.lit(1)).alias("n"))
+    counts = genre_pieces(merged, col).groupBy("genre").agg(F.sum(MERGED_ROWS).alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("genre")).limit(k)
 
 
@@ -79,7 +86,7 @@ def year_histogram(merged: DataFrame, bins: int = YEAR_BINS, year: str | None =
     col = bind_role(merged, "year", year)
     if col is None:
         raise _unbound("year")
-    return histogram(integer_values(merged, col), "v", bins)
+    return histogram(integer_values(merged, col), "v", bins, weight=MERGED_ROWS)
 
 
 def top_rated_titles(merged: DataFrame, k: int = TOP_TITLES, rating: str | None = None,
@@ -91,8 +98,11 @@ def top_rated_titles(merged: DataFrame, k: int = TOP_TITLES, rating: str | None
     if rcol is None or tcol is None:
         raise _unbound("rating" if rcol is None else "title")
     rows = merged.select(F.col(f"`{tcol}`").cast("string").alias("title"),
-                         strict_double(merged, rcol).alias("rating")).where(F.col("rating").isNotNull())
-    return top_k(rows, [F.desc("rating"), F.asc_nulls_last("title")], k)
+                         strict_double(merged, rcol).alias("rating"), _stands_for(merged))
+    order = [F.desc("rating"), F.asc_nulls_last("title")]
+    best = rows.where(F.col("rating").isNotNull()).orderBy(*order).limit(k)
+    each = F.explode(F.sequence(F.lit(1), F.least(MERGED_ROWS, F.lit(k)).cast("int")))
+    return top_k(best.select("title", "rating", each).drop("col"), order, k)
 
 
 def top_rated_titles_collapsed(merged: DataFrame, k: int = TOP_TITLES) -> DataFrame:
@@ -110,7 +120,7 @@ def cohort_frame(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD, probe
         return None, None
     rcol = bind_role(merged, "rating")
     rating = strict_double(merged, rcol) if rcol is not None else F.lit(None).cast("double")
-    return merged.select(flag.alias("cohort"), rating.alias("rating")), method
+    return merged.select(flag.alias("cohort"), rating.alias("rating"), _stands_for(merged)), method
 
 
 _BOX_SCHEMA = ("cohort int, n bigint, q1 double, median double, q3 double, whisker_lo double, "
@@ -122,7 +132,7 @@ def cohort_rating_box(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
     frame, _ = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], _BOX_SCHEMA)
-    return box_summary(frame, ["cohort"], "rating")
+    return box_summary(frame, ["cohort"], "rating", weight=MERGED_ROWS)
 
 
 def cohort_rating_outliers(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
@@ -130,7 +140,7 @@ def cohort_rating_outliers(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYW
     frame, _ = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], "cohort int, value double, n bigint")
-    return box_outliers(frame, ["cohort"], "rating")
+    return box_outliers(frame, ["cohort"], "rating", weight=MERGED_ROWS)
 
 
 def cohort_flag_sizes(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
@@ -140,13 +150,15 @@ def cohort_flag_sizes(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
     if frame is None:
         return merged.sparkSession.createDataFrame([], "cohort int, method string, n_rows bigint, n_rated bigint")
     return frame.groupBy("cohort").agg(
-        F.lit(method).alias("method"), F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_rated"))
+        F.lit(method).alias("method"), F.sum(MERGED_ROWS).alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("rating").isNotNull(), F.col(MERGED_ROWS))), F.lit(0)).alias("n_rated"))
 
 
 def approx_rating_quartiles_by_cohort(merged: DataFrame, keyword: str = DEFAULT_COHORT_KEYWORD,
                                       accuracy: int = 10_000, probe: DataFrame | None = None) -> DataFrame:
     """Per cohort: exact rated count and approximate quartiles whose rank
-    error is at most ``1/accuracy`` of the count (Greenwald-Khanna sketch)."""
+    error is at most ``1/accuracy`` of the count (Greenwald-Khanna sketch).
+    The sketch takes single rows, so ``merged`` must be the merged table itself."""
     frame, _ = cohort_frame(merged, keyword, probe)
     if frame is None:
         return merged.sparkSession.createDataFrame([], "cohort int, n bigint, q1 double, median double, q3 double")
@@ -157,7 +169,7 @@ def approx_rating_quartiles_by_cohort(merged: DataFrame, keyword: str = DEFAULT_
 
 
 def report_role_binding(merged: DataFrame) -> DataFrame:
-    return merged.sparkSession.createDataFrame(role_binding(merged), "role string, column_name string")
+    return merged.sparkSession.createDataFrame(role_binding(merged.columns), "role string, column_name string")
 
 
 def run_reports(merged: DataFrame, out_dir: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
@@ -189,7 +201,7 @@ def run_reports(merged: DataFrame, out_dir: str, keyword: str = DEFAULT_COHORT_K
 
 def _cohort_or_none(merged: DataFrame, keyword: str):
     frame, _ = cohort_frame(merged, keyword)
-    return None if frame is None else box_summary(frame, ["cohort"], "rating")
+    return None if frame is None else box_summary(frame, ["cohort"], "rating", weight=MERGED_ROWS)
 
 
 # Jobs over a folder of raw tables ------------------------------------------------
@@ -199,48 +211,62 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return processed(spark, folder, "catalog")
 
 
-def rating_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_histogram(merged_from_raw(spark, folder))
+def _counts(spark: SparkSession, folder: str, *roles: str, **chosen: str | None) -> DataFrame:
+    """Counts of the merged table over the columns that ``roles`` bind to.
+    ``chosen`` names a column for a role, as the reports' own arguments do."""
+    names = [final for _, _, final in merged_plan(spark, folder)]
+    bound = [bind_name(names, r, chosen.get(r)) for r in roles]
+    return merged_counts(spark, folder, [c for c in dict.fromkeys(bound) if c is not None])
+
+
+def rating_histogram_job(spark: SparkSession, folder: str, bins: int = RATING_BINS) -> DataFrame:
+    return rating_histogram(_counts(spark, folder, "rating"), bins)
 
 
 def rating_density_curve_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_density_curve(merged_from_raw(spark, folder))
+    return rating_density_curve(_counts(spark, folder, "rating"))
+
+
+def top_genres_job(spark: SparkSession, folder: str, k: int = TOP_GENRES, genres: str | None = None) -> DataFrame:
+    return top_genres(_counts(spark, folder, "genres", genres=genres), k, genres)
 
 
-def top_genres_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_genres(merged_from_raw(spark, folder))
+def year_histogram_job(spark: SparkSession, folder: str, bins: int = YEAR_BINS) -> DataFrame:
+    return year_histogram(_counts(spark, folder, "year"), bins)
 
 
-def year_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
-    return year_histogram(merged_from_raw(spark, folder))
+def top_rated_titles_job(spark: SparkSession, folder: str, k: int = TOP_TITLES) -> DataFrame:
+    return top_rated_titles(_counts(spark, folder, "rating", "title"), k)
 
 
-def top_rated_titles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_rated_titles(merged_from_raw(spark, folder))
+def top_rated_titles_collapsed_job(spark: SparkSession, folder: str, k: int = TOP_TITLES) -> DataFrame:
+    return top_rated_titles_collapsed(_counts(spark, folder, "rating", "title"), k)
 
 
-def top_rated_titles_collapsed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_rated_titles_collapsed(merged_from_raw(spark, folder))
+COHORT_ROLES = ("type", "marker", "rating")
 
 
-def cohort_rating_box_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_rating_box(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
+def cohort_rating_box_job(spark: SparkSession, folder: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
+    return cohort_rating_box(_counts(spark, folder, *COHORT_ROLES), keyword, _catalog(spark, folder))
 
 
-def cohort_rating_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_rating_outliers(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
+def cohort_rating_outliers_job(spark: SparkSession, folder: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
+    return cohort_rating_outliers(_counts(spark, folder, *COHORT_ROLES), keyword, _catalog(spark, folder))
 
 
-def cohort_flag_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort_flag_sizes(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
+def cohort_flag_sizes_job(spark: SparkSession, folder: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
+    return cohort_flag_sizes(_counts(spark, folder, *COHORT_ROLES), keyword, _catalog(spark, folder))
 
 
-def approx_rating_quartiles_by_cohort_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_rating_quartiles_by_cohort(merged_from_raw(spark, folder), probe=_catalog(spark, folder))
+def approx_rating_quartiles_by_cohort_job(spark: SparkSession, folder: str,
+                                          keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
+    return approx_rating_quartiles_by_cohort(merged_from_raw(spark, folder), keyword, probe=_catalog(spark, folder))
 
 
 def report_role_binding_job(spark: SparkSession, folder: str) -> DataFrame:
-    return report_role_binding(merged_from_raw(spark, folder))
+    """Which merged column each report role binds to; reads only schemas."""
+    names = [final for _, _, final in merged_plan(spark, folder)]
+    return spark.createDataFrame(role_binding(names), "role string, column_name string")
 
 
 def run_reports_job(spark: SparkSession, folder: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:

@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.text import NULL_MARKERS
-from marquee.sources.ingest import clean, drop_hidden, path_exists, read_raw
+from marquee.sources.files import ORDER_FILE, ORDER_ROW
+from marquee.sources.ingest import (
+    METADATA_FORMATTED_NUMERIC,
+    METADATA_WORDS,
+    clean,
+    drop_hidden,
+    metadata_text,
+    path_exists,
+    read_raw,
+)
 
 # Source name → stored raw table name.
 RAW_TABLES = {
@@ -27,14 +36,25 @@ def raw_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_raw(spark, raw_path(folder, table))
 
 
-def processed(spark: SparkSession, folder: str, source: str, keep_order: bool = False) -> DataFrame:
-    """The processed table of ``source``, computed lazily from its raw table."""
-    df = clean(source, raw_table(spark, folder, RAW_TABLES[source]))
+def processed(spark: SparkSession, folder: str, source: str, keep_order: bool = False, columns=None) -> DataFrame:
+    """The processed table of ``source``, computed lazily from its raw table.
+
+    Metadata's automatic numeric conversion samples its columns in small jobs.
+    A caller that names the ``columns`` it uses has only those sampled, and
+    none when they are words, dates or repaired numbers.
+    """
+    raw = raw_table(spark, folder, RAW_TABLES[source])
+    if columns is not None:
+        raw = raw.select(*[f"`{c}`" for c in raw.columns if c in columns or c in (ORDER_FILE, ORDER_ROW)])
+    if source == "metadata" and columns is not None and set(columns) <= {*METADATA_WORDS, *METADATA_FORMATTED_NUMERIC}:
+        df = metadata_text(raw)
+    else:
+        df = clean(source, raw)
     return df if keep_order else drop_hidden(df)
 
 
-def processed_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {s: processed(spark, folder, s) for s in SOURCE_ORDER}
+def processed_all(spark: SparkSession, folder: str, metadata_columns=None) -> dict[str, DataFrame]:
+    return {s: processed(spark, folder, s, columns=metadata_columns if s == "metadata" else None) for s in SOURCE_ORDER}
 
 
 def read_processed(spark: SparkSession, processed_dir: str) -> dict[str, DataFrame]:
@@ -82,10 +102,6 @@ def sql_separators_removed(x: str) -> str:
     return f"regexp_replace({x}, '[,{_SQL_WS[1:-1]}]', '', 'g')"
 
 
-def sql_key(x: str) -> str:
-    return f"lower(trim({x}, ' '))"
-
-
 def sql_pieces(x: str) -> str:
     """A list of trimmed, non-empty comma pieces."""
     return (f"list_filter(list_transform(string_split(coalesce({x}, ''), ','), lambda p: {sql_strip('p')}), "

@@ -156,11 +156,9 @@ def ratings_repeated_keys(ratings_ordered: DataFrame) -> DataFrame:
 
 def key_counts(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per catalog title key: catalog rows, metadata rows and basics-ratings rows."""
-    cat = keyed(catalog, "catalog").where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_catalog"))
-    reach = cat.select(KEY)
-    meta = keyed(metadata, "metadata").join(reach, KEY, "left_semi").groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n_metadata"))
+    reach = keyed(catalog, "catalog").select(KEY).where(F.col(KEY).isNotNull())
+    cat = reach.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_catalog"))
+    meta = keyed(metadata, "metadata").groupBy(KEY).agg(F.count(F.lit(1)).alias("n_metadata"))
     bas = keyed(basics, "basics").select(KEY, ID).join(reach, KEY, "left_semi")
     br = bas.join(ratings.select(ID), ID, "left").groupBy(KEY).agg(F.count(F.lit(1)).alias("n_basics"))
     out = cat.join(meta, KEY, "left").join(br, KEY, "left")
@@ -202,8 +200,10 @@ def cohort_rating_box_both_cohorts(catalog: DataFrame, basics: DataFrame, rating
     ck = keyed(catalog, "catalog").select(KEY).where(F.col(KEY).isNotNull()).distinct() \
         .withColumn("_in", F.lit(1))
     rated = basics_with_ratings(keyed(basics, "basics"), ratings).where(F.col("averageRating").isNotNull())
-    rows = rated.join(ck, KEY, "left").select(F.coalesce(F.col("_in"), F.lit(0)).alias("cohort"), "averageRating")
-    return box_summary(rows, ["cohort"], "averageRating")
+    # Counted before the join: a title on very many rows joins as one row per rating.
+    counts = rated.groupBy(KEY, "averageRating").agg(F.count(F.lit(1)).alias("_n"))
+    rows = counts.join(ck, KEY, "left").select(F.coalesce(F.col("_in"), F.lit(0)).alias("cohort"), "averageRating", "_n")
+    return box_summary(rows, ["cohort"], "averageRating", weight="_n")
 
 
 def approx_distinct_match_keys(catalog, metadata, basics, rsd: float = APPROX_RSD) -> DataFrame:
@@ -233,12 +233,13 @@ def orphan_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_catalog_titles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return unmatched_catalog_titles(processed(spark, folder, "catalog"), processed(spark, folder, "metadata"),
+    return unmatched_catalog_titles(processed(spark, folder, "catalog"),
+                                    processed(spark, folder, "metadata", columns=("title",)),
                                     processed(spark, folder, "basics"))
 
 
 def catalog_match_rate_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
-    p = processed_all(spark, folder)
+    p = processed_all(spark, folder, metadata_columns=("title",))
     return catalog_match_rate_by_type(p["catalog"], p["metadata"], p["basics"], p["ratings"])
 
 
@@ -250,8 +251,8 @@ def rating_box_by_title_type_job(spark: SparkSession, folder: str) -> DataFrame:
     return rating_box_by_title_type(basics_ratings_join_job(spark, folder))
 
 
-def runtime_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
-    return runtime_histogram(processed(spark, folder, "basics"))
+def runtime_histogram_job(spark: SparkSession, folder: str, bins: int = RUNTIME_BINS) -> DataFrame:
+    return runtime_histogram(processed(spark, folder, "basics"), bins)
 
 
 def top_voted_titles_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,11 +260,12 @@ def top_voted_titles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metadata_money_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return metadata_money_by_year(processed(spark, folder, "metadata"))
+    return metadata_money_by_year(processed(spark, folder, "metadata", columns=("release_date", "budget", "revenue")))
 
 
 def title_id_crosswalk_check_job(spark: SparkSession, folder: str) -> DataFrame:
-    return title_id_crosswalk_check(processed(spark, folder, "metadata"), processed(spark, folder, "basics"))
+    return title_id_crosswalk_check(processed(spark, folder, "metadata", columns=("tconst_ref", "title")),
+                                    processed(spark, folder, "basics"))
 
 
 def ratings_repeated_keys_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,17 +273,17 @@ def ratings_repeated_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_fanout_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    p = processed_all(spark, folder)
+    p = processed_all(spark, folder, metadata_columns=("title",))
     return title_fanout_profile(p["catalog"], p["metadata"], p["basics"], p["ratings"])
 
 
-def title_fanout_skew_top_job(spark: SparkSession, folder: str) -> DataFrame:
-    p = processed_all(spark, folder)
-    return title_fanout_skew_top(p["catalog"], p["metadata"], p["basics"], p["ratings"])
+def title_fanout_skew_top_job(spark: SparkSession, folder: str, k: int = SKEW_TOP) -> DataFrame:
+    p = processed_all(spark, folder, metadata_columns=("title",))
+    return title_fanout_skew_top(p["catalog"], p["metadata"], p["basics"], p["ratings"], k)
 
 
 def merge_fanout_by_show_job(spark: SparkSession, folder: str) -> DataFrame:
-    p = processed_all(spark, folder)
+    p = processed_all(spark, folder, metadata_columns=("title",))
     return merge_fanout_by_show(p["catalog"], p["metadata"], p["basics"], p["ratings"])
 
 
@@ -291,7 +293,8 @@ def cohort_rating_box_both_cohorts_job(spark: SparkSession, folder: str) -> Data
 
 
 def approx_distinct_match_keys_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_match_keys(processed(spark, folder, "catalog"), processed(spark, folder, "metadata"),
+    return approx_distinct_match_keys(processed(spark, folder, "catalog"),
+                                      processed(spark, folder, "metadata", columns=("title",)),
                                       processed(spark, folder, "basics"))
 
 

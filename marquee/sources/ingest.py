@@ -19,7 +19,7 @@ from marquee.functions.text import (
     null_if_marker_sql,
     strip_separators,
 )
-from marquee.operators.profiling import first_values_filters, with_order
+from marquee.operators.profiling import first_values_filters, leading_files, with_order
 from marquee.sources.files import (
     ORDER_FILE,
     ORDER_ROW,
@@ -31,6 +31,8 @@ from marquee.sources.files import (
 
 # Metadata columns holding formatted money or counts, repaired before parsing.
 METADATA_FORMATTED_NUMERIC = ("runtime", "runtimeMinutes", "budget", "revenue", "vote_count", "vote_average")
+# Metadata columns of words or dates, which the automatic numeric conversion leaves alone.
+METADATA_WORDS = ("title", "original_title", "original_language", "status", "genres", "release_date", "overview", "adult")
 # Basics columns parsed as doubles, and as a truncated long.
 BASICS_DOUBLE = ("runtimeMinutes", "startYear", "endYear")
 BASICS_LONG = ("isAdult",)
@@ -127,7 +129,7 @@ def _first_values_counts(df: DataFrame, cols: list[str], sample: int) -> DataFra
     """``(column_name, n_sampled, n_numeric)`` over each column's first
     ``sample`` non-null values in stored row order, as one aggregation over
     the rows ``first_values_filters`` selects."""
-    df = with_order(df)
+    df = leading_files(with_order(df), cols, sample)
     preds = first_values_filters(df, cols, sample)
     aggs = []
     for i, c in enumerate(cols):
@@ -186,7 +188,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
     ``.csv`` is headed CSV with quoting; ``.tsv`` and ``.tsv.gz`` are headed
     tab-separated text without quoting; anything else is Parquet holding the
-    landed text. Parquet keeps its stored row order in hidden columns.
+    landed text. Hidden columns keep the stored row order: by file name, then
+    by position in the file.
     """
     p = path.rstrip("/").lower()
     if p.endswith(".csv") or p.endswith(".csv.gz"):
@@ -195,7 +198,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
         df = scan_tsv(spark, path)
     else:
         return scan_parquet_ordered(spark, path)
-    return df.select("*", F.lit(path).alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
+    return df.select("*", F.col("_metadata.file_name").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
 
 
 def drop_hidden(df: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ from marquee.streaming.feed import (
     apply_updates,
     create_ratings_table,
     daily_stats,
+    daily_stats_stream,
     dedup_feed,
     late_update_report,
+    latest_rating_stream,
     read_feed_stream,
     read_ratings_table,
     run_daily_stats_stream,
@@ -76,7 +78,7 @@ def stream_latest_ratings(spark: SparkSession, feed_folder: str, work: str, file
     state and output live under ``work``."""
     stream = read_feed_stream(spark, feed_folder, file_glob, files_per_batch)
     run_latest_rating_stream(spark, stream, f"{work}/latest", f"{work}/checkpoint")
-    return read_keyed(spark, f"{work}/latest").select("tconst", "averageRating", "numVotes", "snapshot_at",
+    return read_keyed(spark, f"{work}/latest", latest_rating_stream(stream).schema).select("tconst", "averageRating", "numVotes", "snapshot_at",
                                                       "n_updates")
 
 
@@ -89,7 +91,7 @@ def stream_daily_stats(spark: SparkSession, feed_folder: str, work: str, file_gl
                        files_per_batch: int | None = None) -> DataFrame:
     stream = read_feed_stream(spark, feed_folder, file_glob, files_per_batch)
     run_daily_stats_stream(spark, stream, f"{work}/per_day_title", f"{work}/checkpoint")
-    return daily_stats(read_keyed(spark, f"{work}/per_day_title"))
+    return daily_stats(read_keyed(spark, f"{work}/per_day_title", daily_stats_stream(stream).schema))
 
 
 def daily_update_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +128,7 @@ def stream_genre_counts(spark: SparkSession, basics_folder: str, work: str, file
     q = (counts.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_keyed(spark, target).select("genre", F.col("n").cast("long").alias("n"))
+    return read_keyed(spark, target, counts.schema).select("genre", F.col("n").cast("long").alias("n"))
 
 
 def streaming_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
