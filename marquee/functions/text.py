@@ -104,11 +104,6 @@ def truncate_to_long(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c.try_cast("long"))
 
 
-def nan_to_null(c: Column | str) -> Column:
-    c = col_of(c)
-    return F.when(~F.isnan(c), c)
-
-
 def match_key(c: Column | str) -> Column:
     """Title match key: U+0020 spaces trimmed at both ends, then lower-cased.
 

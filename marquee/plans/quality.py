@@ -24,7 +24,6 @@ from marquee.plans.sources import (
     RAW_TABLES,
     SOURCE_ORDER,
     SQL_NUMBER,
-    processed,
     raw_table,
     sql_double,
     sql_null_marked,
@@ -88,10 +87,6 @@ def numeric_share_profile(spark: SparkSession, folder: str, sample: int | None =
     return metadata_text_profile(raw_table(spark, folder, RAW_TABLES["metadata"]), sample)
 
 
-def numeric_share_profile_all(spark: SparkSession, folder: str) -> DataFrame:
-    return numeric_share_profile(spark, folder, None)
-
-
 def low_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     meta = drop_hidden(mark_nulls(raw_table(spark, folder, RAW_TABLES["metadata"])))
     return distinct_counts(meta, CATEGORY_COLUMNS)
@@ -144,10 +139,6 @@ def metadata_shifted_row_quarantine(spark: SparkSession, folder: str) -> DataFra
     return spark.read.parquet(f"{work}/quarantine")
 
 
-def processed_metadata(spark: SparkSession, folder: str) -> DataFrame:
-    return processed(spark, folder, "metadata")
-
-
 # DuckDB SQL stating what the quality jobs return, used to test them; the raw
 # tables are registered under their stored names.
 
