@@ -62,11 +62,16 @@ class PieceModel:
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short text."""
         parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda k: (self.scores.get(parts[k] + parts[k + 1], -np.inf), -k))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best:best + 2] = [parts[best] + parts[best + 1]]
+        score, never = self.scores.get, -np.inf
+        joined = [score(a + b, never) for a, b in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > never:
+            k = joined.index(best)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del joined[k]
+            if k:
+                joined[k - 1] = score(parts[k - 1] + parts[k], never)
+            if k < len(joined):
+                joined[k] = score(parts[k] + parts[k + 1], never)
         return parts
 
     def _neighbours(self, left: str, right: str) -> bool:
