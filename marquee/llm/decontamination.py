@@ -1,17 +1,14 @@
 """Find benchmark items inside documents, also where some words were changed.
 
 Comparing every document window with every item by edit distance is out of
-reach, so edit distance is first turned into Hamming distance. A random walk
-reads a word sequence: at each step it writes down the current word and a random
-bit of that word decides whether to move on. Two sequences that differ by few
-edits soon walk in step again and write mostly equal symbols. A few sampled
-steps form a key, and windows that share one of several keys with an item are
-compared with it exactly.
-
-A walk that starts at some word serves windows of every size, so each document
-position is walked once per round however many items there are. Keys of an item
-only use steps that end within the item, but for rare ones. Documents are read once per
-``ITEMS_PER_PASS`` items, which bounds what is broadcast, and nothing is shuffled.
+reach, so each item is cut into short parts, one more than the edits allowed. An
+edit touches one part at most. So wherever the edits are, a document that holds
+the item has one of its parts unchanged, and no item within the allowed edits is
+missed. Where a part stands, the words around it are first compared as a set with
+the item's, which rules out nearly all chance finds, and then by edit distance.
+
+Documents are read once per ``ITEMS_PER_PASS`` items, which bounds what is
+broadcast, and nothing is shuffled.
 
 Words are compared without regard to A-Z case and to punctuation at their end.
 """
@@ -19,13 +16,13 @@ Words are compared without regard to A-Z case and to punctuation at their end.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.llm.texts import FOLDED_VALUES, blocks, mix, range_hashes, words
+from marquee.llm.texts import FOLDED_VALUES, blocks, range_hashes, window_starts, words
 
 MAX_EDITS = 0.2
 """Edited words allowed, as a share of the item's words."""
@@ -33,56 +30,23 @@ MIN_ITEM_WORDS = 8
 """Shorter items say nothing about a leak and are left out."""
 ITEMS_PER_PASS = 50_000
 
-ROUNDS = 2
-"""Independent random walks."""
-KEYS = 5
-"""Keys sampled from each walk; with the figures here over 9 of 10 items with a
-tenth of their words edited are found, and every unedited one."""
-SAMPLED = 4
-"""Steps that form a key."""
-LONGEST_WALK = 16
-"""Steps of a walk; about half as many words are read."""
-
-_MIX = np.uint64(0xD6E8FEB86659FD93)
+PAIRS_AT_ONCE = 1 << 16
+"""About so many places are compared with items in one step, which bounds memory."""
+
 _VALUES = FOLDED_VALUES.copy()
 _VALUES[list(b".,;:!?\"')]}")] = 0  # zero at the end of a word leaves its hash as it is
 
 
-def _steps_of(size: int) -> int:
-    """How many steps the keys of an item may use, so that hardly any walk leaves it."""
-    return LONGEST_WALK if size >= 0.75 * LONGEST_WALK else LONGEST_WALK // 2
-
-
-def _sampled_steps(round_: int, steps: int) -> np.ndarray:
-    """The steps behind each key, the same for documents and items."""
-    random = np.random.default_rng([round_, steps])
-    return np.stack([np.sort(random.choice(steps, SAMPLED, replace=False)) for _ in range(KEYS)])
-
-
-def walk_keys(hashes: np.ndarray, starts: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, int, int, np.ndarray]]:
-    """Walk from every start; yields round, walk length, key number and the keys."""
-    padded = np.concatenate((hashes, np.zeros(LONGEST_WALK + 1, np.uint64)))
-    for round_ in range(ROUNDS):
-        moves = mix(padded + np.uint64(round_ + 1))
-        plans = {n: _sampled_steps(round_, n) for n in lengths}
-        keys = {n: np.zeros((KEYS, len(starts)), np.uint64) for n in lengths}
-        at = starts.copy()
-        for step in range(max(lengths)):
-            now = padded[at]
-            for n, plan in plans.items():
-                for key in np.flatnonzero((plan == step).any(axis=1)):
-                    keys[n][key] *= _MIX  # so the order of the symbols counts
-                    keys[n][key] += now
-            at += ((moves >> np.uint64(step)) & np.uint64(1)).view(np.int64)[at]
-        for n in lengths:
-            for key in range(KEYS):
-                keys[n][key] *= _MIX
-                yield round_, n, key, keys[n][key]
-
-
-def edit_distance(item: list[int], text: list[int]) -> tuple[int, int]:
-    """The fewest word edits between ``item`` and a beginning of ``text``, and that
-    beginning's length. One column of the distance table is kept as two bit sets."""
+def allowed_edits(size: int) -> int:
+    """How many words of an item of ``size`` words may be edited."""
+    return int(MAX_EDITS * size)
+
+
+def edit_distance(item: list[int], text: list[int], anywhere: bool = False) -> tuple[int, int]:
+    """The fewest word edits between ``item`` and a beginning of ``text``, and the
+    length of the shortest such beginning. With ``anywhere``, the stretch may begin
+    at any word, and the last place where one ends is given. One column of the
+    distance table is kept as two bit sets."""
     size = len(item)
     full, last = (1 << size) - 1, 1 << (size - 1)
     places: dict[int, int] = {}
@@ -96,16 +60,17 @@ def edit_distance(item: list[int], text: list[int]) -> tuple[int, int]:
         right_up = down | ~(diagonal | up) & full
         right_down = up & diagonal
         distance += bool(right_up & last) - bool(right_down & last)
-        right_up = (right_up << 1 | 1) & full
+        right_up = (right_up << 1 | (not anywhere)) & full
         right_down = right_down << 1 & full
         up = right_down | ~(diagonal | right_up) & full
         down = right_up & diagonal
-        best = min(best, (distance, column))
+        if distance < best[0] + anywhere:
+            best = (distance, column)
     return best
 
 
 class ItemIndex:
-    """The keys of some items."""
+    """Some items and the hashes of their parts."""
 
     def __init__(self, items: list[tuple[int, str]]):
         texts = pa.array([text for _, text in items], pa.string())
@@ -117,46 +82,65 @@ class ItemIndex:
                 own = hashes[found.first[i]:found.first[i + 1]]
                 if len(own) >= MIN_ITEM_WORDS:
                     self.items.append((items[block.first + i][0], own))
-        self.lengths = sorted({_steps_of(len(own)) for _, own in self.items})
-        tables: dict[tuple[int, int, int], list[tuple[int, int]]] = {}
-        for number, (_, own) in enumerate(self.items):
-            for round_, n, key, value in walk_keys(np.array(own, np.uint64), np.zeros(1, np.int64), [_steps_of(len(own))]):
-                tables.setdefault((round_, n, key), []).append((int(value[0]), number))
-        self.tables = {}
-        for name, entries in tables.items():
-            entries.sort()
-            values = np.array([v for v, _ in entries], np.uint64)
-            seen = np.zeros(1 << 20, dtype=bool)  # tells most windows apart at a glance
-            seen[values >> np.uint64(44)] = True
-            self.tables[name] = values, np.array([i for _, i in entries]), seen
-        self.sizes = np.array([len(own) for _, own in self.items])
+        self.sizes = np.array([len(own) for _, own in self.items], np.int64)
+        self.allowed = np.array([allowed_edits(len(own)) for _, own in self.items], np.int64)
         self.holds = np.zeros((len(self.items), 1 << 10), dtype=bool)  # words of each item, by ten bits of their hash
         for number, (_, own) in enumerate(self.items):
             self.holds[number, np.array(own, np.uint64) >> np.uint64(54)] = True
-
-    def _alike(self, hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Drop pairs whose window shares too few words with the item: with ``k``
-        edits, all but ``2k`` of the window's words are the item's."""
-        sizes = self.sizes[pairs[:, 1]]
+        self.tables = self._part_tables()
+
+    def _part_tables(self) -> dict[int, tuple[np.ndarray, ...]]:
+        """By length of the parts: their hashes in order, the item and the place in it of each, and a
+        table that tells most other hashes apart at a glance, with the shift that leads into it."""
+        parts = []
+        for number, (size, allowed) in enumerate(zip(self.sizes.tolist(), self.allowed.tolist())):
+            cuts = [size * i // (allowed + 1) for i in range(allowed + 2)]
+            parts += [(number, begin, end - begin) for begin, end in pairwise(cuts)]
+        number, place, length = np.array(parts, np.int64).reshape(-1, 3).T
+        begin = (np.cumsum(self.sizes) - self.sizes)[number] + place
+        hashes = range_hashes(np.array([word for _, own in self.items for word in own], np.uint64), begin, begin + length)
+        order = np.argsort(hashes)
+        tables = {}
+        for n in np.unique(length).tolist():
+            own = order[length[order] == n]
+            shift = np.uint64(64 - 5 - len(own).bit_length())
+            seen = np.zeros(1 << (64 - int(shift)), dtype=bool)
+            seen[hashes[own] >> shift] = True
+            tables[n] = hashes[own], number[own], place[own], seen, shift
+        return tables
+
+    def _alike(self, hashes: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Whether the window at each start has enough of the item's words. All but the edited
+        ones are in it, as words that insertions push out of it count as edits themselves."""
+        sizes = self.sizes[items]
         first = np.cumsum(sizes) - sizes
-        at = np.arange(sizes.sum()) + np.repeat(pairs[:, 0] - first, sizes)
-        inside = at < len(hashes)
-        known = self.holds[np.repeat(pairs[:, 1], sizes), hashes[np.where(inside, at, 0)] >> np.uint64(54)] & inside
-        shared = np.add.reduceat(known, first, dtype=np.int64) if len(pairs) else sizes
-        return pairs[shared >= sizes - 2 * (MAX_EDITS * sizes).astype(np.int64)]
-
-    def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """Pairs of a start and an item that share a key and most words."""
-        starts = np.arange(len(hashes))
-        pairs = [np.zeros((0, 2), np.int64)]
-        for round_, n, key, values in walk_keys(hashes, starts, self.lengths):
-            known, items, seen = self.tables[round_, n, key]
-            at = np.flatnonzero(seen[values >> np.uint64(44)])
-            low, high = (np.searchsorted(known, values[at], side) for side in ("left", "right"))
-            counts = high - low
-            pairs.append(np.stack((np.repeat(at, counts), items[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]), 1))
-        both = np.unique(np.concatenate([p[:, 0] * len(self.items) + p[:, 1] for p in pairs]))
-        return self._alike(hashes, np.stack(np.divmod(both, len(self.items)), 1))
+        at = np.arange(sizes.sum()) + np.repeat(starts - first, sizes)
+        inside = (at >= 0) & (at < len(hashes))
+        known = self.holds[np.repeat(items, sizes), hashes[np.where(inside, at, 0)] >> np.uint64(54)] & inside
+        return np.add.reduceat(known, first, dtype=np.int64) >= sizes - self.allowed[items]
+
+    def candidates(self, hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
+        """Text, item and start of each window that has a part of the item in its place and most
+        of its words, in order. A window may reach beyond its text, where the item's ends are missing."""
+        out = set()
+        for length, (known, numbers, places, seen, shift) in self.tables.items():
+            at = window_starts(first, length)
+            values = range_hashes(hashes, at, at + length)
+            hits = np.flatnonzero(seen[values >> shift])
+            low, high = (np.searchsorted(known, values[hits], side) for side in ("left", "right"))
+            at, low, counts = at[hits][high > low], low[high > low], (high - low)[high > low]
+            steps = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
+            for begin, end in pairwise([0, *steps.tolist(), len(at)]):
+                if begin == end:
+                    continue
+                n = counts[begin:end]
+                entries = np.arange(n.sum()) + np.repeat(low[begin:end] - np.cumsum(n) + n, n)
+                found, items = np.repeat(at[begin:end], n), numbers[entries]
+                starts = found - places[entries]
+                alike = self._alike(hashes, starts, items)
+                owners = np.searchsorted(first, found[alike], "right") - 1
+                out.update(zip(owners.tolist(), items[alike].tolist(), starts[alike].tolist()))
+        return sorted(out)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id",
@@ -186,15 +170,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
                     found = words(block)
                     hashes = range_hashes(_VALUES[block.data], found.starts, found.ends)
                     best: dict[tuple[int, int], tuple[int, int, int]] = {}
-                    pairs = index.candidates(hashes)
-                    owners = np.searchsorted(found.first, pairs[:, 0], "right") - 1
-                    for (start, number), owner in zip(pairs.tolist(), owners.tolist()):
-                        item = index.items[number][1]
-                        allowed = int(MAX_EDITS * len(item))
-                        end = min(start + len(item) + allowed, int(found.first[owner + 1]))
-                        edits, size = edit_distance(item, hashes[start:end].tolist())
+                    for owner, number, start in index.candidates(hashes, found.first):
+                        if best.get((owner, number), (1,))[0] == 0:
+                            continue  # an unedited one further ahead
+                        item, allowed = index.items[number][1], int(index.allowed[number])
+                        begin, end = int(found.first[owner]), int(found.first[owner + 1])
+                        near = hashes[max(start - allowed, begin):min(start + len(item) + allowed, end)].tolist()
+                        edits, back = edit_distance(item[::-1], near[::-1], anywhere=True)
                         if edits <= allowed:
-                            match = (edits, start - int(found.first[owner]), size)
+                            _, size = edit_distance(item, near[len(near) - back:])
+                            match = (edits, max(start - allowed, begin) + len(near) - back - begin, size)
                             best[owner, number] = min(best.get((owner, number), match), match)
                     found_rows += [(block.first + owner, index.items[number][0], *match) for (owner, number), match in best.items()]
                 if found_rows:

@@ -238,6 +238,34 @@ def test_leaks_are_found_with_edits(spark, docs, no_docs):
     assert decontamination.find_leaks(docs, leaks).collect() == decontamination.find_leaks(no_docs, leaks).collect() == []
 
 
+def _changed(words, place, edits, how):
+    """``words`` with some of them replaced, missing or pushed apart at a place."""
+    n = len(words)
+    at = {"start": range(edits), "middle": range((n - edits) // 2, (n + edits) // 2), "end": range(n - edits, n),
+          "spread": range(0, n, -(-n // edits))}[place]
+    change = {"replaced": lambda w: ["new"], "missing": lambda w: [], "inserted": lambda w: ["new", w]}[how]
+    return [x for i, w in enumerate(words) for x in (change(w) if i in at else [w])]
+
+
+def test_leaks_are_found_wherever_the_edits_are(spark):
+    r = random.Random(6)
+    vocabulary = _vocabulary(r, 2000)
+    say = lambda n: [r.choice(vocabulary) for _ in range(n)]
+    items = [(n, say(n)) for n in range(8, 60)]
+    holders, edits = [], []
+    for n, words in items:
+        for place in ("start", "middle", "end", "spread"):
+            for how in ("replaced", "missing", "inserted"):
+                for around in (0, 20):
+                    holders.append((len(holders), " ".join(say(around) + _changed(words, place, n // 5, how) + say(around))))
+                    edits.append((n, n // 5))
+    found = decontamination.find_leaks(spark.createDataFrame(holders, "doc_id bigint, text string"),
+                                       spark.createDataFrame([(n, " ".join(w)) for n, w in items], "item_id bigint, text string"))
+    got = {f.doc_id: (f.item_id, f.edits) for f in found.collect()}
+    assert len(got) == len(holders)
+    assert all(got[i][0] == n and got[i][1] <= most for i, (n, most) in enumerate(edits))
+
+
 def test_quality_measures(docs, no_docs, rows):
     got = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for i, text in rows:
