@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.hot_keys import join_counted, stored
-from marquee.llm.repeats import covered, shared_segments, window_rows, with_places
-from marquee.llm.texts import blocks, words
+from marquee.llm.repeats import shared_segments, window_rows, with_places
+from marquee.llm.texts import blocks, range_hashes, window_starts, word_hashes, words
 
 PASSAGE_WORDS = 13
 SEED_WORDS = 7
@@ -49,11 +49,21 @@ def remove_passages(docs: DataFrame, size: int = PASSAGE_WORDS, seed: int = SEED
             for block in blocks(batch.column(1)):
                 found, data = words(block), block.data.tobytes()
                 counts, removed, kept = np.diff(found.first), [], []
+                at = window_starts(found.first, size)
+                hashes = range_hashes(word_hashes(block, found), at, at + size)
+                bounds = np.searchsorted(at, found.first)
                 for i, places in enumerate(batch.column(2).slice(block.first, len(block)).to_pylist()):
-                    runs = covered(places or [], size, int(counts[i]))
                     keep = np.ones(counts[i], dtype=bool)
-                    for begin, end in runs:
-                        keep[begin:end] = False
+                    if places:
+                        inner = hashes[bounds[i]:bounds[i + 1]]
+                        gone = np.zeros(len(inner), dtype=bool)
+                        for p in places:
+                            gone[p["start"]:p["start"] + p["n"]] = True
+                        if not gone.all():  # equal segments of a text are compared at one place only
+                            gone |= np.isin(inner, inner[gone])
+                        begins = np.flatnonzero(gone)
+                        edges = np.bincount(begins, minlength=counts[i] + 1) - np.bincount(begins + size, minlength=counts[i] + 1)
+                        keep = np.cumsum(edges)[:-1] == 0
                     own = slice(found.first[i], found.first[i + 1])
                     kept.append(b" ".join([data[a:b] for a, b in zip(found.starts[own][keep].tolist(), found.ends[own][keep].tolist())]))
                     removed.append(int(len(keep) - keep.sum()))

@@ -179,7 +179,8 @@ def test_copies_that_share_edits_are_linked_apart_from_their_original(spark):
         assert _by_id(near_duplicates.near_duplicates(docs, size, percent)) == _linked(rows, size, percent)
 
 
-def test_passages_stay_where_they_come_first(docs, no_docs, rows):
+def _later_passages(rows):
+    """What is left of each text without the 13-word windows of texts with smaller ids."""
     first, want = {}, {}
     for i, text in sorted(rows):
         words = WORD.findall(text or "")
@@ -188,11 +189,29 @@ def test_passages_stay_where_they_come_first(docs, no_docs, rows):
         for w in windows:
             first.setdefault(w, i)
         want[i] = len(words), len(gone), " ".join(w for j, w in enumerate(words) if j not in gone)
+    return want
+
+
+def test_passages_stay_where_they_come_first(docs, no_docs, rows):
+    want = _later_passages(rows)
     assert sum(w[1] for w in want.values()) > 1000
     assert _by_id(passages.remove_passages(docs)) == want
     assert passages.remove_passages(no_docs).collect() == []
 
 
+def test_passages_go_from_all_their_places_in_a_text(spark):
+    """Each later text holds a passage twice, and an earlier one holds part of it in other surroundings."""
+    r = random.Random(8)
+    vocabulary = _vocabulary(r, 3000)
+    say = lambda n: [r.choice(vocabulary) for _ in range(n)]
+    rows = []
+    for i in range(60):
+        passage = say(40)
+        rows.append((i, " ".join(say(15) + passage[10:30] + say(15))))
+        rows.append((100 + i, " ".join(say(15) + passage + say(15) + passage + say(15))))
+    assert _by_id(passages.remove_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))) == _later_passages(rows)
+
+
 @pytest.mark.parametrize("most_variants", [2000, 1])
 def test_repeated_strings_go_everywhere(docs, rows, monkeypatch, most_variants):
     monkeypatch.setattr(suffix_dedup, "MOST_VARIANTS", most_variants)
