@@ -46,14 +46,15 @@ SLACK = 0.3
 
 def shingle_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text of a block, sorted, and where each text's start.
-    A text with fewer words than ``size`` has its whole sequence as its one shingle."""
+    A text with fewer words than ``size`` has its whole sequence as its one shingle. Hashes have
+    63 bits, so that they keep their order as signed numbers."""
     found = words(block)
     hashes = word_hashes(block, found, fold_case=True)
     counts = np.diff(found.first)
     per_text = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     owner = np.repeat(np.arange(len(block)), per_text)
     starts = found.first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    shingles = range_hashes(hashes, starts, np.minimum(starts + size, found.first[owner + 1]))
+    shingles = range_hashes(hashes, starts, np.minimum(starts + size, found.first[owner + 1])) >> np.uint64(1)
     order = np.lexsort((shingles, owner))
     owner, shingles = owner[order], shingles[order]
     new = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))[:len(owner)]

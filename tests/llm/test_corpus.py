@@ -192,6 +192,18 @@ def _later_passages(rows):
     return want
 
 
+def test_short_texts_right_at_the_threshold_are_linked(spark):
+    r = random.Random(11)
+    vocabulary = _vocabulary(r, 20000)
+    rows = []
+    for i in range(1500):
+        shingles = r.randrange(50, 85, 5)
+        words = [r.choice(vocabulary) for _ in range(shingles + 4)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:shingles * 4 // 5 + 4]))]
+    got = _by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 5, 80))
+    assert [i for i, (_, component, _) in got.items() if component != i // 2 * 2] == []
+
+
 def test_passages_stay_where_they_come_first(docs, no_docs, rows):
     want = _later_passages(rows)
     assert sum(w[1] for w in want.values()) > 1000
