@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: filter, de-duplicate, decontaminate, encode.
 
 Each stage takes the documents that the one before it left and returns documents
-with the same columns; the last returns piece ids. ``run`` writes every stage's
+with the same columns; the last returns piece ids, decoded once as a check. ``run`` writes every stage's
 result to the shared folder and reads it again, so a stage is never computed
 twice and a lost executor costs only the stage at hand.
 """
@@ -41,8 +41,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The piece ids of each remaining document."""
-    return pieces.encode_pieces(docs, tokens.tokenizer_file("piece_bpe_32k.model"))
+    """The piece ids of each remaining document, and a digest of the text decoded from them."""
+    return pieces.encode_and_decode(docs, tokens.tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [

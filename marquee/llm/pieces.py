@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marquee.llm.texts import Block, blocks
@@ -167,9 +168,12 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
     return docs.select(id_column, text).mapInArrow(encode, f"`{id_column}` {id_type}, ids array<int>")
 
 
-def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id") -> DataFrame:
-    """The way back: per row its id and ``text``. Null ``ids`` give an empty text."""
+def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id", keep_ids: bool = False) -> DataFrame:
+    """The way back: per row its id and ``text``, with ``keep_ids`` also its ``ids``.
+    Null ``ids`` give an empty text."""
     id_type = encoded.schema[id_column].dataType.simpleString()
+    kept = [0, 1] if keep_ids else [0]
+    names = [[id_column, "ids"][i] for i in kept] + ["text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
@@ -180,11 +184,19 @@ def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id"
                 counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 bounds = np.concatenate(([0], np.cumsum(counts)))
                 texts = model.decode(lists.flatten().to_numpy(), bounds)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary()).cast(pa.string())], [id_column, "text"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(texts, pa.binary()).cast(pa.string())], names)
 
-    return encoded.select(id_column, "ids").mapInArrow(decode, f"`{id_column}` {id_type}, text string")
+    schema = f"`{id_column}` {id_type}, {'ids array<int>, ' if keep_ids else ''}text string"
+    return encoded.select(id_column, "ids").mapInArrow(decode, schema)
+
+
+def encode_and_decode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row: its id, ``ids``, and ``decoded_sha256``, a digest of the text that
+    these ids give back, which tells whether encoding has kept the text."""
+    decoded = decode_pieces(encode_pieces(docs, model_path, id_column, text), model_path, id_column, keep_ids=True)
+    return decoded.select(id_column, "ids", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("piece_bpe_32k.model"))
+    """The piece ids of every document, and a digest of the text decoded from them."""
+    return encode_and_decode(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file("piece_bpe_32k.model"))

@@ -103,6 +103,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs, rows):
     encoded = pieces.encode_pieces(docs, path)
     assert _by_id(encoded) == {i: (library.encode(t or ""),) for i, t in rows}
     assert _by_id(pieces.decode_pieces(encoded, path)) == {i: (t or "",) for i, t in rows}
+    both = _by_id(pieces.encode_and_decode(docs, path))
+    assert both == {i: (library.encode(t or ""), hashlib.sha256((t or "").encode()).hexdigest()) for i, t in rows}
     long = "thermodynamics" * 500  # no blank in it: ids are given out while it is read
     assert pieces.piece_model(path).encode(pieces.BLANK + long) == library.encode(long)
 
@@ -328,5 +330,5 @@ def test_pipeline_on_odd_tables(spark, data_dir):
     import corpus_pipeline
 
     encoded = corpus_pipeline.run(spark, os.path.join(data_dir, "odd"))
-    assert encoded.columns == ["doc_id", "ids"]
+    assert encoded.columns == ["doc_id", "ids", "decoded_sha256"]
     assert encoded.count() > 700
