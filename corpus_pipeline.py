@@ -21,9 +21,11 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates, and one row
+    of each document: later stages would take a repeated row for another text. Rows without an id stay."""
     copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.where("doc_id is not null").join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -326,6 +327,19 @@ def test_longest_url_rule_wins(spark):
     assert all(r.verdict == verdicts.get(r.rule, "allow") for r in got)
 
 
+def test_pipeline_keeps_the_text_of_a_repeated_row(spark):
+    import corpus_pipeline
+
+    r = random.Random(12)
+    vocabulary = _vocabulary(r, 2000)
+    texts = {i: " ".join(r.choice(vocabulary) for _ in range(80)) for i in range(4)}
+    docs = spark.createDataFrame([*texts.items(), (2, texts[2]), (None, "no id")], "doc_id bigint, text string").withColumn("n_chars", F.length("text"))
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r.text for r in left.collect()) == sorted([*texts.values(), "no id"])
+    cut = corpus_pipeline.without_repeats(spark, left.where("doc_id is not null"), "")
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted(texts.items())
+
+
 def test_pipeline_on_odd_tables(spark, data_dir):
     import corpus_pipeline
 
