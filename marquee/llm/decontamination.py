@@ -26,8 +26,8 @@ from marquee.llm.texts import FOLDED_VALUES, blocks, range_hashes, window_starts
 
 MAX_EDITS = 0.2
 """Edited words allowed, as a share of the item's words."""
-MIN_ITEM_WORDS = 8
-"""Shorter items say nothing about a leak and are left out."""
+MIN_EDITED_WORDS = 8
+"""Shorter items are only found unedited: with an edit, common phrases would pass for them."""
 ITEMS_PER_PASS = 50_000
 
 PAIRS_AT_ONCE = 1 << 16
@@ -39,7 +39,7 @@ _VALUES[list(b".,;:!?\"')]}")] = 0  # zero at the end of a word leaves its hash
 
 def allowed_edits(size: int) -> int:
     """How many words of an item of ``size`` words may be edited."""
-    return int(MAX_EDITS * size)
+    return int(MAX_EDITS * size) if size >= MIN_EDITED_WORDS else 0
 
 
 def edit_distance(item: list[int], text: list[int], anywhere: bool = False) -> tuple[int, int]:
@@ -80,7 +80,7 @@ class ItemIndex:
             hashes = range_hashes(_VALUES[block.data], found.starts, found.ends).tolist()
             for i in range(len(block)):
                 own = hashes[found.first[i]:found.first[i + 1]]
-                if len(own) >= MIN_ITEM_WORDS:
+                if any(own):  # not only punctuation
                     self.items.append((items[block.first + i][0], own))
         self.sizes = np.array([len(own) for _, own in self.items], np.int64)
         self.allowed = np.array([allowed_edits(len(own)) for _, own in self.items], np.int64)
@@ -148,7 +148,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """Per document and item found in it: both ids, ``edits`` (words changed, of the
     best match), ``first_word`` and ``n_words`` (where it lies).
 
-    Null texts hold nothing; null or short items are left out. Repeated items are
+    Null texts hold nothing; null items and those without words are left out. Repeated items are
     found once for each id. Other columns are ignored. Without items the result is empty.
     """
     spark = docs.sparkSession
@@ -193,5 +193,5 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
 
 
 def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every benchmark item that a document holds, with up to a fifth of its words edited."""
+    """Every benchmark item that a document holds; up to a fifth of the words of longer ones may be edited."""
     return find_leaks(*(spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark")))

@@ -300,6 +300,14 @@ def test_leaks_are_found_wherever_the_edits_are(spark):
     assert all(got[i][0] == n and got[i][1] <= most for i, (n, most) in enumerate(edits))
 
 
+def test_short_items_are_found_unedited(spark):
+    items = [(1, "Why is it?"), (2, "字字字"), (3, "one two three four five six seven"), (4, "?"), (5, " ")]
+    texts = ["so why is it, then", "why it is", "a 字字字 b 字字字", "one two three four five six seven", "one two three four new six seven", "! ?", "why is", "it"]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1),
+                                       spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 0, 1, 3), (2, 2, 0, 1, 1), (3, 3, 0, 0, 7)]
+
+
 def test_quality_measures(docs, no_docs, rows):
     got = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}
     for i, text in rows:
