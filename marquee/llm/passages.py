@@ -1,12 +1,12 @@
-"""Remove passages that an earlier document already holds, by seed and extend.
+"""Remove passages that an earlier document already holds, by shared anchors.
 
-Seeds are winnowed anchors: short word sequences picked so that any two equal
-passages of at least ``size`` words share one. Documents are joined on them. Each
-shared seed is extended to both sides, window by window, as far as an earlier
-document holds the same words; windows that touch or overlap join into maximal
-repeats. A passage stays in the document with the smallest id that has it.
+Anchors are winnowed: short word sequences picked so that any two equal passages
+of at least ``size`` words share one. Documents are joined on them. Equal segments
+around an anchor are repeats as a whole; where the segments differ, their windows
+of ``size`` words are compared by hash. Repeated windows that touch or overlap join
+into maximal repeats. A passage stays in the document with the smallest id that has it.
 
-Equal surroundings of a seed are compared once, whatever the number of copies,
+Equal surroundings of an anchor are compared once, whatever the number of copies,
 so thousands of copies of a page cost one comparison and no pairs.
 """
 
