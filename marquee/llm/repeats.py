@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from marquee.llm.hot_keys import join_counted, stored
 from marquee.llm.texts import BYTE_VALUES, Block, blocks, range_hashes, window_starts, word_hashes, words
 
-_PLACE = np.uint64((1 << 20) - 1)
-
 SEGMENTS = "anchor bigint, segment bigint, id bigint, start bigint, n bigint"
 
 
+STRETCH = 1 << 19
+"""A long text is worked on in overlapping stretches with so many windows each."""
+_PLACE = np.uint64((1 << 20) - 1)  # room for every place in a stretch and the window after it
+
+
 def units(block: Block, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit value per word or byte of a block, and where each text's units start."""
     if by_word:
@@ -49,16 +52,25 @@ def sliding_minimum(x: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (size - done)], x[size - done:]) if size > done else x
 
 
-def segments(values: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Anchor hash, segment hash, first window and number of windows of each segment."""
+def segments(values: np.ndarray, first: np.ndarray, size: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchor hash, segment hash, first window and number of windows of each segment,
+    stretch by stretch. ``values`` are 64-bit units or plain bytes."""
+    for begin in range(0, max(len(values), 1), STRETCH):
+        part = values[begin:begin + STRETCH + size - 1]
+        if part.dtype == np.uint8:
+            part = BYTE_VALUES[part]
+        found = _stretch_segments(part, np.clip(first - begin, 0, len(part)), size, gram)
+        yield (*found[:2], found[2] + begin, found[3])
+
+
+def _stretch_segments(values: np.ndarray, first: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, ...]:
     starts = window_starts(first, size)
     if not len(starts):
         return (np.zeros(0, np.uint64), np.zeros(0, np.uint64), starts, starts)
     at = np.arange(len(values) - gram + 1)
     grams = range_hashes(values, at, at + gram)
     # The place in the low bits lets the leftmost of equal grams win and tells where it is.
-    lowest = sliding_minimum(grams & ~_PLACE | at.astype(np.uint64) & _PLACE, size - gram + 1)[starts] & _PLACE
-    anchor = starts + ((lowest.astype(np.int64) - starts) & int(_PLACE))
+    anchor = (sliding_minimum(grams & ~_PLACE | at.astype(np.uint64), size - gram + 1)[starts] & _PLACE).astype(np.int64)
     begin = np.flatnonzero(np.diff(anchor, prepend=-1))
     counts = np.diff(begin, append=len(starts))
     begins = starts[begin]
@@ -70,12 +82,12 @@ def text_segments(docs: DataFrame, id_column: str, text: str, size: int, gram: i
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for block in blocks(batch.column(1)):
-                values, first = units(block, by_word)
-                anchor, segment, start, n = segments(values, first, size, gram)
-                owner = np.searchsorted(first, start, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.astype(np.int64)) for x in (anchor.view(np.int64), segment.view(np.int64), ids[block.first + owner], start - first[owner], n)],
-                    ["anchor", "segment", "id", "start", "n"])
+                values, first = units(block, True) if by_word else (block.data, block.offsets)
+                for anchor, segment, start, n in segments(values, first, size, gram):
+                    owner = np.searchsorted(first, start, "right") - 1
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x.astype(np.int64)) for x in (anchor.view(np.int64), segment.view(np.int64), ids[block.first + owner], start - first[owner], n)],
+                        ["anchor", "segment", "id", "start", "n"])
 
     return docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), text).mapInArrow(cut, SEGMENTS)
 
