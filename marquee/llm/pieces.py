@@ -20,12 +20,12 @@ uses for a blank, comes back as one. Nulls are encoded as empty texts.
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marquee.llm.texts import Block, blocks
@@ -33,6 +33,8 @@ from marquee.llm.tokens import tokenizer_file
 from marquee.llm.units import UnitMemo, take_ranges
 
 BLANK = "▁"
+MOST_PAIRS = 1 << 17
+"""Pairs of neighbouring pieces that a worker remembers before it starts afresh."""
 
 
 class PieceModel:
@@ -78,7 +80,7 @@ class PieceModel:
     def _neighbours(self, left: str, right: str) -> bool:
         legal = self._legal.get((left, right))
         if legal is None:
-            if len(self._legal) > 1 << 20:
+            if len(self._legal) > MOST_PAIRS:
                 self._legal.clear()
             legal = self._legal[left, right] = self._merged(left + right) == [left, right]
         return legal
@@ -168,12 +170,9 @@ def encode_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", t
     return docs.select(id_column, text).mapInArrow(encode, f"`{id_column}` {id_type}, ids array<int>")
 
 
-def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id", keep_ids: bool = False) -> DataFrame:
-    """The way back: per row its id and ``text``, with ``keep_ids`` also its ``ids``.
-    Null ``ids`` give an empty text."""
+def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id") -> DataFrame:
+    """The way back: per row its id and ``text``. Null ``ids`` give an empty text."""
     id_type = encoded.schema[id_column].dataType.simpleString()
-    kept = [0, 1] if keep_ids else [0]
-    names = [[id_column, "ids"][i] for i in kept] + ["text"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
@@ -184,17 +183,28 @@ def decode_pieces(encoded: DataFrame, model_path: str, id_column: str = "doc_id"
                 counts = np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 bounds = np.concatenate(([0], np.cumsum(counts)))
                 texts = model.decode(lists.flatten().to_numpy(), bounds)
-                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(texts, pa.binary()).cast(pa.string())], names)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary()).cast(pa.string())], [id_column, "text"])
 
-    schema = f"`{id_column}` {id_type}, {'ids array<int>, ' if keep_ids else ''}text string"
-    return encoded.select(id_column, "ids").mapInArrow(decode, schema)
+    return encoded.select(id_column, "ids").mapInArrow(decode, f"`{id_column}` {id_type}, text string")
 
 
 def encode_and_decode(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its id, ``ids``, and ``decoded_sha256``, a digest of the text that
-    these ids give back, which tells whether encoding has kept the text."""
-    decoded = decode_pieces(encode_pieces(docs, model_path, id_column, text), model_path, id_column, keep_ids=True)
-    return decoded.select(id_column, "ids", F.sha2("text", 256).alias("decoded_sha256"))
+    these ids give back, which tells whether encoding has kept the text. Both ways
+    run in one worker, so ids do not travel between them."""
+    id_type = docs.schema[id_column].dataType.simpleString()
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(model_path)
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                ids, bounds = model.encode_block(block)
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+                digests = [hashlib.sha256(t).hexdigest() for t in model.decode(ids, bounds)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), lists, pa.array(digests, pa.string())], [id_column, "ids", "decoded_sha256"])
+
+    return docs.select(id_column, text).mapInArrow(there_and_back, f"`{id_column}` {id_type}, ids array<int>, decoded_sha256 string")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,8 @@ from marquee.llm.units import UnitMemo
 CHUNK_CHARS = 1 << 16
 """Texts with more characters than this are encoded in overlapping chunks."""
 OVERLAP_CHARS = 256
+JOINED_UNITS = 4096
+"""Units given to the library in one call."""
 
 _BLANK, _BREAK = 0x20, 0x0A
 # First bytes of visible characters: no ASCII blank or control, and no lead byte
@@ -66,7 +68,36 @@ class UnitEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.memo = UnitMemo(lambda units: [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)])
+        special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        spelled = self.tokenizer.get_vocab(with_added_tokens=False)  # one character stands for one byte
+        self.id_bytes = np.zeros(1 + max([*spelled.values(), *special]), dtype=np.int64)
+        for token, i in spelled.items():
+            self.id_bytes[i] = len(token)
+        for i, size in special.items():
+            self.id_bytes[i] = size
+        self.memo = UnitMemo(self.encode_units)
+
+    def encode_units(self, units: list[str]) -> list[list[int]]:
+        """The ids of each unit. Units that begin with a blank before a visible
+        ASCII character never join what stands before them, so many of them are
+        encoded as one text and their ids told apart by the bytes they spell."""
+        joined = [k for k, u in enumerate(units) if len(u) > 1 and u[0] == " " and "!" <= u[1] <= "~"]
+        out: list[list[int]] = [[] for _ in units]
+        for at in range(0, len(joined), JOINED_UNITS):
+            part = joined[at:at + JOINED_UNITS]
+            ids = self.tokenizer.encode("".join([units[k] for k in part]), add_special_tokens=False).ids
+            ends = np.cumsum([len(units[k].encode()) for k in part])
+            spelled = np.cumsum(self.id_bytes[ids])
+            stops = np.searchsorted(spelled, ends) + 1
+            if not np.array_equal(spelled[stops - 1], ends):
+                raise ValueError("tokens cross a word start; the tokenizer is not byte-level BPE")
+            begin = 0
+            for k, stop in zip(part, stops.tolist()):
+                out[k], begin = ids[begin:stop], stop
+        alone = sorted(set(range(len(units))).difference(joined))
+        for k, e in zip(alone, self.tokenizer.encode_batch_fast([units[k] for k in alone], add_special_tokens=False)):
+            out[k] = e.ids
+        return out
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and where those of each text start and end."""

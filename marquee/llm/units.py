@@ -14,8 +14,11 @@ import numpy as np
 
 from marquee.llm.texts import BYTE_VALUES, range_hashes
 
-MEMO_UNITS = 1 << 20
-"""Distinct units a worker remembers before it starts afresh; bounds its memory."""
+MEMO_BYTES = 48 << 20
+"""A worker that remembers units of this many bytes in all starts afresh."""
+LONGEST_UNIT = 64
+"""Units of more bytes are encoded each time: they hardly ever come again, and
+text without blanks is one long unit."""
 
 
 def take_ranges(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -27,18 +30,25 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> n
 class UnitMemo:
     """Token ids by unit. ``encode`` gives the ids of each of a list of units."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = MEMO_UNITS):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = MEMO_BYTES):
         self._encode, self._limit = encode, limit
         self._forget()
 
     def _forget(self) -> None:
-        self._slots: dict[int, int] = {}
+        self._keys = np.zeros(0, dtype=np.uint64)  # sorted unit hashes, and the slot of each
+        self._slots = np.zeros(0, dtype=np.int32)
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._ends = np.zeros(1 << 14, dtype=np.int64)  # unit k has ids ends[k] .. ends[k+1]
 
-    def _remember(self, keys: list[int], units: list[str]) -> None:
-        ids = self._encode(units)
-        known = len(self._slots)
+    @property
+    def size(self) -> int:
+        """Bytes held, without room kept for growth."""
+        known = len(self._keys)
+        return 20 * known + 4 * int(self._ends[known])
+
+    def _remember(self, keys: np.ndarray, place: np.ndarray, ids: list[list[int]]) -> None:
+        """Add the ids of new units; ``place`` says where their sorted keys belong."""
+        known = len(self._keys)
         ends = self._ends[known] + np.cumsum([len(x) for x in ids])
         while len(self._ends) <= known + len(keys):
             self._ends = np.resize(self._ends, 2 * len(self._ends))
@@ -46,20 +56,46 @@ class UnitMemo:
             self._ids = np.resize(self._ids, 2 * len(self._ids))
         self._ids[self._ends[known]:ends[-1]] = [i for x in ids for i in x]
         self._ends[known + 1:known + 1 + len(keys)] = ends
-        self._slots.update(zip(keys, range(known, known + len(keys))))
+        self._keys = np.insert(self._keys, place, keys)
+        self._slots = np.insert(self._slots, place, np.arange(known, known + len(keys), dtype=np.int32))
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the units ``data[bounds[k]:bounds[k+1]]``, and where each unit's ids start."""
-        starts, ends = bounds[:-1], bounds[1:]
+        raw = data.tobytes()
+        long = np.flatnonzero(np.diff(bounds) > LONGEST_UNIT)
+        if len(long):
+            return self._encode_with_long(data, raw, bounds, long)
+        return self._encode_short(data, raw, bounds[:-1], bounds[1:])
+
+    def _encode_short(self, data: np.ndarray, raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         keys, first, unit = np.unique(range_hashes(BYTE_VALUES[data], starts, ends), return_index=True, return_inverse=True)
-        if len(self._slots) + len(keys) > self._limit:
+        if self.size > self._limit:
             self._forget()
-        names = keys.tolist()
-        new = [k for k, key in enumerate(names) if key not in self._slots]
-        if new:
-            raw = data.tobytes()
-            self._remember([names[k] for k in new],
-                           [raw[starts[first[k]]:ends[first[k]]].decode("utf-8", "replace") for k in new])
-        slots = np.fromiter(map(self._slots.__getitem__, names), np.int64, len(names))[unit]
+        place = np.searchsorted(self._keys, keys)
+        new = np.ones(len(keys), dtype=bool)
+        inside = place < len(self._keys)
+        new[inside] = self._keys[place[inside]] != keys[inside]
+        if new.any():
+            units = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            self._remember(keys[new], place[new], self._encode(units))
+            place = np.searchsorted(self._keys, keys)
+        slots = self._slots[place][unit]
         counts = self._ends[slots + 1] - self._ends[slots]
         return take_ranges(self._ids, self._ends[slots], counts), np.concatenate(([0], np.cumsum(counts)))
+
+    def _encode_with_long(self, data: np.ndarray, raw: bytes, bounds: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, where the units at ``long`` are encoded but not remembered."""
+        short = np.ones(len(bounds) - 1, dtype=bool)
+        short[long] = False
+        known, starts = self._encode_short(data, raw, bounds[:-1][short], bounds[1:][short])
+        apart = self._encode([raw[bounds[k]:bounds[k + 1]].decode("utf-8", "replace") for k in long.tolist()])
+        sizes = np.zeros(len(short), dtype=np.int64)
+        sizes[short] = np.diff(starts)
+        sizes[long] = [len(x) for x in apart]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        out = np.zeros(ends[-1], dtype=np.uint32)
+        out[np.repeat(short, sizes)] = known
+        out[np.repeat(~short, sizes)] = [i for x in apart for i in x]
+        return out, ends

@@ -19,6 +19,8 @@ from tokenizers import Tokenizer
 
 from marquee.llm import (decontamination, near_duplicates, passages, pieces, quality_rules, suffix_array, suffix_dedup, token_files,
                          tokens, toxicity, url_rules)
+from marquee.llm.texts import blocks
+from marquee.llm.units import UnitMemo
 from marquee.session import fresh_folder
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -85,6 +87,29 @@ def test_chunks_are_spliced_where_both_sides_agree():
         assert units[0][1].tolist() == whole
 
 
+def test_text_without_blanks_is_not_remembered():
+    """Each text is one long unit, so nothing of it may stay in the worker."""
+    r = random.Random(4)
+    coder = tokens.UnitEncoder(tokens.tokenizer_file(BPE))
+    texts = ["".join(chr(r.randrange(0x4E00, 0x9F00)) for _ in range(60)) for _ in range(20_000)]
+    for at in range(0, len(texts), 1000):
+        for block in blocks(pa.array(texts[at:at + 1000])):
+            ids, bounds = coder.encode(block)
+    assert ids[bounds[-2]:].tolist() == coder.tokenizer.encode(texts[-1]).ids
+    assert coder.memo.size < 1000
+
+
+def test_a_full_memo_starts_afresh():
+    path = tokens.tokenizer_file(BPE)
+    library, coder = Tokenizer.from_file(path), tokens.UnitEncoder(path)
+    coder.memo = UnitMemo(coder.encode_units, limit=500)
+    for i in range(40):
+        text = " ".join(f"word{i}{j} é{j}" for j in range(30)) + " <|endoftext|>"
+        (block,) = blocks(pa.array([text]))
+        assert coder.encode(block)[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert coder.memo.size < 4000
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path, folder = tokens.tokenizer_file(BPE), fresh_folder(spark, "ids")
     library = Tokenizer.from_file(path)
@@ -244,6 +269,18 @@ def test_repeated_strings_go_everywhere(docs, rows, monkeypatch, most_variants):
     assert got == want
 
 
+def test_a_short_period_is_found_anywhere_in_a_long_text(spark):
+    """The text is random but for a string of period 130 on either side of each of the places."""
+    r, places = random.Random(9), (1 << 19, 1 << 20)
+    text = bytearray(r.choices(b"abcdefghijklmnopqrstuvwxyz", k=1_100_000))
+    for place in places:
+        text[place - 170:place + 171] = bytes(r.choices(b"ABCDEFGH", k=130)) * 2 + b"-" * 81
+        text[place + 90:place + 171] = text[place - 170:place - 89]
+    docs = spark.createDataFrame([(1, text.decode()), (2, "short")], "doc_id bigint, text string")
+    got = _by_id(suffix_dedup.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans"))
+    assert got == {1: (len(text), 341 * len(places), len(places)), 2: (5, 0, 0)}
+
+
 def test_suffix_arrays():
     r = random.Random(3)
     for _ in range(200):
