@@ -30,7 +30,7 @@ from sentencepiece import SentencePieceProcessor
 
 from marquee.llm.texts import Block, blocks
 from marquee.llm.tokens import tokenizer_file
-from marquee.llm.units import UnitMemo, take_ranges
+from marquee.llm.units import UnitMemo, joined, take_ranges
 
 BLANK = "▁"
 MOST_PAIRS = 1 << 17
@@ -60,7 +60,7 @@ class PieceModel:
         self.spelling = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelling_size = np.array([len(s) for s in spelled])
         self.spelling_start = np.cumsum(self.spelling_size) - self.spelling_size
-        self.memo = UnitMemo(lambda units: [self.encode(u.replace(" ", BLANK)) for u in units])
+        self.memo = UnitMemo(lambda units: joined([self.encode(u.decode("utf-8", "replace").replace(" ", BLANK)) for u in units]))
 
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short text."""

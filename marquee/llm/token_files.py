@@ -36,7 +36,9 @@ from marquee.llm.tokens import encode_texts, tokenizer_file
 from marquee.session import fresh_folder
 
 SAMPLE_DOCS = 1000
-"""Documents whose ids train the dictionary, picked by a hash of their id."""
+"""About how many documents' ids train the dictionary, picked by a hash of their id."""
+SAMPLE_BYTES = 32 << 10
+"""What of a document's ids goes into the sample."""
 DICTIONARY_BYTES = 32 << 10
 LEVEL = 1
 
@@ -59,15 +61,16 @@ def _with_end(ids: np.ndarray, end_id: int) -> bytes:
 
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, id_column: str, text: str) -> bytes:
     """A dictionary from a bounded sample; empty if there is too little to learn from."""
-    picked = docs.select(id_column, text).orderBy(F.xxhash64(id_column), id_column, text).limit(SAMPLE_DOCS)
+    one_in = max(1, docs.select(id_column).count() // SAMPLE_DOCS)
+    picked = docs.where(F.pmod(F.xxhash64(id_column), F.lit(one_in)) == 0).select(id_column, text)
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, ids, bounds in encode_texts(batch.column(1), tokenizer_path):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_with_end(ids[a:b], end_id) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["ids"])
+                    [pa.array([_with_end(ids[a:b], end_id)[:SAMPLE_BYTES] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["ids"])
 
-    samples = [bytes(r.ids)[:DICTIONARY_BYTES] for r in picked.mapInArrow(serialize, "ids binary").collect()]
+    samples = sorted(bytes(r.ids) for r in picked.mapInArrow(serialize, "ids binary").collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from marquee.llm.texts import Block, blocks
-from marquee.llm.units import UnitMemo
+from marquee.llm.units import UnitMemo, interleaved, joined
 
 CHUNK_CHARS = 1 << 16
 """Texts with more characters than this are encoded in overlapping chunks."""
@@ -77,27 +77,25 @@ class UnitEncoder:
             self.id_bytes[i] = size
         self.memo = UnitMemo(self.encode_units)
 
-    def encode_units(self, units: list[str]) -> list[list[int]]:
-        """The ids of each unit. Units that begin with a blank before a visible
-        ASCII character never join what stands before them, so many of them are
+    def encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some units, and how many each has. Units that begin with a blank before
+        a visible ASCII character never join what stands before them, so many of them are
         encoded as one text and their ids told apart by the bytes they spell."""
-        joined = [k for k, u in enumerate(units) if len(u) > 1 and u[0] == " " and "!" <= u[1] <= "~"]
-        out: list[list[int]] = [[] for _ in units]
-        for at in range(0, len(joined), JOINED_UNITS):
-            part = joined[at:at + JOINED_UNITS]
-            ids = self.tokenizer.encode("".join([units[k] for k in part]), add_special_tokens=False).ids
-            ends = np.cumsum([len(units[k].encode()) for k in part])
-            spelled = np.cumsum(self.id_bytes[ids])
+        apart = np.array([u[:1] == b" " and b"!" <= u[1:2] <= b"~" for u in units], dtype=bool)
+        rows = [units[k] for k in np.flatnonzero(apart)]
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(rows), JOINED_UNITS):
+            part = rows[at:at + JOINED_UNITS]
+            found = np.array(self.tokenizer.encode(b"".join(part).decode("utf-8", "replace"), add_special_tokens=False).ids, dtype=np.uint32)
+            ends, spelled = np.cumsum([len(u) for u in part]), np.cumsum(self.id_bytes[found])
             stops = np.searchsorted(spelled, ends) + 1
             if not np.array_equal(spelled[stops - 1], ends):
                 raise ValueError("tokens cross a word start; the tokenizer is not byte-level BPE")
-            begin = 0
-            for k, stop in zip(part, stops.tolist()):
-                out[k], begin = ids[begin:stop], stop
-        alone = sorted(set(range(len(units))).difference(joined))
-        for k, e in zip(alone, self.tokenizer.encode_batch_fast([units[k] for k in alone], add_special_tokens=False)):
-            out[k] = e.ids
-        return out
+            ids.append(found)
+            counts.append(np.diff(stops, prepend=0))
+        others = [units[k].decode("utf-8", "replace") for k in np.flatnonzero(~apart)]
+        return interleaved(apart, (np.concatenate(ids), np.concatenate(counts)),
+                           joined([e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]))
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and where those of each text start and end."""

@@ -27,10 +27,25 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> n
     return values[np.arange(counts.sum()) + np.repeat(starts - before, counts)]
 
 
+def joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of some lists, and how many each has."""
+    return np.array([i for x in lists for i in x], dtype=np.uint32), np.array([len(x) for x in lists], dtype=np.int64)
+
+
+def interleaved(chosen: np.ndarray, ours: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and counts of a row of units, of which those ``chosen`` are ``ours`` and the rest ``others``."""
+    counts = np.zeros(len(chosen), dtype=np.int64)
+    counts[chosen], counts[~chosen] = ours[1], others[1]
+    ids = np.zeros(counts.sum(), dtype=np.uint32)
+    place = np.repeat(chosen, counts)
+    ids[place], ids[~place] = ours[0], others[0]
+    return ids, counts
+
+
 class UnitMemo:
-    """Token ids by unit. ``encode`` gives the ids of each of a list of units."""
+    """Token ids by unit. ``encode`` gives all ids of a list of UTF-8 units, and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = MEMO_BYTES):
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = MEMO_BYTES):
         self._encode, self._limit = encode, limit
         self._forget()
 
@@ -46,15 +61,15 @@ class UnitMemo:
         known = len(self._keys)
         return 20 * known + 4 * int(self._ends[known])
 
-    def _remember(self, keys: np.ndarray, place: np.ndarray, ids: list[list[int]]) -> None:
+    def _remember(self, keys: np.ndarray, place: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
         """Add the ids of new units; ``place`` says where their sorted keys belong."""
         known = len(self._keys)
-        ends = self._ends[known] + np.cumsum([len(x) for x in ids])
+        ends = self._ends[known] + np.cumsum(counts)
         while len(self._ends) <= known + len(keys):
             self._ends = np.resize(self._ends, 2 * len(self._ends))
         while len(self._ids) < ends[-1]:
             self._ids = np.resize(self._ids, 2 * len(self._ids))
-        self._ids[self._ends[known]:ends[-1]] = [i for x in ids for i in x]
+        self._ids[self._ends[known]:ends[-1]] = ids
         self._ends[known + 1:known + 1 + len(keys)] = ends
         self._keys = np.insert(self._keys, place, keys)
         self._slots = np.insert(self._slots, place, np.arange(known, known + len(keys), dtype=np.int32))
@@ -78,8 +93,8 @@ class UnitMemo:
         inside = place < len(self._keys)
         new[inside] = self._keys[place[inside]] != keys[inside]
         if new.any():
-            units = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            self._remember(keys[new], place[new], self._encode(units))
+            units = [raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+            self._remember(keys[new], place[new], *self._encode(units))
             place = np.searchsorted(self._keys, keys)
         slots = self._slots[place][unit]
         counts = self._ends[slots + 1] - self._ends[slots]
@@ -90,12 +105,5 @@ class UnitMemo:
         short = np.ones(len(bounds) - 1, dtype=bool)
         short[long] = False
         known, starts = self._encode_short(data, raw, bounds[:-1][short], bounds[1:][short])
-        apart = self._encode([raw[bounds[k]:bounds[k + 1]].decode("utf-8", "replace") for k in long.tolist()])
-        sizes = np.zeros(len(short), dtype=np.int64)
-        sizes[short] = np.diff(starts)
-        sizes[long] = [len(x) for x in apart]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        out = np.zeros(ends[-1], dtype=np.uint32)
-        out[np.repeat(short, sizes)] = known
-        out[np.repeat(~short, sizes)] = [i for x in apart for i in x]
-        return out, ends
+        ids, counts = interleaved(short, (known, np.diff(starts)), self._encode([raw[bounds[k]:bounds[k + 1]] for k in long.tolist()]))
+        return ids, np.concatenate(([0], np.cumsum(counts)))
