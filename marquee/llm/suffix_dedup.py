@@ -16,9 +16,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,9 +96,11 @@ def _compare_shards(rows: DataFrame, size: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES, id_column: str = "doc_id",
-                   text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+                   text: str = "text", carry: tuple[str, ...] = (), as_text: bool = False) -> DataFrame:
     """Per row: its id, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_bytes`` and,
-    if any columns are to be carried along, ``rest`` with them.
+    if any columns are to be carried along, ``rest`` with them. With ``as_text``,
+    ``kept_text`` takes the place of ``kept_bytes``: characters of which a cut left
+    only some bytes are gone from it.
 
     Every byte covered by a string of ``size`` bytes that also starts anywhere
     else, in the same text or another, is removed, so no copy remains. Null
@@ -117,6 +118,8 @@ def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES, anchor: int = ANCH
     grouped = join_counted(windows, counts, "window").select("id", "start", one)
     places = copied.unionByName(sorted_out).unionByName(grouped).select("id", F.struct("start", "n").alias("place"))
 
+    kept_name = "kept_text" if as_text else "kept_bytes"
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
@@ -128,27 +131,19 @@ def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES, anchor: int = ANCH
                     kept = b"".join([whole[a:b] for a, b in zip(ends, [*(begin for begin, _ in runs), len(whole)])])
                     rows.append((len(whole), len(whole) - len(kept), len(runs), kept))
                 n_bytes, removed, spans, kept = zip(*rows)
+                if as_text:
+                    kept = [k.decode("utf-8", "ignore") for k in kept]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(n_bytes, pa.int64()), pa.array(removed, pa.int64()),
-                     pa.array(spans, pa.int64()), pa.array(kept, pa.binary()),
+                     pa.array(spans, pa.int64()), pa.array(kept, pa.string() if as_text else pa.binary()),
                      *(c.slice(block.first, len(block)) for c in batch.columns[3:])],
-                    ["id", "n_bytes", "n_removed", "n_spans", "kept_bytes", *batch.schema.names[3:]])
+                    ["id", "n_bytes", "n_removed", "n_spans", kept_name, *batch.schema.names[3:]])
 
     placed = with_places(docs, places, id_column, text, "left", carry)
-    schema = T.StructType.fromDDL("id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary")
+    schema = T.StructType.fromDDL(f"id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, {kept_name} {'string' if as_text else 'binary'}")
     return placed.mapInArrow(cut, T.StructType(schema.fields + placed.schema.fields[3:])).withColumnRenamed("id", id_column)
 
 
-def whole_characters(kept: str) -> Column:
-    """A binary column as text, without characters of which a cut left only some bytes."""
-
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    return decode(kept)
-
-
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of every document occur elsewhere too, and a digest of the rest."""
     return remove_repeats(spark.read.parquet(f"{folder}/documents.parquet")).select(
