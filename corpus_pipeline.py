@@ -31,7 +31,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut strings of 200 bytes and more that also occur elsewhere; ``n_chars`` is counted anew."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = suffix_dedup.remove_repeats(docs, carry=others).withColumn("text", suffix_dedup.whole_characters("kept_bytes"))
+    cut = suffix_dedup.remove_repeats(docs, carry=others, as_text=True).withColumnRenamed("kept_text", "text")
     columns = {"n_chars": F.length("text")} | {c: F.col(f"rest.`{c}`") for c in others}
     return cut.select(*[columns.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
