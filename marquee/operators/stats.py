@@ -12,9 +12,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import at_most_rows
 from marquee.session import shared_root
 
 WHISKER = 1.5
+# So many different values fit one task.
+FEW_VALUES = 1_000_000
 
 
 def _empty(spark, schema: str) -> DataFrame:
@@ -115,20 +118,58 @@ def kernel_density(df: DataFrame, value: str, points: int = 200, bins: int = 30,
     )
 
 
-def _quartile_stats(df: DataFrame, groups: list[str], value: str, whis: float, weight: str | None):
+def ranked_counts(counted: DataFrame, groups: list[str], value: str, count: str = "_c") -> DataFrame:
+    """Value counts with ``_below``: how many rows of the group lie before each value in order.
+
+    ``counted`` has one row per group and value. It is dealt out by range of group
+    and value, so a group of any size is spread over tasks; each adds up its own
+    part, and what lies in the parts before it comes from a table of the parts."""
+    shared_root(counted.sparkSession)
+    order = [*groups, value]
+    parts = counted.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy(*groups, "_part").agg(F.sum(count).alias("_sum")).withColumn("_ahead", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+    inside = Window.partitionBy(*groups, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    running = parts.withColumn("_inside", F.coalesce(F.sum(count).over(inside), F.lit(0)))
+    joined = _join_groups(running, sums.drop("_sum"), [*groups, "_part"])
+    return joined.withColumn("_below", F.col("_ahead") + F.col("_inside")).select(*groups, value, count, "_below")
+
+
+def _many_value_quartiles(counted: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """``n, q1, median, q3`` per group from running totals: only the values on either
+    side of a quartile are picked, so no task holds a group."""
+    ranked = ranked_counts(counted, groups, value)
+    sizes = counted.groupBy(*groups).agg(F.sum("_c").alias("n"))
+    picked, quartiles = [], []
+    for i, share in enumerate((0.25, 0.5, 0.75)):
+        at = (F.col("n") - 1) * F.lit(share)
+        for side, rank in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+            holds = (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_c"))
+            picked.append(F.max(F.when(holds, F.col(value))).alias(f"_{side}{i}"))
+        part = at - F.floor(at)
+        quartiles.append((F.col(f"_lo{i}") * (1 - part) + F.col(f"_hi{i}") * part).alias(("q1", "median", "q3")[i]))
+    found = _join_groups(ranked, sizes, groups).groupBy(*groups).agg(F.first("n").alias("n"), *picked)
+    return found.select(*groups, "n", *quartiles)
+
+
+def _quartile_stats(df: DataFrame, groups: list[str], value: str, whis: float, weight: str | None, few_values: int = FEW_VALUES):
     """Per-group value counts and quartiles.
 
-    Values are counted per (group, value) first, so the exact percentile
-    aggregate holds one entry per distinct value, never every row.
-    """
+    Values are counted per (group, value) first. Up to ``few_values`` of these
+    counts go to the exact percentile aggregate, which holds a group in one task;
+    more are ranked by running totals."""
+    shared_root(df.sparkSession)
     counted = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
-               .agg(_rows(weight).alias("_c")))
-    q = counted.groupBy(*groups).agg(
-        F.sum("_c").alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_c")).alias("_q"),
-    )
-    q = q.select(*groups, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+               .agg(_rows(weight).alias("_c")).checkpoint())
+    if at_most_rows(counted, few_values):
+        q = counted.groupBy(*groups).agg(
+            F.sum("_c").alias("n"),
+            F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_c")).alias("_q"),
+        )
+        q = q.select(*groups, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
+                     F.col("_q")[2].alias("q3"))
+    else:
+        q = _many_value_quartiles(counted, groups, value)
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lf", F.col("q1") - F.lit(whis) * iqr).withColumn("_hf", F.col("q3") + F.lit(whis) * iqr)
     return counted, q
@@ -147,7 +188,7 @@ def _join_groups(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFr
 
 
 def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHISKER,
-                weight: str | None = None) -> DataFrame:
+                weight: str | None = None, few_values: int = FEW_VALUES) -> DataFrame:
     """Tukey box summary per group: ``n, q1, median, q3, whisker_lo,
     whisker_hi, n_outliers``.
 
@@ -156,7 +197,7 @@ def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHIS
     whiskers are exactly those outside the fences, so outliers are counted
     against the fences in the same pass.
     """
-    counted, q = _quartile_stats(df, groups, value, whis, weight)
+    counted, q = _quartile_stats(df, groups, value, whis, weight, few_values)
     j = _join_groups(counted, q, groups)
     v = F.col(value)
     agg = j.groupBy(*groups).agg(
@@ -171,10 +212,10 @@ def box_summary(df: DataFrame, groups: list[str], value: str, whis: float = WHIS
 
 
 def box_outliers(df: DataFrame, groups: list[str], value: str, whis: float = WHISKER,
-                 weight: str | None = None) -> DataFrame:
+                 weight: str | None = None, few_values: int = FEW_VALUES) -> DataFrame:
     """The values drawn as outlier points: one row per group and distinct
     value outside the whiskers, with how often it occurs."""
-    counted, q = _quartile_stats(df, groups, value, whis, weight)
+    counted, q = _quartile_stats(df, groups, value, whis, weight, few_values)
     j = _join_groups(counted, q, groups)
     v = F.col(value)
     return (j.where((v < F.col("_lf")) | (v > F.col("_hf")))
