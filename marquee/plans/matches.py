@@ -104,7 +104,7 @@ _LAST_RATINGS_CTE = (
     "QUALIFY row_number() OVER (PARTITION BY tconst ORDER BY place DESC) = 1)"
 )
 
-_BEST_MATCH_CTE = (
+BEST_MATCH_CTE = (
     f"{PROCESSED_SQL}, {_LAST_RATINGS_CTE}, "
     "shows AS (SELECT DISTINCT show_id, type, title, release_year FROM catalog), "
     "candidates AS (SELECT s.show_id, b.tconst, b.primaryTitle, abs(s.release_year - b.startYear) AS year_gap, r.averageRating, r.numVotes "
@@ -117,10 +117,10 @@ _BEST_MATCH_CTE = (
     "coalesce(n, 0)::BIGINT AS n_candidates FROM shows s LEFT JOIN ranked r ON r.show_id = s.show_id AND k = 1)"
 )
 
-CATALOG_BEST_MATCH_SQL = f"WITH {_BEST_MATCH_CTE} SELECT * FROM matches"
+CATALOG_BEST_MATCH_SQL = f"WITH {BEST_MATCH_CTE} SELECT * FROM matches"
 
 CATALOG_PEOPLE_RATINGS_SQL = (
-    f"WITH {_BEST_MATCH_CTE}, pieces AS (SELECT show_id, 'director' AS role, unnest(string_split(director, ',')) AS p FROM catalog "
+    f"WITH {BEST_MATCH_CTE}, pieces AS (SELECT show_id, 'director' AS role, unnest(string_split(director, ',')) AS p FROM catalog "
     "UNION ALL SELECT show_id, 'cast', unnest(string_split(cast_names, ',')) FROM catalog), "
     r"credits AS (SELECT DISTINCT show_id, role, regexp_replace(p, '^[\s\x{a0}\x{3000}]+|[\s\x{a0}\x{3000}]+$', '', 'g') AS person FROM pieces) "
     "SELECT role, person, count(*)::BIGINT, count(averageRating)::BIGINT, avg(averageRating), "
