@@ -15,6 +15,8 @@ built; everything else stays lazy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,18 +103,22 @@ def merged_plan(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
 
 
 def merged_counts(spark: SparkSession, folder: str, columns) -> DataFrame:
+    """``count_merged`` of the raw tables in ``folder``."""
+    return count_merged(lambda source, wanted: processed(spark, folder, source, columns=wanted), merged_plan(spark, folder), columns)
+
+
+def count_merged(load: Callable[[str, set[str]], DataFrame], plan: list[tuple[str, str, str]], columns) -> DataFrame:
     """The merged table cut to ``columns``, as counts: each row stands for
     ``MERGED_ROWS`` merged rows. Equal values may come on several rows.
+    ``load`` gives the processed frame of a source with at least the wanted columns.
 
     Every source is counted per title key and wanted value before it is joined.
     A title on very many rows then meets the other sources as a few counted
     rows, and its fan-out is multiplied instead of built.
     """
-    plan = merged_plan(spark, folder)
-
     def source(name: str, *keys: str) -> DataFrame:
         final = {o: f for s, o, f in plan if s == name and f in columns and (name, o) != ("ratings", ID)}
-        df = processed(spark, folder, name, columns={*final, *keys, *filter(None, [TITLE_COLUMN.get(name)])})
+        df = load(name, {*final, *keys, *filter(None, [TITLE_COLUMN.get(name)])})
         key = [match_key(TITLE_COLUMN[name]).alias(KEY)] if name in TITLE_COLUMN else []
         return df.select(*key, *[F.col(k).alias(f"_{k}") for k in keys], *[F.col(f"`{o}`").alias(f) for o, f in final.items()])
 
