@@ -86,7 +86,8 @@ class UnitEncoder:
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(rows), JOINED_UNITS):
             part = rows[at:at + JOINED_UNITS]
-            found = np.array(self.tokenizer.encode(b"".join(part).decode("utf-8", "replace"), add_special_tokens=False).ids, dtype=np.uint32)
+            (whole,) = self.tokenizer.encode_batch_fast([b"".join(part).decode("utf-8", "replace")], add_special_tokens=False)
+            found = np.array(whole.ids, dtype=np.uint32)
             ends, spelled = np.cumsum([len(u) for u in part]), np.cumsum(self.id_bytes[found])
             stops = np.searchsorted(spelled, ends) + 1
             if not np.array_equal(spelled[stops - 1], ends):
