@@ -44,7 +44,8 @@ def title_groups(catalog: DataFrame, metadata: DataFrame, basics: DataFrame) ->
     members, edges = member_edges(catalog, metadata, basics)
     comp = connected_components(edges, members)
     m = members.distinct().join(comp, "node")
-    g = m.groupBy("component").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the members of a frequent title meet it in several tasks.
+    g = m.groupBy("component").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size")).checkpoint()
     return (m.join(g.where(F.col("group_size") >= 2), "component")
             .select(F.col("node").alias("member"), "group_id", F.col("group_size").cast("long").alias("group_size")))
 

@@ -1,6 +1,7 @@
 import pytest
 
 from marquee.plans import merge, reports
+from marquee.session import fresh_folder
 from oracle import assert_same, duck
 
 CASES = [
@@ -32,3 +33,10 @@ def test_merge_matches_sql(spark, request, which):
 def test_merge_with_split_hot_keys_is_unchanged(spark, sf001):
     """Splitting every key with more than two right rows gives the same rows."""
     assert_same(merge.merged_from_raw(spark, sf001, hot_rows=2), duck(sf001), merge.MERGE_TITLES_SQL)
+
+
+def test_reports_without_their_columns_are_skipped(spark):
+    """There is a rating but no year, genres, title, type or id."""
+    merged = spark.createDataFrame([(5.0,), (7.5,), (None,)], "averageRating double")
+    got = {r.report: r.status for r in reports.run_reports(merged, fresh_folder(spark, "skipped")).collect()}
+    assert got == {**dict.fromkeys(reports.REPORTS, "skipped"), "rating_distribution": "written"}
