@@ -1,14 +1,23 @@
 """Find benchmark items inside documents, also where some words were changed.
 
 Comparing every document window with every item by edit distance is out of
-reach, so each item is cut into short parts, one more than the edits allowed. An
-edit touches one part at most. So wherever the edits are, a document that holds
-the item has one of its parts unchanged, and no item within the allowed edits is
-missed. Where a part stands, the words around it are first compared as a set with
-the item's, which rules out nearly all chance finds, and then by edit distance.
+reach. So texts are embedded by random walks: at each step a walk notes the word
+it stands on, and a random bit drawn for that word and step decides whether it
+moves on. Two walks that an edit put out of step soon fall into step again, so
+texts that differ by few edits agree in most of what their walks note.
 
-Documents are read once per ``ITEMS_PER_PASS`` items, which bounds what is
-broadcast, and nothing is shuffled.
+1. Some steps of each walk are sampled, and what they note is hashed into a key.
+   This is repeated with other bits and other steps.
+2. A walk over an item-sized window may stand on any word when a sampled step
+   comes, so keys are taken from every word of the item and of the text. An edit
+   at the start of a window then costs no more than one at its end.
+3. Where a text and an item share a key, the item-sized window around it is first
+   compared as a set of words, which rules out nearly all chance finds, and then by
+   exact edit distance.
+
+Items with the most edits allowed share a key with their copy in over 99.9% of
+cases, wherever the edits are. Documents are read once per ``PASS_BYTES`` of
+items, which bounds what is broadcast, and nothing is shuffled.
 
 Words are compared without regard to A-Z case and to punctuation at their end.
 """
@@ -16,7 +25,7 @@ Words are compared without regard to A-Z case and to punctuation at their end.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +37,14 @@ MAX_EDITS = 0.2
 """Edited words allowed, as a share of the item's words."""
 MIN_EDITED_WORDS = 8
 """Shorter items are only found unedited: with an edit, common phrases would pass for them."""
-ITEMS_PER_PASS = 50_000
+PASS_BYTES = 1 << 26
+"""Items searched in one pass over the documents take about this much memory."""
+
+ROUNDS = 8
+STEPS = 6
+SAMPLED_STEPS = 4
+KEY_WORDS = 3
+"""A key of an item must cover so many of its words: fewer are found in any text."""
 
 PAIRS_AT_ONCE = 1 << 16
 """About so many places are compared with items in one step, which bounds memory."""
@@ -36,10 +52,62 @@ PAIRS_AT_ONCE = 1 << 16
 _VALUES = FOLDED_VALUES.copy()
 _VALUES[list(b".,;:!?\"')]}")] = 0  # zero at the end of a word leaves its hash as it is
 
+_draw = np.random.default_rng(11)
+_WEIGHTS = np.zeros((ROUNDS, STEPS), np.uint64)  # zero where a step is not sampled
+for _weights in _WEIGHTS:
+    _weights[_draw.choice(STEPS, SAMPLED_STEPS, replace=False)] = _draw.integers(1, 2**63, SAMPLED_STEPS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 
-def allowed_edits(size: int) -> int:
+def allowed_edits(size: int, shortest: int = MIN_EDITED_WORDS) -> int:
     """How many words of an item of ``size`` words may be edited."""
-    return int(MAX_EDITS * size) if size >= MIN_EDITED_WORDS else 0
+    return int(MAX_EDITS * size) if size >= shortest else 0
+
+
+def _moves(hashes: np.ndarray, number: int, step: int) -> np.ndarray:
+    """Whether a walk of a round moves on from each word at a step: a bit of the word's hash."""
+    return (hashes & np.uint64(1 << (number * STEPS + step))) != 0
+
+
+def walk_keys(hashes: np.ndarray, number: int) -> np.ndarray:
+    """The key of the walk that starts at each word, in one round. All walks are followed at
+    once from their last step back: each goes on as the walk from its own or the next word does."""
+    keys = np.zeros(len(hashes) + 1, np.uint64)
+    for step in reversed(range(STEPS)):
+        keys[:-1] = np.where(_moves(hashes, number, step), keys[1:], keys[:-1])
+        if _WEIGHTS[number, step]:
+            keys[:-1] += hashes * _WEIGHTS[number, step]
+    return keys[:-1]
+
+
+def walk_places(hashes: np.ndarray, number: int) -> np.ndarray:
+    """The words each walk's key covers, as bits counted from the word where it starts."""
+    places = np.zeros(len(hashes) + 1, np.uint8)
+    for step in reversed(range(STEPS)):
+        places[:-1] = np.where(_moves(hashes, number, step), places[1:] << 1, places[:-1]) | bool(_WEIGHTS[number, step])
+    return places[:-1]
+
+
+class KeyTable:
+    """Finds the item words that stand behind a key."""
+
+    def __init__(self, keys: np.ndarray, words: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.words = keys[order], words[order].astype(np.int32)
+        self.shift = np.uint64(64 - 5 - len(keys).bit_length())
+        self.seen = np.zeros(1 << (64 - int(self.shift)), dtype=bool)  # tells most other keys apart at a glance
+        self.seen[keys >> self.shift] = True
+
+    def matches(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in ``keys`` and the item words that share their key, some at a time."""
+        hits = np.flatnonzero(self.seen[keys >> self.shift])
+        low, high = (np.searchsorted(self.keys, keys[hits], side) for side in ("left", "right"))
+        known = high > low
+        hits, low, counts = hits[known], low[known], (high - low)[known]
+        steps = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
+        for begin, end in pairwise([0, *steps.tolist(), len(hits)]):
+            if begin < end:
+                n = counts[begin:end]
+                yield np.repeat(hits[begin:end], n), self.words[np.arange(n.sum()) + np.repeat(low[begin:end] - np.cumsum(n) + n, n)]
 
 
 def edit_distance(item: list[int], text: list[int], anywhere: bool = False) -> tuple[int, int]:
@@ -70,9 +138,9 @@ def edit_distance(item: list[int], text: list[int], anywhere: bool = False) -> t
 
 
 class ItemIndex:
-    """Some items and the hashes of their parts."""
+    """Some items and the keys by which texts are searched for them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], shortest: int = MIN_EDITED_WORDS):
         texts = pa.array([text for _, text in items], pa.string())
         self.items: list[tuple[int, list[int]]] = []
         for block in blocks(texts):
@@ -83,30 +151,32 @@ class ItemIndex:
                 if any(own):  # not only punctuation
                     self.items.append((items[block.first + i][0], own))
         self.sizes = np.array([len(own) for _, own in self.items], np.int64)
-        self.allowed = np.array([allowed_edits(len(own)) for _, own in self.items], np.int64)
+        self.allowed = np.array([allowed_edits(len(own), shortest) for _, own in self.items], np.int64)
         self.holds = np.zeros((len(self.items), 1 << 10), dtype=bool)  # words of each item, by ten bits of their hash
         for number, (_, own) in enumerate(self.items):
             self.holds[number, np.array(own, np.uint64) >> np.uint64(54)] = True
-        self.tables = self._part_tables()
-
-    def _part_tables(self) -> dict[int, tuple[np.ndarray, ...]]:
-        """By length of the parts: their hashes in order, the item and the place in it of each, and a
-        table that tells most other hashes apart at a glance, with the shift that leads into it."""
-        parts = []
-        for number, (size, allowed) in enumerate(zip(self.sizes.tolist(), self.allowed.tolist())):
-            cuts = [size * i // (allowed + 1) for i in range(allowed + 2)]
-            parts += [(number, begin, end - begin) for begin, end in pairwise(cuts)]
-        number, place, length = np.array(parts, np.int64).reshape(-1, 3).T
-        begin = (np.cumsum(self.sizes) - self.sizes)[number] + place
-        hashes = range_hashes(np.array([word for _, own in self.items for word in own], np.uint64), begin, begin + length)
-        order = np.argsort(hashes)
-        tables = {}
-        for n in np.unique(length).tolist():
-            own = order[length[order] == n]
-            shift = np.uint64(64 - 5 - len(own).bit_length())
-            seen = np.zeros(1 << (64 - int(shift)), dtype=bool)
-            seen[hashes[own] >> shift] = True
-            tables[n] = hashes[own], number[own], place[own], seen, shift
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.owners = np.repeat(np.arange(len(self.items)), self.sizes)
+        hashes = np.array([word for _, own in self.items for word in own], np.uint64)
+        self.whole = self._whole_tables(hashes)
+        self.walks = self._walk_tables(hashes)
+
+    def _whole_tables(self, hashes: np.ndarray) -> dict[int, KeyTable]:
+        """Items that allow no edits, by their length."""
+        exact = self.first[self.allowed == 0]
+        lengths = self.sizes[self.allowed == 0]
+        keys = range_hashes(hashes, exact, exact + lengths)
+        return {n: KeyTable(keys[lengths == n], exact[lengths == n]) for n in np.unique(lengths).tolist()}
+
+    def _walk_tables(self, hashes: np.ndarray) -> list[KeyTable]:
+        """The keys of all other items, by round; walks that leave their item are left out."""
+        room = self.sizes[self.owners] - np.arange(len(hashes)) + self.first[self.owners]
+        edited = self.allowed[self.owners] > 0
+        tables = []
+        for number in range(ROUNDS if edited.any() else 0):
+            places = walk_places(hashes, number)
+            usable = np.flatnonzero(edited & (np.bitwise_count(places) >= KEY_WORDS) & (places < 1 << np.minimum(room, STEPS)))
+            tables.append(KeyTable(walk_keys(hashes, number)[usable], usable))
         return tables
 
     def _alike(self, hashes: np.ndarray, starts: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -120,35 +190,46 @@ class ItemIndex:
         return np.add.reduceat(known, first, dtype=np.int64) >= sizes - self.allowed[items]
 
     def candidates(self, hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int]]:
-        """Text, item and start of each window that has a part of the item in its place and most
+        """Text, item and start of each window that shares a key with the item, in its place, and most
         of its words, in order. A window may reach beyond its text, where the item's ends are missing."""
         out = set()
-        for length, (known, numbers, places, seen, shift) in self.tables.items():
-            at = window_starts(first, length)
-            values = range_hashes(hashes, at, at + length)
-            hits = np.flatnonzero(seen[values >> shift])
-            low, high = (np.searchsorted(known, values[hits], side) for side in ("left", "right"))
-            at, low, counts = at[hits][high > low], low[high > low], (high - low)[high > low]
-            steps = np.flatnonzero(np.diff(np.cumsum(counts) // PAIRS_AT_ONCE)) + 1
-            for begin, end in pairwise([0, *steps.tolist(), len(at)]):
-                if begin == end:
-                    continue
-                n = counts[begin:end]
-                entries = np.arange(n.sum()) + np.repeat(low[begin:end] - np.cumsum(n) + n, n)
-                found, items = np.repeat(at[begin:end], n), numbers[entries]
-                starts = found - places[entries]
-                alike = self._alike(hashes, starts, items)
-                owners = np.searchsorted(first, found[alike], "right") - 1
-                out.update(zip(owners.tolist(), items[alike].tolist(), starts[alike].tolist()))
+        for at, item_words in self._shared_keys(hashes, first):
+            items = self.owners[item_words]
+            starts = at - item_words + self.first[items]
+            alike = self._alike(hashes, starts, items)
+            owners = np.searchsorted(first, at[alike], "right") - 1
+            out.update(zip(owners.tolist(), items[alike].tolist(), starts[alike].tolist()))
         return sorted(out)
 
+    def _shared_keys(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for length, table in self.whole.items():
+            starts = window_starts(first, length)
+            for at, item_words in table.matches(range_hashes(hashes, starts, starts + length)):
+                yield starts[at], item_words
+        for number, table in enumerate(self.walks):
+            yield from table.matches(walk_keys(hashes, number))
+
+
+def passes(rows: Iterator[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """Items in parts that fill ``PASS_BYTES`` once they are indexed."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += (1 << 10) + 25 * len(row[1].encode())
+        if size >= PASS_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text: str = "text", item_id: str = "item_id",
-               item_text: str = "text") -> DataFrame:
+               item_text: str = "text", min_edited_words: int = MIN_EDITED_WORDS) -> DataFrame:
     """Per document and item found in it: both ids, ``edits`` (words changed, of the
     best match), ``first_word`` and ``n_words`` (where it lies).
 
-    Null texts hold nothing; null items and those without words are left out. Repeated items are
+    Up to a fifth of an item's words may be edited, from ``min_edited_words`` words on; shorter
+    items are only found as they are. Null texts hold nothing; null items and those without words are left out. Repeated items are
     found once for each id. Other columns are ignored. Without items the result is empty.
     """
     spark = docs.sparkSession
@@ -156,8 +237,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     schema = f"`{id_column}` {types[0]}, `{item_id}` {types[1]}, edits int, first_word bigint, n_words int"
     rows = ((r[0], r[1]) for r in items.select(item_id, item_text).dropna().distinct().toLocalIterator())
     out = spark.createDataFrame([], schema)
-    while part := list(islice(rows, ITEMS_PER_PASS)):
-        index = ItemIndex(part)
+    for part in passes(rows):
+        index = ItemIndex(part, min_edited_words)
         if not index.items:
             continue
         shared = spark.sparkContext.broadcast(index)

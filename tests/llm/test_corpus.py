@@ -337,6 +337,58 @@ def test_leaks_are_found_wherever_the_edits_are(spark):
     assert all(got[i][0] == n and got[i][1] <= most for i, (n, most) in enumerate(edits))
 
 
+def _fewest_edits(item, text):
+    """Edits between an item and the stretch of a text that is most like it."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        row, before = [i], row
+        for j, other in enumerate(text, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (word != other)))
+    return min(row)
+
+
+def test_leaks_equal_a_search_of_every_window(spark):
+    r = random.Random(15)
+    vocabulary = _vocabulary(r, 60)  # few words, so that parts of items also turn up by chance
+    say = lambda n: [r.choice(vocabulary) for _ in range(n)]
+    items = [say(n) for n in (8, 9, 12, 15, 21, 34, 50)] + [["same"] * 12]
+    texts = [say(80), [], ["same"] * 11, ["same"] * 9]
+    for item in items:
+        for edits in range(len(item) // 5 + 3):
+            words = [[w] for w in item]
+            for i in r.sample(range(len(item)), edits):
+                words[i] = r.choice([[], ["new"], ["new", *words[i]]])
+            texts.append(say(r.randint(0, 15)) + [w for part in words for w in part] + say(r.randint(0, 15)))
+    expected = {(i, k): e for i, text in enumerate(texts) for k, item in enumerate(items) if (e := _fewest_edits(item, text)) <= len(item) // 5}
+    found = decontamination.find_leaks(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"),
+        spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id bigint, text string"))
+    assert {(f.doc_id, f.item_id): f.edits for f in found.collect()} == expected
+
+
+def test_edited_copies_share_a_key_with_their_item():
+    r = random.Random(16)
+    words = lambda n: [r.getrandbits(64) for _ in range(n)]
+    missed = 0
+    for n in (8, 10, 15, 40):
+        items = [words(n) for _ in range(250)]
+        index = decontamination.ItemIndex([(k, " ".join(map(str, item))) for k, item in enumerate(items)])
+        for k, (_, item) in enumerate(index.items):
+            copy = [[w] for w in item]
+            for i in r.sample(range(n), n // 5):
+                copy[i] = r.choice([[], words(1), [*words(1), *copy[i]]])
+            text = np.array(words(9) + [w for part in copy for w in part] + words(9), np.uint64)
+            missed += all(number != k for _, number, _ in index.candidates(text, np.array([0, len(text)])))
+    assert missed <= 1
+
+
+def test_items_are_searched_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 3000)
+    items = spark.createDataFrame([(k, f"item {k} has these words and a few more of them") for k in range(10)], "item_id bigint, text string")
+    found = decontamination.find_leaks(items.withColumnRenamed("item_id", "doc_id"), items, min_edited_words=20)
+    assert sorted((f.doc_id, f.item_id, f.edits) for f in found.collect()) == [(k, k, 0) for k in range(10)]
+
+
 def test_short_items_are_found_unedited(spark):
     items = [(1, "Why is it?"), (2, "字字字"), (3, "one two three four five six seven"), (4, "?"), (5, " ")]
     texts = ["so why is it, then", "why it is", "a 字字字 b 字字字", "one two three four five six seven", "one two three four new six seven", "! ?", "why is", "it"]
