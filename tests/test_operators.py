@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import upsert as upserts
 from marquee.operators.graph import connected_components
 from marquee.operators.joins import collision_renames, join_broadcast_small, left_join_split_hot
 from marquee.operators.stats import box_outliers, box_summary, histogram, kernel_density
@@ -201,6 +202,41 @@ def test_upsert_replaces_and_inserts_and_is_idempotent(spark):
     assert dict(once) == want
 
 
+def _bucket_files(path, buckets):
+    folder = os.path.join(path, f"buckets={buckets}")
+    return {os.path.join(d, f) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_large_keyed_tables_get_more_buckets(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    base = spark.range(3000).selectExpr("id as k", "cast(id as double) as v")
+    create_keyed(base, path, ["k"], buckets=2)
+    assert upserts.bucket_number(spark, path) == 2
+    monkeypatch.setattr(upserts, "BUCKET_BYTES", 4000)
+    changes = spark.createDataFrame([(5, -5.0), (3000, -1.0)], "k bigint, v double")
+    upsert(spark, path, changes, ["k"])
+    grown = upserts.bucket_number(spark, path)
+    assert grown > 8
+    want = {i: float(i) for i in range(3000)} | {5: -5.0, 3000: -1.0}
+    assert dict(_rows(read_keyed(spark, path).select("k", "v"))) == want
+
+    monkeypatch.undo()
+    before = _bucket_files(path, grown)
+    upsert(spark, path, spark.createDataFrame([(6, -6.0)], "k bigint, v double"), ["k"])
+    assert len(before - _bucket_files(path, grown)) == 1  # one key, one bucket
+    assert dict(_rows(read_keyed(spark, path).select("k", "v"))) == want | {6: -6.0}
+
+
+def test_an_unfinished_copy_of_a_keyed_table_is_not_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
+    base = spark.createDataFrame([(1, 1.0), (2, 2.0)], "k bigint, v double")
+    create_keyed(base, path, ["k"], buckets=2)
+    base.limit(1).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{path}/buckets=64")
+    assert read_keyed(spark, path).count() == 2
+    with pytest.raises(ValueError):
+        create_keyed(base, path, ["k"])
+
+
 @pytest.mark.parametrize("n", [1, 7, 40, 1000])
 def test_first_values_across_files_match_brute_force(spark, n):
     from marquee.operators.profiling import first_non_null
