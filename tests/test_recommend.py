@@ -36,6 +36,17 @@ def test_similar_titles(spark, request, which, rare):
         assert len({j for j, _ in got[i]}) == len(best) and all(math.isclose(s, b, rel_tol=1e-9) for (_, s), b in zip(got[i], best))
 
 
+def test_similar_titles_whatever_the_blocks(spark, odd):
+    """Every title shares a category with every other; blocks of any size find the same best ones."""
+    catalog = processed(spark, odd, "catalog").withColumn("listed_in", F.lit("Dramas, Comedies"))
+    titles = catalog.select("show_id").distinct().count()
+    weights = similar.term_weights(similar.title_terms(catalog), titles).checkpoint()
+    whole, small = (similar.most_similar(weights, titles, 3, rare, seekers, others).orderBy("show_id", "rank").collect()
+                    for rare, seekers, others in ((titles, titles, titles), (4, 90, 50)))
+    assert [(r.show_id, r.rank) for r in whole] == [(r.show_id, r.rank) for r in small]
+    assert all(math.isclose(a.similarity, b.similarity, rel_tol=1e-9) for a, b in zip(whole, small))
+
+
 def test_no_titles(spark, odd):
     assert similar.similar_catalog_titles(processed(spark, odd, "catalog").limit(0)).collect() == []
 
