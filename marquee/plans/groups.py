@@ -2,9 +2,10 @@
 the same title, linked by equal title keys or by metadata's title id
 reference, followed transitively.
 
-Rows are linked through one node per title key (member → key edges) rather
-than by pairing rows that share a key, so a title held by millions of rows
-adds one edge per row, never a pair per two rows.
+Each row belongs to its title key, so rows that share a key are never paired.
+Only what connects different keys is searched as a graph: members on rows with
+several keys, and references to a title of another name. That graph is small
+however many rows there are.
 """
 
 from __future__ import annotations
@@ -14,40 +15,42 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
 from marquee.operators.graph import connected_components
+from marquee.operators.joins import join_broadcast_small
 from marquee.plans.sources import RAW_TABLES, raw_table
+from marquee.session import shared_root
 from marquee.sources.ingest import drop_hidden, mark_nulls
 
 
-def member_edges(catalog: DataFrame, metadata: DataFrame, basics: DataFrame):
-    """``(members, edges)``: member labels ``c:``/``m:``/``b:`` and edges to
-    key nodes ``k:<key>`` and between linked metadata and basics members."""
-    cat = catalog.select(F.concat(F.lit("c:"), "show_id").alias("member"), match_key("title").alias("key"))
-    meta = metadata.select(F.concat(F.lit("m:"), F.col("id").cast("string")).alias("member"),
-                           match_key("title").alias("key"), "tconst_ref")
-    bas = basics.select(F.concat(F.lit("b:"), "tconst").alias("member"), match_key("primaryTitle").alias("key"),
-                        "tconst")
-    rows = cat.unionByName(meta.select("member", "key")).unionByName(bas.select("member", "key"))
-    members = rows.select(F.col("member").alias("node")).where(F.col("node").isNotNull())
-    to_key = (rows.where(F.col("member").isNotNull() & F.col("key").isNotNull())
-              .select(F.col("member").alias("src"), F.concat(F.lit("k:"), "key").alias("dst")))
-    id_link = (meta.where(F.col("tconst_ref").isNotNull())
-               .join(bas.select(F.col("tconst").alias("tconst_ref"), F.col("member").alias("b_member")),
-                     "tconst_ref")
-               .select(F.col("member").alias("src"), F.col("b_member").alias("dst")))
-    return members, to_key.unionByName(id_link)
+def member_homes(catalog: DataFrame, metadata: DataFrame, basics: DataFrame):
+    """``(members, edges)``: each member label ``c:``/``m:``/``b:`` once with its ``home``, the node ``k:<key>`` of
+    its least title key or the member itself without one; and edges between homes that belong together."""
+    def rows(df: DataFrame, prefix: str, label: str, title: str, *more: str) -> DataFrame:
+        member = F.concat(F.lit(prefix), F.col(label).cast("string"))
+        home = F.coalesce(F.concat(F.lit("k:"), match_key(title)), member)
+        return df.select(member.alias("member"), home.alias("home"), *more).where(F.col("member").isNotNull())
+
+    films = rows(metadata, "m:", "id", "title", "tconst_ref")
+    homes = rows(catalog, "c:", "show_id", "title").unionByName(films.drop("tconst_ref")).unionByName(rows(basics, "b:", "tconst", "primaryTitle"))
+    members = homes.groupBy("member").agg(F.min("home").alias("home"), (F.min("home") != F.max("home")).alias("several")).checkpoint()
+    several = members.where("several").select("member", F.col("home").alias("dst"))
+    titles = members.select("member", F.col("home").alias("dst"))
+    links = films.where(F.col("tconst_ref").isNotNull()).select(F.concat(F.lit("b:"), "tconst_ref").alias("member"), F.col("home").alias("src"))
+    edges = (join_broadcast_small(homes, several, "member", "inner").select(F.col("home").alias("src"), "dst")
+             .unionByName(links.join(titles, "member").select("src", "dst")))
+    return members.select("member", "home"), edges.where("src <> dst")
 
 
 def title_groups(catalog: DataFrame, metadata: DataFrame, basics: DataFrame) -> DataFrame:
     """One row per member of a group of at least two members:
     ``(member, group_id, group_size)``; ``group_id`` is the smallest member
     label of the group."""
-    members, edges = member_edges(catalog, metadata, basics)
-    comp = connected_components(edges, members)
-    m = members.distinct().join(comp, "node")
+    shared_root(catalog.sparkSession)
+    members, edges = member_homes(catalog, metadata, basics)
+    joined = connected_components(edges).withColumnRenamed("node", "home")
+    m = join_broadcast_small(members, joined, "home").select("member", F.coalesce("component", "home").alias("component"))
     # Written first, so that the members of a frequent title meet it in several tasks.
-    g = m.groupBy("component").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size")).checkpoint()
-    return (m.join(g.where(F.col("group_size") >= 2), "component")
-            .select(F.col("node").alias("member"), "group_id", F.col("group_size").cast("long").alias("group_size")))
+    g = m.groupBy("component").agg(F.min("member").alias("group_id"), F.count(F.lit(1)).alias("group_size")).where("group_size >= 2").checkpoint()
+    return m.join(g, "component").select("member", "group_id", F.col("group_size").cast("long").alias("group_size"))
 
 
 def group_sizes(groups: DataFrame) -> DataFrame:

@@ -298,3 +298,14 @@ def test_title_group_sizes_match_union_find(spark):
                              sum(m[0] == "b" for m in ms))
     assert got == want
     assert got["b:tt5"] == (32, 30, 0, 2)
+
+
+def test_only_different_titles_are_searched_as_a_graph(spark):
+    """Rows of one title add no edge; a reference to another title and an id on two titles add one each."""
+    from marquee.plans.groups import member_homes
+
+    catalog = spark.createDataFrame([("s1", "Alpha"), ("s2", "Beta"), ("s2", "Delta")], "show_id string, title string")
+    metadata = spark.createDataFrame([("1", "alpha", "tt1"), ("2", "Gamma", "tt1")], "id string, title string, tconst_ref string")
+    basics = spark.createDataFrame([(f"tt{i}", "Alpha ") for i in range(1, 50)], "tconst string, primaryTitle string")
+    _, edges = member_homes(catalog, metadata, basics)
+    assert sorted(map(tuple, edges.collect())) == [("k:delta", "k:beta"), ("k:gamma", "k:alpha")]
