@@ -82,10 +82,12 @@ def learn_links(pairs: DataFrame, films: int, steps: int = STEPS) -> tuple[DataF
     share of right and of wrong pairs with that level, and its weight, the logarithm of their ratio."""
     spark = pairs.sparkSession
     shared_root(spark)
-    common = [r[0] for r in pairs.groupBy(F.element_at("levels", -1)).count().orderBy(F.desc("count")).limit(MOST_TYPES).collect()]
     kind = F.element_at("levels", -1)
+    # Finding the pairs is most of the work, so they are counted once and all else starts from the counts.
+    alike = pairs.groupBy("id", "levels").agg(F.count("*").alias("n"), F.min(ID).alias(ID)).checkpoint()
+    common = [r[0] for r in alike.groupBy(kind).agg(F.sum("n").alias("count")).orderBy(F.desc("count")).limit(MOST_TYPES).collect()]
     pattern = F.concat(F.slice("levels", 1, len(FIELDS) - 1), F.array(F.when(kind.isin(common), kind).otherwise("rare")))
-    counted = pairs.withColumn("levels", pattern).groupBy("id", "levels").agg(F.count("*").alias("n"), F.min(ID).alias(ID)).withColumn(
+    counted = alike.withColumn("levels", pattern).groupBy("id", "levels").agg(F.sum("n").alias("n"), F.min(ID).alias(ID)).withColumn(
         "candidates", F.sum("n").over(Window.partitionBy("id"))).checkpoint()
     patterns = [tuple(r[0]) for r in counted.select("levels").distinct().collect()]  # bounded by the levels of the fields
     several = counted.where("candidates > 1").select("id").distinct().count()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from marquee.plans.links import metadata_title_links, metadata_title_links_job
+from marquee.plans.links import learn_links, metadata_title_links, metadata_title_links_job
 from marquee.plans.sources import processed
 from marquee.session import fresh_folder
 
@@ -32,3 +32,19 @@ def test_nothing_to_link(spark, odd):
     path = f"{fresh_folder(spark, 'weights')}/table"
     assert metadata_title_links(metadata.limit(0), basics, path).collect() == []
     assert all(r.tconst is None for r in metadata_title_links(metadata, basics.limit(0), path).collect())
+
+
+def test_pairs_are_found_once(spark):
+    """Finding the pairs is the costly part; what is learnt from them must not find them again."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"tt{i}-{j}", ["same", "same", "same", "same", "shared", "movie"] if j == 0 else ["same", "missing", "close", "different", "different", "short"])
+            for i in range(20) for j in range(2)]
+    pairs = spark.createDataFrame(rows, "id bigint, tconst string, levels array<string>")
+    learn_links(pairs.mapInArrow(counted, pairs.schema), 20)[0].collect()
+    assert read.value == len(rows)
