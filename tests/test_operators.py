@@ -309,3 +309,13 @@ def test_only_different_titles_are_searched_as_a_graph(spark):
     basics = spark.createDataFrame([(f"tt{i}", "Alpha ") for i in range(1, 50)], "tconst string, primaryTitle string")
     _, edges = member_homes(catalog, metadata, basics)
     assert sorted(map(tuple, edges.collect())) == [("k:delta", "k:beta"), ("k:gamma", "k:alpha")]
+
+
+def test_group_sizes_follow_links_over_several_titles(spark):
+    """A chain of made-up titles, each film naming the next title's id, is one group."""
+    from marquee.plans.groups import group_sizes, title_groups
+
+    catalog = spark.createDataFrame([("s1", "Title 0")], "show_id string, title string")
+    metadata = spark.createDataFrame([(str(i), f"title {i}", f"tt{i + 1}") for i in range(12)], "id string, title string, tconst_ref string")
+    basics = spark.createDataFrame([(f"tt{i}", f"Title {i}") for i in range(13)], "tconst string, primaryTitle string")
+    assert [tuple(r) for r in group_sizes(title_groups(catalog, metadata, basics)).collect()] == [("b:tt0", 26, 1, 12, 13)]
