@@ -27,6 +27,14 @@ def join_broadcast_small(left: DataFrame, right: DataFrame, key: str, how: str =
     return left.join(right, key, how)
 
 
+def left_join_large(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-outer-joined to ``right``, a table that grows with the data, by sorting both.
+
+    Spark guesses the size of the columns it reads from that of the compressed
+    files. Left to itself, it copies millions of short rows to every task."""
+    return left.join(right.hint("merge"), key, "left")
+
+
 def collision_renames(sources, exempt=()) -> list[tuple[str, str, str]]:
     """Final names for the columns of sources merged left to right.
 

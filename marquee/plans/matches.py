@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import distinct_pieces
-from marquee.operators.joins import join_broadcast_small, left_join_split_hot
+from marquee.operators.joins import join_broadcast_small, left_join_large, left_join_split_hot
 from marquee.plans.merge import ID, KEY, keyed
 from marquee.plans.sources import PROCESSED_SQL, RAW_TABLES, SOURCE_ORDER, processed, raw_path
 from marquee.session import fresh_folder, shared_root
@@ -34,8 +34,8 @@ def catalog_best_match(catalog: DataFrame, basics: DataFrame, ratings: DataFrame
     closest, then the one with the most votes, then the smallest id; null columns
     without one. ``ratings`` holds one row per title."""
     shows = keyed(catalog.select("show_id", "type", "title", "release_year"), "catalog").dropDuplicates(["show_id"])
-    titles = keyed(basics.select(ID, "titleType", "primaryTitle", "startYear"), "basics").join(
-        shows.select(KEY), KEY, "left_semi").join(ratings, ID, "left")
+    reachable = keyed(basics.select(ID, "titleType", "primaryTitle", "startYear"), "basics").join(shows.select(KEY), KEY, "left_semi")
+    titles = left_join_large(reachable, ratings, ID)
     pairs = left_join_split_hot(shows, titles, KEY, counted_on=keyed(basics.select("primaryTitle"), "basics").select(KEY), spread_by=(ID,))
     fits = F.lit(True)
     for kind, types in FITTING_TYPES.items():
@@ -70,7 +70,7 @@ def title_master(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, rat
     listings = keyed(catalog.select("show_id", "title"), "catalog").where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.count_distinct("show_id").alias("n_catalog")).checkpoint()
     titles = keyed(basics.select(ID, "titleType", "primaryTitle", "startYear", "runtimeMinutes", "genres"), "basics")
-    joined = join_broadcast_small(titles.join(ratings, ID, "left").join(films, ID, "left"), listings, KEY)
+    joined = join_broadcast_small(left_join_large(left_join_large(titles, ratings, ID), films, ID), listings, KEY)
     return joined.select(
         ID, "titleType", "primaryTitle", "startYear", "runtimeMinutes", "genres", "averageRating", "numVotes",
         F.coalesce("n_metadata", F.lit(0)).alias("n_metadata"), "budget", "revenue", F.coalesce("n_catalog", F.lit(0)).alias("n_catalog"))

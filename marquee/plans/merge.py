@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
-from marquee.operators.joins import HOT_KEY_ROWS, collision_renames, left_join_split_hot, rename_columns
+from marquee.operators.joins import HOT_KEY_ROWS, collision_renames, left_join_large, left_join_split_hot, rename_columns
 from marquee.plans.sources import (
     PROCESSED_SQL,
     RAW_TABLES,
@@ -62,7 +62,7 @@ def basics_with_ratings(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each basics row paired with every rating of equal tconst; unrated
     titles once with null ratings; orphan ratings dropped."""
     rcols = [c for c in ratings.columns if c != ID]
-    return basics.join(ratings, ID, "left").select(*[F.col(f"`{c}`") for c in basics.columns + rcols])
+    return left_join_large(basics, ratings, ID).select(*[F.col(f"`{c}`") for c in basics.columns + rcols])
 
 
 def merge_frames(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, ratings: DataFrame,
@@ -126,8 +126,7 @@ def count_merged(load: Callable[[str, set[str]], DataFrame], plan: list[tuple[st
         return df.groupBy(KEY, *[c for c in df.columns if c in columns]).agg(F.count(F.lit(1)).alias(name))
 
     catalog = source("catalog")
-    basics = (source("basics", ID).join(catalog.select(KEY), KEY, "left_semi")
-              .join(source("ratings", ID), f"_{ID}", "left"))
+    basics = left_join_large(source("basics", ID).join(catalog.select(KEY), KEY, "left_semi"), source("ratings", ID), f"_{ID}")
     joined = (counted(catalog, "_catalog").join(counted(source("metadata"), "_metadata"), KEY, "left")
               .join(counted(basics, "_basics"), KEY, "left"))
     rows = F.col("_catalog") * F.coalesce("_metadata", F.lit(1)) * F.coalesce("_basics", F.lit(1))

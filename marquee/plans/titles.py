@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import match_key
-from marquee.operators.joins import left_join_split_hot
+from marquee.operators.joins import left_join_large, left_join_split_hot
 from marquee.operators.stats import box_summary, histogram, top_k
 from marquee.plans.merge import ID, KEY, basics_with_ratings, keyed, rename_plan
 from marquee.plans.sources import (
@@ -62,8 +62,7 @@ def _key_presence(metadata: DataFrame, basics: DataFrame, ratings: DataFrame) ->
         .withColumn("in_meta", F.lit(True))
     rated_ids = ratings.where(F.col("averageRating").isNotNull()).select(ID).distinct() \
         .withColumn("_rated", F.lit(True))
-    bk = (keyed(basics, "basics").select(KEY, ID).where(F.col(KEY).isNotNull())
-          .join(rated_ids, ID, "left")
+    bk = (left_join_large(keyed(basics, "basics").select(KEY, ID).where(F.col(KEY).isNotNull()), rated_ids, ID)
           .groupBy(KEY).agg(F.lit(True).alias("in_basics"),
                             F.coalesce(F.max("_rated"), F.lit(False)).alias("has_rating")))
     return mk.join(bk, KEY, "full")
@@ -93,8 +92,7 @@ def catalog_match_rate_by_type(catalog: DataFrame, metadata: DataFrame, basics:
 def titles_per_year_by_type(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     rated_ids = ratings.where(F.col("averageRating").isNotNull()).select(ID).distinct() \
         .withColumn("_rated", F.lit(1))
-    rows = basics.select(ID, "titleType", F.col("startYear").try_cast("int").alias("year")) \
-        .join(rated_ids, ID, "left")
+    rows = left_join_large(basics.select(ID, "titleType", F.col("startYear").try_cast("int").alias("year")), rated_ids, ID)
     return rows.groupBy("titleType", "year").agg(
         F.count(F.lit(1)).alias("n_titles"), F.count("_rated").alias("n_rated"))
 
@@ -160,7 +158,7 @@ def key_counts(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, ratin
     cat = reach.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_catalog"))
     meta = keyed(metadata, "metadata").groupBy(KEY).agg(F.count(F.lit(1)).alias("n_metadata"))
     bas = keyed(basics, "basics").select(KEY, ID).join(reach, KEY, "left_semi")
-    br = bas.join(ratings.select(ID), ID, "left").groupBy(KEY).agg(F.count(F.lit(1)).alias("n_basics"))
+    br = left_join_large(bas, ratings.select(ID), ID).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_basics"))
     out = cat.join(meta, KEY, "left").join(br, KEY, "left")
     nm = F.coalesce(F.col("n_metadata"), F.lit(0)).cast("long")
     nb = F.coalesce(F.col("n_basics"), F.lit(0)).cast("long")

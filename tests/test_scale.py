@@ -9,7 +9,7 @@ from marquee.functions.text import PLAIN_INTEGER
 from marquee.operators.joins import left_join_split_hot
 from marquee.operators.profiling import first_non_null
 from marquee.plans import reports, titles
-from marquee.plans.merge import merged_from_raw, processed_row_counts
+from marquee.plans.merge import merged_counts, merged_from_raw, processed_row_counts
 from marquee.plans.sources import processed
 from marquee.session import fresh_folder
 from marquee.sources.files import write_balanced
@@ -92,6 +92,14 @@ def test_an_empty_feed_gives_no_rows(spark, data_dir):
         assert job(spark, folder).collect() == []
 
 
+def test_no_task_holds_all_ratings(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    for job in (titles.basics_ratings_join_job, titles.titles_per_year_by_type_job, titles.catalog_match_rate_by_type_job,
+                titles.title_fanout_profile_job, merged_from_raw, lambda s, f: merged_counts(s, f, ["averageRating"])):
+        plan = job(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+        assert any("SortMergeJoin" in line and "tconst" in line for line in plan.split("\n")), plan
+
+
 def test_a_missing_processed_table_is_named(spark):
     folder = fresh_folder(spark, "processed")
     spark.range(1).write.parquet(f"{folder}/catalog")
