@@ -7,12 +7,13 @@ run the stored merged table equals the full merge over all rows landed so far.
 
 State lives under ``state_dir``:
 
-- ``processed/<source>/slice=<file>/bucket=<b>``: each landed slice after the
-  row-by-row cleaning, split by a hash bucket of its title key (ratings have no
-  title key and are split by slice only);
-- ``processed_done/<source>/slice=<file>``: one marker row per processed slice;
+- ``cleaned/<source>/batch=<n>/bucket=<b>``: the slices that one run found new,
+  after the row-by-row cleaning, split by a hash bucket of their title key
+  (ratings have no title key and are split by batch only). So the number of
+  files follows the runs, not how many files landed;
+- ``cleaned_slices/<source>``: the slices of each finished batch;
 - ``merged/bucket=<b>``: the merged table, split by the bucket of its key;
-- ``merged_done/<source>/slice=<file>``: the slices the merged table reflects;
+- ``merged_slices/<source>``: the slices the merged table reflects;
 - ``choice``: the metadata columns the stored merged table converted to numbers.
 
 Merged rows of a title key depend only on source rows with that key (and the
@@ -24,8 +25,8 @@ partitions. Metadata's automatic numeric conversion depends on the first
 values of the whole table; if landed rows change that choice, every bucket is
 rebuilt.
 
-A run stopped anywhere is safe to repeat: processed slices and merged buckets
-are replaced, never appended, and the merged slice markers are written only
+A run stopped anywhere is safe to repeat: an unfinished batch and merged buckets
+are replaced, never appended, and the merged slices are listed only
 after the merged table is complete, so a rerun finds the same new slices and
 rebuilds the same buckets from the same rows.
 """
@@ -53,6 +54,7 @@ from marquee.sources.ingest import (
 
 BUCKET = "bucket"
 SLICE = "slice"
+BATCH = "batch"
 DEFAULT_BUCKETS = 64
 
 _ROW_CLEANING = {
@@ -74,19 +76,20 @@ def _list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if n.endswith(".parquet") and not n.startswith((".", "_")))
 
 
-def _done(spark: SparkSession, folder: str) -> set[str]:
-    """Slice names with a marker under ``folder``."""
+_LISTED = f"{BATCH} int, {SLICE} string"
+
+
+def _listed(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The slices listed under ``folder``, each with its batch."""
     if not path_exists(spark, folder):
-        return set()
-    return {r[SLICE] for r in spark.read.parquet(folder).select(SLICE).distinct().collect()}
+        return {}
+    return {r[SLICE]: r[BATCH] for r in spark.read.schema(_LISTED).parquet(folder).collect()}
 
 
-def _mark(spark: SparkSession, folder: str, source: str, slices: list[str]) -> None:
-    if not slices:
-        return
-    rows = spark.createDataFrame([(source, s) for s in slices], f"source string, {SLICE} string")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(SLICE).parquet(folder))
+def _list(spark: SparkSession, folder: str, batch: int, slices: list[str]) -> None:
+    """Add slices to the list, as one file, so that they are listed together or not at all."""
+    if slices:
+        spark.createDataFrame([(batch, s) for s in slices], _LISTED).coalesce(1).write.mode("append").parquet(folder)
 
 
 def key_bucket(key, buckets: int):
@@ -96,7 +99,7 @@ def key_bucket(key, buckets: int):
 
 def _process_slices(spark: SparkSession, source: str, landing: str, slices: list[str], out: str,
                     buckets: int) -> None:
-    """Clean the given landed slices row by row and replace their partitions.
+    """Clean the given landed slices row by row and replace the batch at ``out``.
 
     The stored order (slice file name, row index) is kept in hidden columns,
     so the whole table's order is the slices' name order, then row order.
@@ -105,12 +108,22 @@ def _process_slices(spark: SparkSession, source: str, landing: str, slices: list
     raw = raw.select("*", F.col("_metadata.file_name").alias(ORDER_FILE),
                      F.col("_metadata.row_index").alias(ORDER_ROW))
     rows = _ROW_CLEANING[source](raw).withColumn(SLICE, F.col(ORDER_FILE))
-    parts = [SLICE]
     if source in TITLE_COLUMN:
-        rows = rows.withColumn(BUCKET, key_bucket(match_key(TITLE_COLUMN[source]), buckets))
-        parts.append(BUCKET)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(out))
+        write_buckets(rows.withColumn(BUCKET, key_bucket(match_key(TITLE_COLUMN[source]), buckets)), out)
+    else:
+        rows.write.mode("overwrite").parquet(out)
+
+
+def write_buckets(rows: DataFrame, out: str, dynamic: bool = False) -> None:
+    """Replace the table at ``out``, or with ``dynamic`` just the buckets that ``rows`` has. Rows of a
+    bucket are brought together first, a large one in several tasks, so that each has few files."""
+    (rows.hint("rebalance", F.col(BUCKET)).write.mode("overwrite").partitionBy(BUCKET)
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(out))
+
+
+def cleaned_slices(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+    """The cleaned rows of every source, with their slice and bucket."""
+    return {s: spark.read.parquet(f"{state}/cleaned/{s}").drop(BATCH) for s in SOURCE_ORDER}
 
 
 def _read_choice(spark: SparkSession, path: str) -> list[str] | None:
@@ -130,10 +143,12 @@ def process_landed(spark: SparkSession, landing: dict[str, str], state_dir: str,
         missing = [s for s in SOURCE_ORDER if not landed[s]]
         raise FileNotFoundError(f"no landed slice for source '{missing[0]}'; merge not started")
     for s in SOURCE_ORDER:
-        todo = [x for x in landed[s] if x not in _done(spark, f"{state}/processed_done/{s}")]
+        done = _listed(spark, f"{state}/cleaned_slices/{s}")
+        todo = [x for x in landed[s] if x not in done]
         if todo:
-            _process_slices(spark, s, landing[s], todo, f"{state}/processed/{s}", buckets)
-            _mark(spark, f"{state}/processed_done/{s}", s, todo)
+            batch = max(done.values(), default=-1) + 1
+            _process_slices(spark, s, landing[s], todo, f"{state}/cleaned/{s}/{BATCH}={batch}", buckets)
+            _list(spark, f"{state}/cleaned_slices/{s}", batch, todo)
     return landed
 
 
@@ -145,11 +160,12 @@ def refresh_merged(spark: SparkSession, landing: dict[str, str], state_dir: str,
     rebuild."""
     state = state_dir.rstrip("/")
     landed = process_landed(spark, landing, state, buckets)
-    new = {s: [x for x in landed[s] if x not in _done(spark, f"{state}/merged_done/{s}")] for s in SOURCE_ORDER}
+    done = {s: _listed(spark, f"{state}/merged_slices/{s}") for s in SOURCE_ORDER}
+    new = {s: [x for x in landed[s] if x not in done[s]] for s in SOURCE_ORDER}
     if not any(new.values()):
         return {"new_slices": new, "buckets": [], "full": False}
 
-    proc = {s: spark.read.parquet(f"{state}/processed/{s}") for s in SOURCE_ORDER}
+    proc = cleaned_slices(spark, state)
     meta_all, profile = convert_mostly_numeric(proc["metadata"].drop(SLICE))
     choice = sorted(r["column_name"] for r in profile if r["converted"])
     full = choice != _read_choice(spark, f"{state}/choice") or not path_exists(spark, f"{state}/merged")
@@ -157,36 +173,27 @@ def refresh_merged(spark: SparkSession, landing: dict[str, str], state_dir: str,
     if full:
         affected = None
     else:
-        touched = [proc[s].where(F.col(SLICE).isin(new[s])).select(BUCKET)
-                   for s in ("catalog", "metadata", "basics") if new[s]]
-        if new["ratings"]:
-            ids = proc["ratings"].where(F.col(SLICE).isin(new["ratings"])).select("tconst").distinct()
-            touched.append(proc["basics"].join(ids, "tconst", "left_semi").select(BUCKET))
-        union = touched[0]
-        for t in touched[1:]:
-            union = union.unionByName(t)
-        affected = sorted(r[BUCKET] for r in union.distinct().collect())
+        found = {r[BUCKET] for s in TITLE_COLUMN if new[s]
+                 for r in proc[s].where(F.col(SLICE).isin(new[s])).select(BUCKET).distinct().collect()}
+        if new["ratings"] and len(found) < buckets:
+            ids = proc["ratings"].where(F.col(SLICE).isin(new["ratings"])).select("tconst")
+            others = proc["basics"].where(~F.col(BUCKET).isin(found))
+            found |= {r[BUCKET] for r in others.join(ids, "tconst", "left_semi").select(BUCKET).distinct().collect()}
+        affected = sorted(found)
 
     def part(df: DataFrame) -> DataFrame:
         return df if affected is None else df.where(F.col(BUCKET).isin(affected))
 
     cat = drop_hidden(part(proc["catalog"]).drop(SLICE, BUCKET))
     meta = drop_hidden(part(meta_all).drop(BUCKET))
-    bas_b = part(proc["basics"])
-    bas = drop_hidden(bas_b.drop(SLICE, BUCKET))
-    rat = drop_hidden(proc["ratings"].drop(SLICE)).join(bas_b.select("tconst").distinct(), "tconst", "left_semi")
-    rat = rat.select("tconst", "averageRating", "numVotes")
-    merged = merge_frames(cat, meta, bas, rat)
-    out = merged.withColumn(BUCKET, key_bucket(F.col(KEY), buckets))
-    w = out.write.mode("overwrite").partitionBy(BUCKET)
-    if not full:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(f"{state}/merged")
+    bas = drop_hidden(part(proc["basics"]).drop(SLICE, BUCKET))
+    merged = merge_frames(cat, meta, bas, proc["ratings"].select("tconst", "averageRating", "numVotes"))
+    write_buckets(merged.withColumn(BUCKET, key_bucket(F.col(KEY), buckets)), f"{state}/merged", dynamic=not full)
 
     spark.createDataFrame([(c,) for c in choice], "column_name string").write.mode("overwrite").parquet(
         f"{state}/choice")
     for s in SOURCE_ORDER:
-        _mark(spark, f"{state}/merged_done/{s}", s, new[s])
+        _list(spark, f"{state}/merged_slices/{s}", 0, new[s])
     return {"new_slices": new, "buckets": affected, "full": full}
 
 

@@ -7,7 +7,7 @@ and stores the difference; all differences together are the counts of the whole
 
 State lives under ``state_dir``:
 
-- ``processed`` and ``processed_done``: the cleaned slices (see ``refresh``);
+- ``cleaned`` and ``cleaned_slices``: the cleaned slices (see ``refresh``);
 - ``changes/<view>/run=<n>``: what run ``n`` added to the counts and took from them;
 - ``runs/run=<n>``: the slices that run ``n`` took in, written last;
 - ``reports/<report>``: the report tables.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import match_key
 from marquee.operators.roles import DEFAULT_COHORT_KEYWORD
 from marquee.plans.merge import ID, KEY, MERGED_ROWS, TITLE_COLUMN, count_merged, rename_plan
-from marquee.plans.refresh import BUCKET, DEFAULT_BUCKETS, SLICE, key_bucket, process_landed
+from marquee.plans.refresh import BUCKET, DEFAULT_BUCKETS, SLICE, cleaned_slices, key_bucket, process_landed
 from marquee.plans.reports import cohort_rating_box, rating_histogram, top_genres, top_rated_titles, year_histogram
 from marquee.plans.sources import SOURCE_ORDER
 from marquee.sources.files import ORDER_FILE, ORDER_ROW, write_parquet
@@ -88,7 +88,7 @@ def refresh_reports(spark: SparkSession, landing: dict[str, str], state_dir: str
     run, before = _slices_taken(spark, state)
     new = {s: [x for x in landed[s] if x not in before[s]] for s in SOURCE_ORDER}
     if any(new.values()):
-        processed = {s: spark.read.parquet(f"{state}/processed/{s}") for s in SOURCE_ORDER}
+        processed = cleaned_slices(spark, state)
         write_parquet(_touched_keys(processed, new), f"{state}/touched")
         touched = spark.read.parquet(f"{state}/touched")
         buckets = [r[0] for r in touched.select(key_bucket(F.col(KEY), DEFAULT_BUCKETS)).distinct().collect()]
