@@ -8,6 +8,7 @@ and stores the difference; all differences together are the counts of the whole
 State lives under ``state_dir``:
 
 - ``cleaned`` and ``cleaned_slices``: the cleaned slices (see ``refresh``);
+- ``touched``: the titles that the last run looked at, and their rows of each source;
 - ``changes/<view>/run=<n>``: what run ``n`` added to the counts and took from them;
 - ``runs/run=<n>``: the slices that run ``n`` took in, written last;
 - ``reports/<report>``: the report tables.
@@ -48,27 +49,41 @@ def _slices_taken(spark: SparkSession, state: str) -> tuple[int, dict[str, list[
 
 
 def _touched_keys(processed: dict[str, DataFrame], new: dict[str, list[str]]) -> DataFrame:
-    """Title keys whose merged rows the new slices can change; null stands for rows without a title."""
-    def keys(source: str, df: DataFrame) -> DataFrame:
-        return df.select(match_key(TITLE_COLUMN[source]).alias(KEY))
+    """Title keys of the catalog whose merged rows the new slices can change; null stands for catalog rows without a title."""
+    def keyed(source: str, *more: str) -> DataFrame:
+        return processed[source].select(match_key(TITLE_COLUMN[source]).alias(KEY), SLICE, *more)
 
-    parts = [keys(s, processed[s].where(F.col(SLICE).isin(new[s]))) for s in TITLE_COLUMN]
+    listed = keyed("catalog").select(KEY)
+    basics = keyed("basics", ID).join(listed, KEY, "left_semi")
+    named = {"catalog": keyed("catalog"), "metadata": keyed("metadata").join(listed, KEY, "left_semi"), "basics": basics}
     rated = processed["ratings"].where(F.col(SLICE).isin(new["ratings"])).select(ID)
-    return reduce(DataFrame.unionByName, [*parts, keys("basics", processed["basics"].join(rated, ID, "left_semi"))]).distinct()
+    parts = [df.where(F.col(SLICE).isin(new[s])).select(KEY) for s, df in named.items()]
+    return reduce(DataFrame.unionByName, [*parts, basics.join(rated.hint("merge"), ID, "left_semi").select(KEY)]).distinct()
+
+
+def _write_touched_rows(processed: dict[str, DataFrame], slices: dict[str, list[str]], plan: list[tuple[str, str, str]], touched: str) -> None:
+    """Write the rows that the touched titles merge, with the columns that the reports need, to ``touched/<source>``.
+    All counts of a run then read these few rows instead of the sources."""
+    spark = processed["catalog"].sparkSession
+    keys = spark.read.parquet(f"{touched}/keys")
+    buckets = [r[0] for r in keys.select(key_bucket(F.col(KEY), DEFAULT_BUCKETS)).distinct().collect()]
+    reported = {c for columns in VIEWS.values() for c in columns}
+    for source in SOURCE_ORDER:
+        rows = processed[source].where(F.col(SLICE).isin(slices[source]))
+        wanted = {SLICE, ID, TITLE_COLUMN.get(source)} | {column for s, column, final in plan if s == source and final in reported}
+        if source in TITLE_COLUMN:
+            near = rows.where(F.col(BUCKET).isin(buckets)).withColumn("_key", match_key(TITLE_COLUMN[source]))
+            rows = near.join(keys, near["_key"].eqNullSafe(keys[KEY]), "left_semi")
+        else:
+            rows = rows.join(spark.read.parquet(f"{touched}/basics").select(ID).hint("merge"), ID, "left_semi")
+        write_parquet(rows.select(*[f"`{c}`" for c in rows.columns if c in wanted]), f"{touched}/{source}")
 
 
-def _view_counts(processed: dict[str, DataFrame], slices: dict[str, list[str]], touched: DataFrame, columns: tuple[str, ...], buckets: list[int]) -> DataFrame:
+def _view_counts(spark: SparkSession, touched: str, slices: dict[str, list[str]], plan: list[tuple[str, str, str]], columns: tuple[str, ...]) -> DataFrame:
     """Merged rows of the touched titles over the given slices, counted by value."""
-    hidden = {ORDER_FILE, ORDER_ROW, SLICE, BUCKET}
-    plan = rename_plan({s: [c for c in processed[s].columns if c not in hidden] for s in SOURCE_ORDER})
-
     def load(source: str, wanted: set[str]) -> DataFrame:
-        rows = processed[source].where(F.col(SLICE).isin(slices[source]))
-        if source not in TITLE_COLUMN:
-            return rows.select(*wanted)
-        near = rows.where(F.col(BUCKET).isin(buckets)).withColumn("_key", match_key(TITLE_COLUMN[source]))
-        kept = near.join(touched, near["_key"].eqNullSafe(touched[KEY]), "left_semi").select(*wanted)
-        return kept.withColumn("show_id", F.when(F.col("show_id").isNotNull(), "set")) if "show_id" in wanted else kept
+        rows = spark.read.parquet(f"{touched}/{source}").where(F.col(SLICE).isin(slices[source])).select(*wanted)
+        return rows.withColumn("show_id", F.when(F.col("show_id").isNotNull(), "set")) if "show_id" in wanted else rows
 
     return count_merged(load, plan, columns).groupBy(*columns).agg(F.sum(MERGED_ROWS).alias(MERGED_ROWS))
 
@@ -89,12 +104,13 @@ def refresh_reports(spark: SparkSession, landing: dict[str, str], state_dir: str
     new = {s: [x for x in landed[s] if x not in before[s]] for s in SOURCE_ORDER}
     if any(new.values()):
         processed = cleaned_slices(spark, state)
-        write_parquet(_touched_keys(processed, new), f"{state}/touched")
-        touched = spark.read.parquet(f"{state}/touched")
-        buckets = [r[0] for r in touched.select(key_bucket(F.col(KEY), DEFAULT_BUCKETS)).distinct().collect()]
+        touched, hidden = f"{state}/touched", {ORDER_FILE, ORDER_ROW, SLICE, BUCKET}
+        plan = rename_plan({s: [c for c in processed[s].columns if c not in hidden] for s in SOURCE_ORDER})
         after = {s: before[s] + new[s] for s in SOURCE_ORDER}
+        write_parquet(_touched_keys(processed, new), f"{touched}/keys")
+        _write_touched_rows(processed, after, plan, touched)
         for view, columns in VIEWS.items():
-            gone, come = (_view_counts(processed, slices, touched, columns, buckets) for slices in (before, after))
+            gone, come = (_view_counts(spark, touched, slices, plan, columns) for slices in (before, after))
             change = come.unionByName(gone.withColumn(MERGED_ROWS, -F.col(MERGED_ROWS))).groupBy(*columns).agg(F.sum(MERGED_ROWS).alias(MERGED_ROWS))
             write_parquet(change.where(F.col(MERGED_ROWS) != 0), f"{state}/changes/{view}/run={run}")
         taken = spark.createDataFrame([(s, x) for s in SOURCE_ORDER for x in new[s]], f"source string, {SLICE} string")

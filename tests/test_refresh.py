@@ -6,6 +6,7 @@ import pytest
 
 from marquee.plans import refresh
 from marquee.plans.merge import merged_from_raw
+from marquee.plans.report_refresh import VIEWS, refresh_reports, view_counts
 from marquee.session import fresh_folder
 
 COLUMNS = {"catalog": "show_id title release_year", "metadata": "id title tconst_ref", "basics": "tconst primaryTitle startYear",
@@ -13,9 +14,9 @@ COLUMNS = {"catalog": "show_id title release_year", "metadata": "id title tconst
 TABLES = {"catalog": "catalog_titles", "metadata": "title_metadata", "basics": "title_basics", "ratings": "title_ratings"}
 
 
-def land(spark, root, name, rows):
+def land(spark, root, name, rows, columns_of=COLUMNS):
     """One file per source, in a folder that is also a raw table."""
-    for source, columns in COLUMNS.items():
+    for source, columns in columns_of.items():
         frame = spark.createDataFrame(rows[source], ", ".join(f"{c} string" for c in columns.split())).coalesce(1)
         frame.toPandas().to_parquet(f"{root}/{TABLES[source]}.parquet/{name}.parquet")
 
@@ -41,3 +42,23 @@ def test_files_follow_runs_and_not_what_landed(spark, monkeypatch):
     assert refresh.refresh_merged(spark, landing, state, buckets=2)["new_slices"]["ratings"] == ["part-11.parquet"]
     got, want = (sorted(map(str, df.collect())) for df in (refresh.read_merged(spark, state), merged_from_raw(spark, root)))
     assert got == want and len(got) == 12
+
+
+def test_reports_count_only_rows_of_catalog_titles(spark):
+    root, state = fresh_folder(spark, "landing"), fresh_folder(spark, "state")
+    landing = {s: f"{root}/{t}.parquet" for s, t in TABLES.items()}
+    for folder in landing.values():
+        refresh.os.makedirs(folder)
+    columns = COLUMNS | {"catalog": "show_id title type", "metadata": "id title genres"}
+    first = {"catalog": [("s1", "A", "Movie"), ("s2", None, "Movie"), ("s3", "C", None)], "metadata": [("1", "b", "Drama"), ("2", None, "War")],
+             "basics": [("t1", "a", "2001"), ("t2", "B", "2002"), ("t3", "unlisted", "2003")], "ratings": [("t3", "5.0", "1"), ("t2", "6.0", "1")]}
+    second = {"catalog": [("s4", "B", "TV Show"), ("s5", None, None)], "metadata": [("3", "A ", "Comedy"), ("4", "unlisted", "War")],
+              "basics": [("t4", "A", None), ("t5", "unlisted", "2004")], "ratings": [("t1", "7.0", "1"), ("t1", "8.0", "1"), ("t5", "9.0", "1")]}
+    for name, rows, near in (("part-0", first, {"t1"}), ("part-1", second, {"t1", "t2", "t4"})):
+        land(spark, root, name, rows, columns)
+        refresh_reports(spark, landing, state)
+        assert {r.tconst for r in spark.read.parquet(f"{state}/touched/basics").collect()} == near
+        merged = merged_from_raw(spark, root).selectExpr("*", "if(show_id is null, null, 'set') AS marker").drop("show_id").withColumnRenamed("marker", "show_id")
+        for view, values in VIEWS.items():
+            want = merged.groupBy(*values).count()
+            assert sorted(map(str, map(tuple, view_counts(spark, state, view).collect()))) == sorted(map(str, map(tuple, want.collect())))
