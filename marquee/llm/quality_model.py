@@ -105,10 +105,14 @@ class QualityModel:
     def score(self, found: Features, metadata: np.ndarray) -> np.ndarray:
         texts, dense = len(found.statistics), self.dense(np.column_stack([found.statistics, metadata]))
         squares = (self.vectors**2).sum(1)
-        total = self.bias + np.bincount(found.owner, self.weights[found.bucket] * found.value, texts) + dense @ self.weights[BUCKETS:]
-        total -= (np.bincount(found.owner, squares[found.bucket] * found.value**2, texts) + dense**2 @ squares[BUCKETS:]) / 2
+
+        def sums(numbers: np.ndarray, by: np.ndarray) -> np.ndarray:
+            return (numbers * by).sum(1)  # a matrix product rounds a row differently among other rows
+
+        total = self.bias + np.bincount(found.owner, self.weights[found.bucket] * found.value, texts) + sums(dense, self.weights[BUCKETS:])
+        total -= (np.bincount(found.owner, squares[found.bucket] * found.value**2, texts) + sums(dense**2, squares[BUCKETS:])) / 2
         for vector in self.vectors.T:
-            total += (np.bincount(found.owner, vector[found.bucket] * found.value, texts) + dense @ vector[BUCKETS:])**2 / 2
+            total += (np.bincount(found.owner, vector[found.bucket] * found.value, texts) + sums(dense, vector[BUCKETS:]))**2 / 2
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
