@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marquee.sources.csv_records import csv_records
+
 # Hidden columns carrying the stored row order of a scanned table.
 ORDER_FILE = "_src_file"
 ORDER_ROW = "_src_row"
 
+# CSV files above this size are read by several tasks each.
+LARGE_CSV_BYTES = 128 << 20
+
 
 def text_schema(names) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
@@ -43,23 +48,37 @@ def drop_order(df: DataFrame) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             corrupt_column: str | None = None) -> DataFrame:
+             corrupt_column: str | None = None, ordered: bool = False) -> DataFrame:
     """Read headed CSV where quoted fields may hold commas, doubled quotes and
     line breaks. An empty unquoted field is null.
 
     With ``corrupt_column`` the schema gains a text column that holds the raw
     record whenever its field count is wrong, so malformed lines stay visible.
-    Multi-line CSV cannot be split inside a file, so each file is one task:
-    land large inputs as many files.
+    With ``ordered`` the stored row order is attached as two hidden columns.
+    Spark reads a multi-line CSV file in one task; where a file is larger than
+    ``LARGE_CSV_BYTES``, records are found in blocks of it first (see
+    ``csv_records``), which takes a pass over the text. Gzip can't be divided.
     """
-    reader = spark.read.option("header", True).option("multiLine", True)
-    reader = reader.option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-    if schema is not None:
-        if corrupt_column:
-            schema = StructType(list(schema.fields) + [StructField(corrupt_column, StringType(), True)])
-            reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    options = {"multiLine": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    if schema is not None and corrupt_column:
+        schema = StructType(list(schema.fields) + [StructField(corrupt_column, StringType(), True)])
+        options["columnNameOfCorruptRecord"] = corrupt_column
+    reader = spark.read.option("header", True).options(**options)
+    df = (reader if schema is None else reader.schema(schema)).csv(path)
+    records = csv_records(spark, path, ORDER_FILE, ORDER_ROW) if _has_large_file(spark, path) else None
+    if records is not None:
+        ddl = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        fields = F.from_csv("record", ddl, {**options, "lineSep": "\n"}).alias("_fields")
+        df = records.select(fields, ORDER_FILE, ORDER_ROW).select("_fields.*", ORDER_FILE, ORDER_ROW)
+        return df if ordered else drop_order(df)
+    if not ordered:
+        return df
+    return df.select("*", F.col("_metadata.file_name").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    files = spark.read.format("binaryFile").load(path).where(~F.col("path").endswith(".gz"))
+    return not files.where(F.col("length") > LARGE_CSV_BYTES).select("length").isEmpty()
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: StructType | None = None,

@@ -193,12 +193,10 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """
     p = path.rstrip("/").lower()
     if p.endswith(".csv") or p.endswith(".csv.gz"):
-        df = scan_csv(spark, path)
-    elif p.endswith(".tsv") or p.endswith(".tsv.gz"):
-        df = scan_tsv(spark, path)
-    else:
-        return scan_parquet_ordered(spark, path)
-    return df.select("*", F.col("_metadata.file_name").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
+        return scan_csv(spark, path, ordered=True)
+    if p.endswith(".tsv") or p.endswith(".tsv.gz"):
+        return scan_tsv(spark, path).select("*", F.col("_metadata.file_name").alias(ORDER_FILE), F.monotonically_increasing_id().alias(ORDER_ROW))
+    return scan_parquet_ordered(spark, path)
 
 
 def drop_hidden(df: DataFrame) -> DataFrame:
