@@ -32,7 +32,7 @@ from marquee.plans.sources import (
     raw_table,
     read_processed,
 )
-from marquee.session import fresh_folder
+from marquee.session import fresh_folder, shared_root
 from marquee.sources.files import write_balanced
 from marquee.sources.ingest import drop_hidden, ingest
 
@@ -66,8 +66,13 @@ def basics_with_ratings(basics: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def merge_frames(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, ratings: DataFrame,
-                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The merged table, lazily, from the four processed frames."""
+                 hot_rows: int = HOT_KEY_ROWS, whole: bool = False) -> DataFrame:
+    """The merged table, lazily, from the four processed frames.
+
+    A caller that writes the ``whole`` table needs every column of basics. Its rows with a title
+    of the catalog are then checkpointed, so that basics is read once; looking for hot keys and
+    merging use these rows. Without it, basics is read for each, but only in the columns needed.
+    """
     frames = {"catalog": catalog, "metadata": metadata, "basics": basics, "ratings": ratings}
     plan = rename_plan({s: frames[s].columns for s in SOURCE_ORDER})
     names = {s: {o: f for (src, o, f) in plan if src == s} for s in SOURCE_ORDER}
@@ -77,12 +82,16 @@ def merge_frames(catalog: DataFrame, metadata: DataFrame, basics: DataFrame, rat
     cat, meta, bas = renamed["catalog"], renamed["metadata"], renamed["basics"]
     reach = cat.select(KEY).where(F.col(KEY).isNotNull())
     bas = bas.join(reach, KEY, "left_semi")
+    counted_on = renamed["basics"]
+    if whole:
+        shared_root(bas.sparkSession)
+        counted_on = bas = bas.checkpoint()
     br = basics_with_ratings(bas, renamed["ratings"])
 
     cm = left_join_split_hot(cat, meta, KEY, hot_rows, spread_by=(names["metadata"]["id"],))
     # Hot keys of the second join are counted on basics' key column alone,
     # which tracks the basics-ratings rows per key without computing them.
-    merged = left_join_split_hot(cm, br, KEY, hot_rows, counted_on=renamed["basics"].select(KEY),
+    merged = left_join_split_hot(cm, br, KEY, hot_rows, counted_on=counted_on.select(KEY),
                                  spread_by=(ID,))
     cols = ([KEY] + [names["catalog"][c] for c in catalog.columns]
             + [names["metadata"][c] for c in metadata.columns]

@@ -126,6 +126,17 @@ def cleaned_slices(spark: SparkSession, state: str) -> dict[str, DataFrame]:
     return {s: spark.read.parquet(f"{state}/cleaned/{s}").drop(BATCH) for s in SOURCE_ORDER}
 
 
+def _buckets_of(spark: SparkSession, state: str, source: str, slices: list[str]) -> set[int]:
+    """The buckets that the batches of the given slices have rows in, by the names of their folders."""
+    batch = _listed(spark, f"{state}/cleaned_slices/{source}")
+    found = set()
+    for number in {batch[s] for s in slices}:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state}/cleaned/{source}/{BATCH}={number}")
+        names = [f.getPath().getName() for f in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+        found |= {int(n.removeprefix(f"{BUCKET}=")) for n in names if n.startswith(f"{BUCKET}=")}
+    return found
+
+
 def _read_choice(spark: SparkSession, path: str) -> list[str] | None:
     if not path_exists(spark, path):
         return None
@@ -173,8 +184,7 @@ def refresh_merged(spark: SparkSession, landing: dict[str, str], state_dir: str,
     if full:
         affected = None
     else:
-        found = {r[BUCKET] for s in TITLE_COLUMN if new[s]
-                 for r in proc[s].where(F.col(SLICE).isin(new[s])).select(BUCKET).distinct().collect()}
+        found = {b for s in TITLE_COLUMN if new[s] for b in _buckets_of(spark, state, s, new[s])}
         if new["ratings"] and len(found) < buckets:
             ids = proc["ratings"].where(F.col(SLICE).isin(new["ratings"])).select("tconst")
             others = proc["basics"].where(~F.col(BUCKET).isin(found))
@@ -187,7 +197,7 @@ def refresh_merged(spark: SparkSession, landing: dict[str, str], state_dir: str,
     cat = drop_hidden(part(proc["catalog"]).drop(SLICE, BUCKET))
     meta = drop_hidden(part(meta_all).drop(BUCKET))
     bas = drop_hidden(part(proc["basics"]).drop(SLICE, BUCKET))
-    merged = merge_frames(cat, meta, bas, proc["ratings"].select("tconst", "averageRating", "numVotes"))
+    merged = merge_frames(cat, meta, bas, proc["ratings"].select("tconst", "averageRating", "numVotes"), whole=True)
     write_buckets(merged.withColumn(BUCKET, key_bucket(F.col(KEY), buckets)), f"{state}/merged", dynamic=not full)
 
     spark.createDataFrame([(c,) for c in choice], "column_name string").write.mode("overwrite").parquet(

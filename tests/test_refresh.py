@@ -4,6 +4,7 @@ import glob
 
 import pytest
 
+from marquee.operators import joins
 from marquee.plans import refresh
 from marquee.plans.merge import merged_from_raw
 from marquee.plans.report_refresh import VIEWS, refresh_reports, view_counts
@@ -62,3 +63,31 @@ def test_reports_count_only_rows_of_catalog_titles(spark):
         for view, values in VIEWS.items():
             want = merged.groupBy(*values).count()
             assert sorted(map(str, map(tuple, view_counts(spark, state, view).collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
+def test_a_refresh_reads_basics_once_and_rebuilds_touched_buckets(spark, monkeypatch):
+    """The new slice has a repeated title, one without a name and a rating of an earlier title."""
+    root, state = fresh_folder(spark, "landing"), fresh_folder(spark, "state")
+    landing = {s: f"{root}/{t}.parquet" for s, t in TABLES.items()}
+    for folder in landing.values():
+        refresh.os.makedirs(folder)
+    rows = [rows_of(i) for i in range(8)]
+    land(spark, root, "part-0", {s: [r for part in rows for r in part[s]] for s in TABLES})
+    refresh.refresh_merged(spark, landing, state)
+    new = {"catalog": [("s8", "Title 3", "2001")], "metadata": [("8", None, "tt8"), ("9", "Unlisted", None)],
+           "basics": [("tt8", "Title 3", "2002"), ("tt8", "Title 3", "2002"), ("tt88", None, None)], "ratings": [("tt5", "1.5", "3"), ("tt5", "2.5", "4")]}
+    land(spark, root, "part-1", new)
+    read = []
+
+    def hot_keys(counted_on, *more):
+        read.extend(counted_on.inputFiles())
+        return found(counted_on, *more)
+
+    found = joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", hot_keys)
+    keys = spark.createDataFrame([("title 3",), ("title 5",), ("unlisted",), (None,)], "k string")
+    want = {r[0] for r in keys.select(refresh.key_bucket("k", refresh.DEFAULT_BUCKETS)).collect()}
+    assert set(refresh.refresh_merged(spark, landing, state)["buckets"]) == want
+    assert read and not any("cleaned/basics" in file for file in read)
+    got, want = (sorted(map(str, df.collect())) for df in (refresh.read_merged(spark, state), merged_from_raw(spark, root)))
+    assert got == want and len(got) == 15
