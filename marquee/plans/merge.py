@@ -153,16 +153,17 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def merge_titles_job(spark: SparkSession, processed_dir: str, out: str,
-                     files: int = MERGED_FILES, hot_rows: int = HOT_KEY_ROWS) -> dict:
+                     files: int = MERGED_FILES, hot_rows: int = HOT_KEY_ROWS, inputs: dict[str, int] | None = None) -> dict:
     """Read the four processed tables, merge them and replace the merged
     Parquet table at ``out`` with ``files`` near-equal files.
 
     Fails naming the source when a processed table is missing. Returns the
-    input row counts and the rows written.
+    input row counts and the rows written. The tables are counted unless the
+    caller passes the counts as ``inputs``, as ingest returns them.
     """
     p = read_processed(spark, processed_dir)
-    counts = {r["source"]: r["n_rows"] for r in row_counts(p).collect()}
-    merged = merge_frames(p["catalog"], p["metadata"], p["basics"], p["ratings"], hot_rows)
+    counts = inputs or {r["source"]: r["n_rows"] for r in row_counts(p).collect()}
+    merged = merge_frames(p["catalog"], p["metadata"], p["basics"], p["ratings"], hot_rows, whole=True)
     n = write_balanced(merged, out, files)
     return {"inputs": counts, "rows_written": n}
 
@@ -176,8 +177,8 @@ def merge_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the raw sources of ``folder``, merge them, write the merged table
     as eight balanced Parquet files in a fresh folder and return it."""
     work = fresh_folder(spark, "merge")
-    ingest_all(spark, folder, f"{work}/processed")
-    merge_titles_job(spark, f"{work}/processed", f"{work}/merged")
+    inputs = ingest_all(spark, folder, f"{work}/processed")
+    merge_titles_job(spark, f"{work}/processed", f"{work}/merged", inputs=inputs)
     return spark.read.parquet(f"{work}/merged")
 
 

@@ -82,5 +82,5 @@ def catalog_refresh(spark: SparkSession, raw_paths: dict, out_dir: str,
     missing = [r["source"] for r in status if r["status"] == "missing"]
     if missing:
         raise FileNotFoundError(f"raw source '{missing[0]}' is missing; merge not started")
-    merge_titles_job(spark, f"{out_dir}/processed", f"{out_dir}/merged")
+    merge_titles_job(spark, f"{out_dir}/processed", f"{out_dir}/merged", inputs={r["source"]: r["n_rows"] for r in status})
     return run_reports(spark.read.parquet(f"{out_dir}/merged"), f"{out_dir}/reports", keyword)

@@ -19,7 +19,7 @@ from marquee.operators.roles import DEFAULT_COHORT_KEYWORD, bind_name, bind_role
 from marquee.operators.stats import box_outliers, box_summary, histogram, kernel_density, top_k
 from marquee.plans.merge import MERGED_ROWS, MERGED_SQL, ingest_all, merge_titles_job, merged_counts, merged_from_raw, merged_plan
 from marquee.plans.sources import processed, sql_box, sql_histogram, sql_pieces
-from marquee.session import fresh_folder
+from marquee.session import fresh_folder, shared_root
 from marquee.sources.files import write_parquet
 
 RATING_BINS = 30
@@ -172,18 +172,33 @@ def report_role_binding(merged: DataFrame) -> DataFrame:
     return merged.sparkSession.createDataFrame(role_binding(merged.columns), "role string, column_name string")
 
 
+def _value_counts(merged: DataFrame) -> DataFrame:
+    """The merged table counted by rating, year, type and whether its marker is set, checkpointed.
+    Reports that need no titles or genres read these counts, far fewer rows than the merged table has."""
+    bound = {r: bind_role(merged, r) for r in ("rating", "year", "type", "marker")}
+    columns = {c: F.col(f"`{c}`") for c in bound.values() if c is not None}
+    if bound["marker"] is not None:
+        columns[bound["marker"]] = F.when(columns[bound["marker"]].isNotNull(), "set")
+    if not columns:
+        return merged
+    shared_root(merged.sparkSession)
+    rows = merged.select(*[c.alias(name) for name, c in columns.items()], _stands_for(merged))
+    return rows.groupBy(*[f"`{c}`" for c in columns]).agg(F.sum(MERGED_ROWS).alias(MERGED_ROWS)).checkpoint()
+
+
 def run_reports(merged: DataFrame, out_dir: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
     """Write each report table under ``out_dir/<report>``, replacing earlier
     output; skip a report whose roles are unbound or, for the cohort report,
     when no cohort is found. Returns ``(report, status, n_rows)``."""
     spark = merged.sparkSession
     roles = {r: bind_role(merged, r) for r in ("rating", "year", "genres", "title")}
+    counted = _value_counts(merged)
     builders = {
-        "rating_distribution": (("rating",), lambda: rating_histogram(merged)),
+        "rating_distribution": (("rating",), lambda: rating_histogram(counted)),
         "genre_distribution": (("genres",), lambda: top_genres(merged)),
-        "titles_by_year": (("year",), lambda: year_histogram(merged)),
+        "titles_by_year": (("year",), lambda: year_histogram(counted)),
         "top_rated_titles": (("rating", "title"), lambda: top_rated_titles(merged)),
-        "cohort_rating_comparison": (("rating",), lambda: _cohort_or_none(merged, keyword)),
+        "cohort_rating_comparison": (("rating",), lambda: _cohort_or_none(counted, keyword)),
     }
     rows = []
     for name in REPORTS:
@@ -272,8 +287,8 @@ def report_role_binding_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_reports_job(spark: SparkSession, folder: str, keyword: str = DEFAULT_COHORT_KEYWORD) -> DataFrame:
     """Ingest, merge and write the merged table, then write the five reports."""
     work = fresh_folder(spark, "reports")
-    ingest_all(spark, folder, f"{work}/processed")
-    merge_titles_job(spark, f"{work}/processed", f"{work}/merged")
+    inputs = ingest_all(spark, folder, f"{work}/processed")
+    merge_titles_job(spark, f"{work}/processed", f"{work}/merged", inputs=inputs)
     return run_reports(spark.read.parquet(f"{work}/merged"), f"{work}/reports", keyword)
 
 
