@@ -8,7 +8,8 @@ and stores the difference; all differences together are the counts of the whole
 State lives under ``state_dir``:
 
 - ``cleaned`` and ``cleaned_slices``: the cleaned slices (see ``refresh``);
-- ``touched``: the titles that the last run looked at, and their rows of each source;
+- ``touched``: the titles that the last run looked at, their rows of each source, and all basics rows with a
+  title of the catalog;
 - ``changes/<view>/run=<n>``: what run ``n`` added to the counts and took from them;
 - ``runs/run=<n>``: the slices that run ``n`` took in, written last;
 - ``reports/<report>``: the report tables.
@@ -48,30 +49,47 @@ def _slices_taken(spark: SparkSession, state: str) -> tuple[int, dict[str, list[
     return len({r["run"] for r in rows}), taken
 
 
-def _touched_keys(processed: dict[str, DataFrame], new: dict[str, list[str]]) -> DataFrame:
-    """Title keys of the catalog whose merged rows the new slices can change; null stands for catalog rows without a title."""
-    def keyed(source: str, *more: str) -> DataFrame:
-        return processed[source].select(match_key(TITLE_COLUMN[source]).alias(KEY), SLICE, *more)
+def _reported_columns(source: str, plan: list[tuple[str, str, str]]) -> set[str | None]:
+    """The columns of a source that the reports and their joins need."""
+    reported = {c for columns in VIEWS.values() for c in columns}
+    return {SLICE, ID, TITLE_COLUMN.get(source)} | {column for s, column, final in plan if s == source and final in reported}
+
+
+def _write_listed_basics(processed: dict[str, DataFrame], slices: list[str], plan: list[tuple[str, str, str]], path: str) -> DataFrame:
+    """Write the basics rows that have a title of the catalog, with their title key. A run reads basics just for this:
+    what it touches is found among these rows and taken from them."""
+    basics = processed["basics"].where(F.col(SLICE).isin(slices))
+    wanted = [f"`{c}`" for c in basics.columns if c in _reported_columns("basics", plan)]
+    listed = processed["catalog"].select(match_key(TITLE_COLUMN["catalog"]).alias(KEY))
+    write_parquet(basics.select(match_key(TITLE_COLUMN["basics"]).alias(KEY), *wanted).join(listed, KEY, "left_semi"), path)
+    return basics.sparkSession.read.parquet(path)
+
+
+def _touched_keys(processed: dict[str, DataFrame], basics: DataFrame, new: dict[str, list[str]]) -> DataFrame:
+    """Title keys of the catalog whose merged rows the new slices can change; null stands for catalog rows without a title.
+    ``basics`` has the rows with a title of the catalog."""
+    def keyed(source: str) -> DataFrame:
+        return processed[source].select(match_key(TITLE_COLUMN[source]).alias(KEY), SLICE)
 
     listed = keyed("catalog").select(KEY)
-    basics = keyed("basics", ID).join(listed, KEY, "left_semi")
     named = {"catalog": keyed("catalog"), "metadata": keyed("metadata").join(listed, KEY, "left_semi"), "basics": basics}
     rated = processed["ratings"].where(F.col(SLICE).isin(new["ratings"])).select(ID)
     parts = [df.where(F.col(SLICE).isin(new[s])).select(KEY) for s, df in named.items()]
     return reduce(DataFrame.unionByName, [*parts, basics.join(rated.hint("merge"), ID, "left_semi").select(KEY)]).distinct()
 
 
-def _write_touched_rows(processed: dict[str, DataFrame], slices: dict[str, list[str]], plan: list[tuple[str, str, str]], touched: str) -> None:
+def _write_touched_rows(processed: dict[str, DataFrame], basics: DataFrame, slices: dict[str, list[str]], plan: list[tuple[str, str, str]], touched: str) -> None:
     """Write the rows that the touched titles merge, with the columns that the reports need, to ``touched/<source>``.
     All counts of a run then read these few rows instead of the sources."""
     spark = processed["catalog"].sparkSession
     keys = spark.read.parquet(f"{touched}/keys")
     buckets = [r[0] for r in keys.select(key_bucket(F.col(KEY), DEFAULT_BUCKETS)).distinct().collect()]
-    reported = {c for columns in VIEWS.values() for c in columns}
     for source in SOURCE_ORDER:
         rows = processed[source].where(F.col(SLICE).isin(slices[source]))
-        wanted = {SLICE, ID, TITLE_COLUMN.get(source)} | {column for s, column, final in plan if s == source and final in reported}
-        if source in TITLE_COLUMN:
+        wanted = _reported_columns(source, plan)
+        if source == "basics":
+            rows = basics.join(keys, KEY, "left_semi")
+        elif source in TITLE_COLUMN:
             near = rows.where(F.col(BUCKET).isin(buckets)).withColumn("_key", match_key(TITLE_COLUMN[source]))
             rows = near.join(keys, near["_key"].eqNullSafe(keys[KEY]), "left_semi")
         else:
@@ -107,8 +125,9 @@ def refresh_reports(spark: SparkSession, landing: dict[str, str], state_dir: str
         touched, hidden = f"{state}/touched", {ORDER_FILE, ORDER_ROW, SLICE, BUCKET}
         plan = rename_plan({s: [c for c in processed[s].columns if c not in hidden] for s in SOURCE_ORDER})
         after = {s: before[s] + new[s] for s in SOURCE_ORDER}
-        write_parquet(_touched_keys(processed, new), f"{touched}/keys")
-        _write_touched_rows(processed, after, plan, touched)
+        basics = _write_listed_basics(processed, after["basics"], plan, f"{touched}/listed_basics")
+        write_parquet(_touched_keys(processed, basics, new), f"{touched}/keys")
+        _write_touched_rows(processed, basics, after, plan, touched)
         for view, columns in VIEWS.items():
             gone, come = (_view_counts(spark, touched, slices, plan, columns) for slices in (before, after))
             change = come.unionByName(gone.withColumn(MERGED_ROWS, -F.col(MERGED_ROWS))).groupBy(*columns).agg(F.sum(MERGED_ROWS).alias(MERGED_ROWS))

@@ -5,10 +5,11 @@ import glob
 import pytest
 
 from marquee.operators import joins
-from marquee.plans import refresh
+from marquee.plans import refresh, report_refresh
 from marquee.plans.merge import merged_from_raw
 from marquee.plans.report_refresh import VIEWS, refresh_reports, view_counts
 from marquee.session import fresh_folder
+from marquee.sources.files import write_parquet
 
 COLUMNS = {"catalog": "show_id title release_year", "metadata": "id title tconst_ref", "basics": "tconst primaryTitle startYear",
            "ratings": "tconst averageRating numVotes"}
@@ -45,7 +46,7 @@ def test_files_follow_runs_and_not_what_landed(spark, monkeypatch):
     assert got == want and len(got) == 12
 
 
-def test_reports_count_only_rows_of_catalog_titles(spark):
+def test_reports_count_only_rows_of_catalog_titles(spark, monkeypatch):
     root, state = fresh_folder(spark, "landing"), fresh_folder(spark, "state")
     landing = {s: f"{root}/{t}.parquet" for s, t in TABLES.items()}
     for folder in landing.values():
@@ -55,9 +56,13 @@ def test_reports_count_only_rows_of_catalog_titles(spark):
              "basics": [("t1", "a", "2001"), ("t2", "B", "2002"), ("t3", "unlisted", "2003")], "ratings": [("t3", "5.0", "1"), ("t2", "6.0", "1")]}
     second = {"catalog": [("s4", "B", "TV Show"), ("s5", None, None)], "metadata": [("3", "A ", "Comedy"), ("4", "unlisted", "War")],
               "basics": [("t4", "A", None), ("t5", "unlisted", "2004")], "ratings": [("t1", "7.0", "1"), ("t1", "8.0", "1"), ("t5", "9.0", "1")]}
+    read = []
+    monkeypatch.setattr(report_refresh, "write_parquet", lambda df, path: (read.extend([path] * any("cleaned/basics" in f for f in df.inputFiles())), write_parquet(df, path))[1])
     for name, rows, near in (("part-0", first, {"t1"}), ("part-1", second, {"t1", "t2", "t4"})):
         land(spark, root, name, rows, columns)
+        read.clear()
         refresh_reports(spark, landing, state)
+        assert len(read) == 1  # basics is read by one step of a run
         assert {r.tconst for r in spark.read.parquet(f"{state}/touched/basics").collect()} == near
         merged = merged_from_raw(spark, root).selectExpr("*", "if(show_id is null, null, 'set') AS marker").drop("show_id").withColumnRenamed("marker", "show_id")
         for view, values in VIEWS.items():
